@@ -138,3 +138,43 @@ def read_text_fields(spark: SparkSession, path: str, names: list[str], sep: str
     lines = spark.read.option("lineSep", line_sep).text(path)
     parts = F.split(F.col("value"), re.escape(sep), -1)
     return lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+
+
+# Quoted CSV: for tables whose text may hold the separator (addresses with commas).
+# NULL is written as nothing and the empty string as "", so both survive a round
+# trip; padding is kept and timestamps keep their microseconds.
+_CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "dateFormat": "yyyy-MM-dd",
+}
+
+
+def write_csv(
+    df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None, sep: str = ","
+) -> None:
+    """Write rows as quoted, comma-separated text that ``read_csv`` reads back exactly."""
+    if mode not in SAVE_MODES:
+        raise ValueError(f"mode must be one of {SAVE_MODES}")
+    w = df.write.mode(mode).options(**{**_CSV_OPTIONS, "sep": sep})
+    if compression:
+        w = w.option("compression", compression)
+    w.csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Read text written by ``write_csv`` with the source schema (fields may span lines)."""
+    return (
+        spark.read.schema(schema)
+        .options(**{**_CSV_OPTIONS, "sep": sep, "emptyValue": ""})
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
