@@ -18,7 +18,8 @@ def write_hourly_partitions(df: DataFrame, path: str, partition_cols: list[str]
     """
     cols = partition_cols or ["datadt"]
     (
-        df.write.mode("overwrite")
+        rebalanced(df, cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .format(fmt)
@@ -26,9 +27,19 @@ def write_hourly_partitions(df: DataFrame, path: str, partition_cols: list[str]
     )
 
 
+def rebalanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows of. The
+    rebalance hint shuffles by the partition columns and lets adaptive execution
+    split a very large partition over several tasks and merge small ones.
+    """
+    return df.hint("rebalance", *partition_cols)
+
+
 def append_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Add rows under their partition folders without touching existing files."""
-    df.write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)
+    rebalanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
