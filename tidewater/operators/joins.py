@@ -74,11 +74,11 @@ def lookup_dimension(
     dim = broadcast_if_small(dim, max_broadcast_rows)
     joined = facts.join(dim, facts[fact_key] == dim["_dim_key"], "left").drop("_dim_key")
     if on_missing == "error":
-        joined = joined.withColumn(
-            "_found",
-            F.when(F.col("_found"), F.col("_found")).otherwise(
-                F.raise_error(F.concat(F.lit("no dimension row for key "), F.coalesce(F.col(fact_key).cast("string"), F.lit("NULL"))))
-            ),
+        # A filter is always evaluated, unlike a column that a later projection drops.
+        joined = joined.where(
+            F.when(F.col("_found").isNull(), F.raise_error(
+                F.concat(F.lit("no dimension row for key "), F.coalesce(F.col(fact_key).cast("string"), F.lit("NULL")))
+            )).otherwise(F.lit(True))
         )
     elif on_missing == "drop":
         joined = joined.where(F.col("_found"))

@@ -419,7 +419,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
         .where(F.col("src_file") != F.col("first_src_file"))
     )
     mine = body.select("src_file", "idx", "value").join(candidates, "src_file")
-    theirs = body.select(F.col("src_file").alias("first_src_file"), "idx", F.col("value").alias("_first_value"))
+    firsts = candidates.select("first_src_file").distinct()
+    theirs = body.select(F.col("src_file").alias("first_src_file"), "idx", F.col("value").alias("_first_value")).join(
+        firsts, "first_src_file", "left_semi"
+    )
     agree = (
         mine.join(theirs, ["first_src_file", "idx"], "inner")
         .where(F.col("value") == F.col("_first_value"))

@@ -141,13 +141,14 @@ def read_text_fields(spark: SparkSession, path: str, names: list[str], sep: str
 
 
 # Quoted CSV: for tables whose text may hold the separator (addresses with commas).
-# NULL is written as nothing and the empty string as "", so both survive a round
-# trip; padding is kept and timestamps keep their microseconds.
+# NULL is written as the NULL token and the empty string as "", so both survive a
+# round trip (a text value equal to the token would read back as NULL); padding is
+# kept and timestamps keep their microseconds.
 _CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_TOKEN,
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
