@@ -44,3 +44,33 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_parser_matches_sql_on_larger_table(spark, mid_dir):
+    assert_same_rows(tx.valid_records(spark, mid_dir), mid_dir, tx.PARSE_TXN_LINES_SQL)
+
+
+def test_reject_reasons(spark):
+    from tidewater.functions.records import parse_txn_lines
+
+    # Made-up transaction lines, one per rule, plus padded valid ones.
+    lines = [
+        ("0001,01-15-2024,42,045.10,Gym,Jump Rope,Ivel,North,cash", None),
+        (" 0002 ,\t02-29-2024 , 42 , 7 , Gym , Mat , Ivel , North ,\tcredit\r", None),
+        ("0003,02-30-2024,42,1.00,Gym,Mat,Ivel,North,cash", "bad_date"),
+        ("0004,2024-01-01,42,1.00,Gym,Mat,Ivel,North,cash", "bad_date"),
+        ("x5,01-01-2024,42,1.00,Gym,Mat,Ivel,North,cash", "bad_tid"),
+        ("0006,01-01-2024,42,1.00a,Gym,Mat,Ivel,North,cash", "bad_amount"),
+        ("0007,01-01-2024,42,1.00,Gym, ,Ivel,North,cash", "empty_text"),
+        ("0008,01-01-2024,42,1.00,Gym,Mat,Ivel,North,Cash", "bad_transtype"),
+        ("0009,01-01-2024,42,1.00,Gym,Mat,Ivel,North,cash,", "field_count"),
+        ("", "field_count"),
+        ("# comment", "field_count"),
+        ("0012,01-01-2024,x,1.00,Gym,Mat,Ivel,North,cash", "bad_cid"),
+        ("0013,01-01-2024,42,123456789.00,Gym,Mat,Ivel,North,cash", "bad_amount"),
+    ]
+    df = spark.createDataFrame([("f", i + 1, v) for i, (v, _) in enumerate(lines)], "src_file string, line_no long, value string")
+    got = {r["line_no"]: r for r in parse_txn_lines(df).collect()}
+    for i, (_, reason) in enumerate(lines):
+        assert got[i + 1]["reject_reason"] == reason, (i, got[i + 1]["reject_reason"])
+    assert got[2]["transtype"] == "credit" and got[2]["tid"] == 2 and str(got[2]["amt"]) == "7.00"

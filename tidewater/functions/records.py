@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import split_all, strip_controls
+from tidewater.functions.text import split_all
 
 TXN_FIELDS = ["tid", "dt", "cid", "amt", "cat", "prod", "city", "state", "transtype"]
 TXN_DATE_FORMAT = "MM-dd-yyyy"
@@ -22,59 +22,108 @@ TRANSTYPES = ["cash", "credit"]
 _DIGITS_18 = r"^[0-9]{1,18}$"
 _DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 _AMOUNT_SHAPE = r"^[0-9]{1,8}(\.[0-9]{1,2})?$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+
+# The whole-line rule as one regular expression: nine comma-separated fields, each
+# allowed leading and trailing characters U+0000 to U+0020. Possessive quantifiers
+# keep matching linear in the line length.
+_PAD = r"[\x00-\x20]*+"
+_TEXT = r"[\x00-\x20]*+[^,\x00-\x20][^,]*+"
+VALID_LINE_PATTERN = (
+    "^"
+    + ",".join(
+        [
+            _PAD + r"[0-9]{1,18}" + _PAD,
+            _PAD + r"[0-9]{2}-[0-9]{2}-[0-9]{4}" + _PAD,
+            _PAD + r"[0-9]{1,18}" + _PAD,
+            _PAD + r"[0-9]{1,8}(?:\.[0-9]{1,2})?" + _PAD,
+            _TEXT,
+            _TEXT,
+            _TEXT,
+            _TEXT,
+            _PAD + "(?:cash|credit)" + _PAD,
+        ]
+    )
+    + r"\z"
+)
 
 
-def _raw_fields(value: Column) -> list[Column]:
-    parts = split_all(value, ",")
-    return [strip_controls(F.get(parts, i)) for i in range(len(TXN_FIELDS))]
+def _trim(c: Column) -> Column:
+    return F.regexp_replace(c, _CONTROL_EDGES, "")
 
 
-def parse_txn_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add typed transaction columns and a ``reject_reason`` to raw text lines.
+def is_valid_line(value: Column) -> Column:
+    """True for a valid record line: one pattern match plus a calendar check of the date."""
+    day = _trim(F.split_part(value, F.lit(","), F.lit(2)))
+    return value.rlike(VALID_LINE_PATTERN) & F.try_to_date(day, TXN_DATE_FORMAT).isNotNull()
 
-    ``reject_reason`` is NULL for a valid record. The typed columns are only
-    meaningful for valid records. All input columns are kept.
-    """
-    value = F.col(value_col)
-    n_fields = F.size(split_all(value, ","))
-    tid, dt, cid, amt, cat, prod, city, state, transtype = _raw_fields(value)
-    parsed_dt = F.when(dt.rlike(_DATE_SHAPE), F.try_to_date(dt, TXN_DATE_FORMAT))
-    reason = (
-        F.when(n_fields != len(TXN_FIELDS), F.lit("field_count"))
+
+def _reject_reason(value: Column) -> Column:
+    """The first rule a line breaks (evaluated for rejects only)."""
+    parts = split_all(value, ",")
+    f = [_trim(F.get(parts, i)) for i in range(len(TXN_FIELDS))]
+    tid, dt, cid, amt, cat, prod, city, state, transtype = f
+    return (
+        F.when(F.size(parts) != len(TXN_FIELDS), F.lit("field_count"))
         .when(~tid.rlike(_DIGITS_18), F.lit("bad_tid"))
-        .when(parsed_dt.isNull(), F.lit("bad_date"))
+        .when(~dt.rlike(_DATE_SHAPE) | F.try_to_date(dt, TXN_DATE_FORMAT).isNull(), F.lit("bad_date"))
         .when(~cid.rlike(_DIGITS_18), F.lit("bad_cid"))
         .when(~amt.rlike(_AMOUNT_SHAPE), F.lit("bad_amount"))
         .when((cat == "") | (prod == "") | (city == "") | (state == ""), F.lit("empty_text"))
-        .when(~transtype.isin(*TRANSTYPES), F.lit("bad_transtype"))
+        .otherwise(F.lit("bad_transtype"))
     )
-    return lines.select(
-        "*",
-        F.when(tid.rlike(_DIGITS_18), tid.cast("bigint")).alias("tid"),
-        parsed_dt.alias("dt"),
-        F.when(cid.rlike(_DIGITS_18), cid.cast("bigint")).alias("cid"),
-        F.when(amt.rlike(_AMOUNT_SHAPE), amt.cast("decimal(10,2)")).alias("amt"),
+
+
+def _typed(df: DataFrame, value_col: str) -> DataFrame:
+    """Typed fields of lines, split once and trimmed once per line."""
+    trimmed = df.select("*", F.transform(split_all(F.col(value_col), ","), _trim).alias("_f"))
+    f = [F.get(F.col("_f"), i) for i in range(len(TXN_FIELDS))]
+    tid, dt, cid, amt, cat, prod, city, state, transtype = f
+    return trimmed.select(
+        *df.columns,
+        tid.try_cast("bigint").alias("tid"),
+        F.try_to_date(dt, TXN_DATE_FORMAT).alias("dt"),
+        cid.try_cast("bigint").alias("cid"),
+        amt.try_cast("decimal(10,2)").alias("amt"),
         cat.alias("cat"),
         prod.alias("prod"),
         city.alias("city"),
         state.alias("state"),
         transtype.alias("transtype"),
-        reason.alias("reject_reason"),
     )
 
 
-TXN_RECORD_COLUMNS = ["src_file", "line_no"] + TXN_FIELDS
+def parse_txn_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add typed transaction columns and a ``reject_reason`` to raw text lines.
 
+    ``reject_reason`` is NULL for a valid record; the typed columns are only
+    meaningful for valid records. All input columns are kept.
 
-def valid_txn_records(lines: DataFrame) -> DataFrame:
-    """The valid records of raw transaction lines, typed; repeated lines stay repeated."""
-    return (
-        parse_txn_lines(lines)
-        .where(F.col("reject_reason").isNull())
-        .select(*TXN_RECORD_COLUMNS)
+    Validity is one regular-expression match over the raw line, so a filter on it
+    runs right after the scan; the line is then split and trimmed once, and the
+    detailed reason is worked out only for lines that fail.
+    """
+    value = F.col(value_col)
+    flagged = lines.select("*", is_valid_line(value).alias("_valid"))
+    typed = _typed(flagged, value_col)
+    return typed.select(
+        *[c for c in typed.columns if c != "_valid"],
+        F.when(F.col("_valid"), F.lit(None).cast("string")).otherwise(_reject_reason(value)).alias("reject_reason"),
     )
 
 
+TXN_RECORD_COLUMNS = ["src_file", "line_no"] + TXN_FIELDS
+
+
+def valid_txn_records(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """The valid records of raw transaction lines, typed; repeated lines stay repeated.
+
+    The validity filter sits directly on the scan; only valid lines are split.
+    """
+    kept = lines.where(is_valid_line(F.col(value_col)))
+    return _typed(kept, value_col).select(*TXN_RECORD_COLUMNS)
+
+
 def txn_rejects(lines: DataFrame) -> DataFrame:
     """Lines that are not valid records, with the first rule they break."""
     return (
