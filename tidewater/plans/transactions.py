@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -332,10 +333,11 @@ def profession_lookup(cust_lines: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["custno"], ["line_no"]).select("custno", "profession")
 
 
-def txn_professions(spark: SparkSession, data_dir: str, on_missing: str = "null") -> DataFrame:
-    records = valid_records(spark, data_dir)
+def txn_professions(spark: SparkSession, data_dir: str, on_missing: str = "null", records: DataFrame | None = None) -> DataFrame:
+    """Valid records with the profession of their customer (``tid, transtype, profession``)."""
+    recs = valid_records(spark, data_dir) if records is None else records
     lookup = profession_lookup(read_table(spark, data_dir, "cust_lines"))
-    enriched = joins.lookup_dimension(records, "cid", lookup, "custno", ["profession"], on_missing=on_missing)
+    enriched = joins.lookup_dimension(recs, "cid", lookup, "custno", ["profession"], on_missing=on_missing)
     return enriched.select("tid", "transtype", "profession")
 
 
@@ -413,7 +415,8 @@ def txn_customer_join_export(
     """
     out = out_dir or new_run_dir(spark, "txn_customer_join_export")
     lines = _lines(spark, data_dir)
-    parsed = parse_lines(lines)
+    # The parsed lines feed four writes; keep them instead of parsing four times.
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     parsed.where(F.col("reject_reason").isNotNull()).select("src_file", "line_no", "value", "reject_reason").write.mode(
         "overwrite"
     ).parquet(f"{out}/rejects")
@@ -421,7 +424,7 @@ def txn_customer_join_export(
     summary = aggregates.sales_summary(filters.equals_all(records, state=state, transtype=transtype), "amt")
     summary.write.mode("overwrite").json(f"{out}/summary")
     write_lines(
-        tuple_lines(txn_professions(spark, data_dir, "null"), ["tid", "transtype", "profession"]),
+        tuple_lines(txn_professions(spark, data_dir, "null", records), ["tid", "transtype", "profession"]),
         f"{out}/professions",
         mode="overwrite",
     )
@@ -434,7 +437,17 @@ def txn_customer_join_export(
         f"{out}/custno_amt",
         mode="overwrite",
     )
-    return joined
+    parsed.unpersist()
+    return read_custno_amt(spark, f"{out}/custno_amt")
+
+
+def read_custno_amt(spark: SparkSession, path: str) -> DataFrame:
+    """``custno~amt`` lines read back as typed rows."""
+    lines = spark.read.text(path)
+    return lines.select(
+        F.substring_index("value", "~", 1).cast("bigint").alias("custno"),
+        F.substring_index("value", "~", -1).cast("decimal(10,2)").alias("amt"),
+    )
 
 
 TXN_CUSTOMER_JOIN_EXPORT_SQL = f"""{_VALID},
