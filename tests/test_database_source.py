@@ -47,5 +47,5 @@ def test_free_form_query_is_wrapped_once():
 def test_numeric_predicates_partition_every_value(spark):
     preds = database.numeric_split_predicates("k", -5, 17, 6)
     values = spark.createDataFrame([(v,) for v in range(-20, 40)] + [(None,)], "k int")
-    hits = values.selectExpr("k", " + ".join(f"CAST({p} AS INT)" for p in preds) + " AS hits")
+    hits = values.selectExpr("k", " + ".join(f"CAST(coalesce({p}, false) AS INT)" for p in preds) + " AS hits")
     assert {r["hits"] for r in hits.collect()} == {1}
