@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, paths: str | list[str], name_only: bool = True) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: str | list[str], name_only: bool = True, file_col: str = "src_file"
+) -> DataFrame:
     """Read text files into ``(src_file, line_no, value)`` with 1-based line numbers.
 
-    ``src_file`` is the file name (``name_only``) or its full path. Partition
+    ``file_col`` holds the file name (``name_only``) or its full path. Partition
     columns discovered from folder names (``key=value``) are kept.
     """
     raw = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, list) else [paths])
@@ -44,7 +46,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], name_only: bool = Tr
     )
     # One row per file split: bounded by the number of splits, not by the data.
     numbered = tagged.join(F.broadcast(starts), ["_path", "_block"]).select(
-        F.col("_name" if name_only else "_path").alias("src_file"),
+        F.col("_name" if name_only else "_path").alias(file_col),
         (F.col("_first_line") + F.col("_id") - F.col("_first_id")).cast("bigint").alias("line_no"),
         "value",
         *extra,
