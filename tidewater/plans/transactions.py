@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.records import (
     TXN_RECORD_COLUMNS,
     VALID_TXN_RECORDS_SQL,
+    is_valid_line,
     parse_txn_lines as parse_lines,
     valid_txn_records,
 )
@@ -221,11 +222,16 @@ FROM valid WHERE state = 'Coastland' AND transtype = 'cash'"""
 
 
 def txn_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All lines, valid records and exercise-or-jump records in one pass, plus an emptiness test."""
-    parsed = parse_lines(_lines(spark, data_dir))
-    valid = F.col("reject_reason").isNull()
-    match = valid & filters.contains_or_prefix_condition("cat", EXERCISE_WORD, "prod", JUMP_PREFIX)
-    return parsed.agg(
+    """All lines, valid records and exercise-or-jump records in one pass, plus an emptiness test.
+
+    Only the validity pattern and two fields are evaluated; nothing else is parsed.
+    """
+    lines = _lines(spark, data_dir)
+    valid = is_valid_line(F.col("value"))
+    cat = strip_controls(F.split_part(F.col("value"), F.lit(","), F.lit(5)))
+    prod = strip_controls(F.split_part(F.col("value"), F.lit(","), F.lit(6)))
+    match = valid & (F.upper(cat).contains(EXERCISE_WORD) | F.upper(prod).startswith(JUMP_PREFIX))
+    return lines.agg(
         F.count(F.lit(1)).alias("all_lines"),
         F.count_if(valid).alias("valid_records"),
         F.count_if(match).alias("matching_records"),
