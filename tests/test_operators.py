@@ -16,7 +16,7 @@ from tidewater.sources import incremental
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: [(v is None, str(v)) for v in t])
 
 
 def test_subtract_removes_every_copy_and_keeps_other_duplicates(spark):
@@ -213,3 +213,14 @@ def test_versions_never_overwrite_what_is_read(spark, scratch_dir):
     current = layout.read_current(spark, scratch_dir)
     layout.publish_version(current.where("k <> 2"), scratch_dir)
     assert rows(layout.read_current(spark, scratch_dir)) == [(1,)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_small_dimension_outer_join_matches_plain_join(spark, how):
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "n")], "k int, name string")
+    facts = spark.createDataFrame(
+        [(10, 1), (11, 1), (12, 1), (13, 2), (14, None), (15, 9)] + [(100 + i, 1) for i in range(50)], "id int, fk int"
+    )
+    got = joins.outer_join_small_dimension(dim, facts, "k", "fk", how)
+    plain = dim.join(facts, dim["k"] == facts["fk"], how).select("k", "name", "id", "fk")
+    assert rows(got.select("k", "name", "id", "fk")) == rows(plain)

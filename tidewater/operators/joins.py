@@ -109,3 +109,39 @@ def not_in(df: DataFrame, column: str, subquery: DataFrame, sub_column: str) ->
 
 def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [left[a].eqNullSafe(right[b]) for a, b in pairs])
+
+
+def outer_join_small_dimension(
+    dim: DataFrame,
+    facts: DataFrame,
+    dim_key: str,
+    fact_key: str,
+    how: str,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """``dim [how] JOIN facts`` on equal keys, shaped for a small dimension and skewed facts.
+
+    ``how`` is ``inner``, ``left`` (every dimension row), ``right`` (every fact row) or
+    ``full``. A sort-merge outer join would send all facts of a hot key to one
+    task. When the dimension is proven small, the facts are instead joined to a
+    broadcast of it (no shuffle of the facts), and dimension rows without facts are
+    found against the facts' distinct keys, which are aggregated partially before
+    any shuffle. Larger dimensions fall back to Spark's own join.
+    """
+    if how not in ("inner", "left", "right", "full"):
+        raise ValueError("how must be inner, left, right or full")
+    d = dim.alias("_d")
+    f = facts.alias("_f")
+    cond = F.col(f"_d.{dim_key}") == F.col(f"_f.{fact_key}")
+    if not has_at_most(dim, max_broadcast_rows):
+        return d.join(f, cond, how)
+    fact_side = "left" if how in ("right", "full") else "inner"
+    joined = f.join(F.broadcast(d), cond, fact_side)
+    out = joined.select(*[F.col(f"_d.{c}").alias(c) for c in dim.columns], *[F.col(f"_f.{c}").alias(c) for c in facts.columns])
+    if how in ("left", "full"):
+        keys = facts.select(F.col(fact_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        lonely = dim.join(keys, dim[dim_key] == keys["_k"], "left_anti").select(
+            *dim.columns, *[F.lit(None).cast(t).alias(c) for c, t in facts.dtypes]
+        )
+        out = out.unionByName(lonely)
+    return out

@@ -81,13 +81,18 @@ FROM staff e JOIN staff m ON e.manager_id = m.employee_id"""
 
 
 def _dept_staff_join(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    d = _depts(spark, data_dir).alias("d")
-    e = _staff(spark, data_dir).alias("e")
-    return d.join(e, F.col("d.department_id") == F.col("e.department_id"), how).select(
-        F.col("d.department_id").alias("department_id"),
-        F.col("e.employee_id").alias("employee_id"),
-        F.col("e.last_name").alias("last_name"),
+    """``depts [how] JOIN staff`` with the department id taken from depts.
+
+    Departments are a small dimension and staff may crowd into one department, so
+    the staff rows are joined to a broadcast of the departments instead of being
+    shuffled by department (see ``joins.outer_join_small_dimension``).
+    """
+    d = _depts(spark, data_dir).select("department_id")
+    e = _staff(spark, data_dir).select(
+        F.col("department_id").alias("staff_department_id"), "employee_id", "last_name"
     )
+    joined = joins.outer_join_small_dimension(d, e, "department_id", "staff_department_id", how)
+    return joined.select("department_id", "employee_id", "last_name")
 
 
 def dept_with_staff(spark: SparkSession, data_dir: str) -> DataFrame:
