@@ -74,3 +74,13 @@ def test_reject_reasons(spark):
     for i, (_, reason) in enumerate(lines):
         assert got[i + 1]["reject_reason"] == reason, (i, got[i + 1]["reject_reason"])
     assert got[2]["transtype"] == "credit" and got[2]["tid"] == 2 and str(got[2]["amt"]) == "7.00"
+
+
+def test_compaction_file_count_follows_tiers(spark, mid_dir, scratch_dir):
+    import glob
+
+    out = f"{scratch_dir}/compacted"
+    rows = tx.filtered_txn_compaction(spark, mid_dir, out_dir=out).count()
+    files = glob.glob(f"{out}/part-*")
+    limit = 2 if rows <= 10_000 else 3 if rows < 50_000 else 6
+    assert 1 <= len(files) <= limit

@@ -470,27 +470,35 @@ SELECT c.custno, v.amt FROM valid v JOIN custs c ON v.cid = c.custno"""
 
 CUSTOMER_FILE_SCHEMA = "custno BIGINT, firstname STRING, lastname STRING, age STRING, profession STRING"
 
-
-def customer_file_sql_prefix(spark: SparkSession, data_dir: str, prefix: str = "Ka") -> DataFrame:
-    """Read the customer file as headerless CSV with a schema, then select by last-name prefix in SQL.
-
-    Fields split at every comma with no quoting and no trimming; empty or missing
-    fields are NULL; a custno that is not an integer is NULL.
+# Headerless, unquoted comma-separated text: every comma splits, nothing is trimmed
+# and an empty field is NULL.
+_PLAIN_CSV = {
+    "sep": ",",
+    "quote": "\u0000",
+    "escape": "\u0000",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+}
+
+
+def read_customer_file(lines: DataFrame) -> DataFrame:
+    """Customer file lines parsed as CSV records with the file's schema.
+
+    The number is parsed as text and then converted, so a number that is not an
+    integer becomes NULL without touching the other fields of its line.
     """
-    lines = read_table(spark, data_dir, "cust_lines")
-    parts = split_all(F.col("value"), ",")
+    text_schema = CUSTOMER_FILE_SCHEMA.replace("custno BIGINT", "custno STRING")
+    parsed = lines.select(F.from_csv(F.col("value"), text_schema, _PLAIN_CSV).alias("r")).select("r.*")
+    return parsed.select(
+        F.col("custno").try_cast("bigint").alias("custno"), "firstname", "lastname", "age", "profession"
+    )
 
-    def fld(i: int):
-        v = F.get(parts, i)
-        return F.when(v == "", F.lit(None)).otherwise(v)
 
-    records = lines.select(
-        fld(0).try_cast("bigint").alias("custno"),
-        fld(1).alias("firstname"),
-        fld(2).alias("lastname"),
-        fld(3).alias("age"),
-        fld(4).alias("profession"),
-    )
+def customer_file_sql_prefix(spark: SparkSession, data_dir: str, prefix: str = "Ka") -> DataFrame:
+    """Read the customer file as headerless CSV with a schema, then select by last-name prefix in SQL."""
+    records = read_customer_file(read_table(spark, data_dir, "cust_lines"))
     view = "customer_file_records"
     records.createOrReplaceTempView(view)
     return spark.sql(
