@@ -1,11 +1,15 @@
 """Streaming upsert of customer change rows into the customer snapshot.
 
-Change rows are read as a stream; each micro-batch is reduced to its greatest
-``(upddt, change_id)`` row per customer and merged into the current snapshot,
-where the greater ``(upddt, change_id)`` wins (a starting row counts as change 0).
-The merge is a maximum, so replaying a micro-batch changes nothing and micro-batch
-boundaries do not matter. Each merged snapshot is published as a new table
-version; the version being read is never overwritten.
+The snapshot is a starting version plus a change log. Each micro-batch is reduced
+to its greatest ``(upddt, change_id)`` row per customer and written to the log under
+its own ``batch_id`` partition (dynamic overwrite, so a replayed batch rewrites only
+its own partition). The current snapshot is, per custid, the row with the greatest
+``(upddt, change_id)`` over the starting rows (change 0) and the log: a maximum, so
+neither replays nor micro-batch boundaries change it.
+
+A micro-batch costs in proportion to its own size, not to the snapshot's; reading
+the snapshot is one aggregation that reduces each key on the map side. ``compact``
+folds the log into a new starting version when the log grows long.
 """
 
 from __future__ import annotations
@@ -21,9 +25,13 @@ SNAPSHOT_KEY = ["custid"]
 SNAPSHOT_ORDER = ["upddt", "change_id"]
 
 
-def start_snapshot(base: DataFrame, table_root: str) -> str:
+def _paths(root: str) -> tuple[str, str]:
+    return f"{root}/base", f"{root}/log"
+
+
+def start_snapshot(base: DataFrame, root: str) -> str:
     """Publish the starting snapshot; its rows count as change 0."""
-    return publish_version(base.withColumn("change_id", F.lit(0).cast("bigint")), table_root)
+    return publish_version(base.withColumn("change_id", F.lit(0).cast("bigint")), _paths(root)[0])
 
 
 def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -32,23 +40,52 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_per_key(current.unionByName(changes.select(*cols)), SNAPSHOT_KEY, SNAPSHOT_ORDER)
 
 
-def _upsert_batch(batch: DataFrame, table_root: str) -> None:
-    spark = batch.sparkSession
-    current = read_current(spark, table_root)
-    publish_version(merge_changes(current, batch), table_root)
+def _log_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    reduced = latest_per_key(batch, SNAPSHOT_KEY, SNAPSHOT_ORDER)
+    (
+        reduced.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(_paths(root)[1])
+    )
 
 
 def start_snapshot_upsert(
-    spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str, schema: str, available_now: bool = True
+    spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str, schema: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the upsert stream over Parquet files of change rows landed under ``landing_dir``."""
     stream = spark.readStream.schema(schema).parquet(landing_dir)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: _upsert_batch(df, table_root)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, bid: _log_batch(df, bid, root)).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_current(spark, table_root).drop("change_id")
+def _log(spark: SparkSession, root: str, columns: list[str]) -> DataFrame | None:
+    try:
+        return spark.read.parquet(_paths(root)[1]).select(*columns)
+    except Exception:  # no micro-batch has been logged yet
+        return None
+
+
+def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot now: starting rows merged with every logged change."""
+    base = read_current(spark, _paths(root)[0])
+    log = _log(spark, root, base.columns)
+    merged = base if log is None else merge_changes(base, log)
+    return merged.drop("change_id")
+
+
+def compact(spark: SparkSession, root: str) -> str:
+    """Fold the logged changes into a new starting version.
+
+    The log is kept: merging it again into the new version changes nothing, because
+    the merge keeps the greatest row per key.
+    """
+    base = read_current(spark, _paths(root)[0])
+    log = _log(spark, root, base.columns)
+    if log is None:
+        return _paths(root)[0]
+    return publish_version(merge_changes(base, log), _paths(root)[0])
