@@ -101,7 +101,10 @@ def test_group_ranks_and_tiles_match_brute_force(spark):
     groups = {}
     for i, g, s in data:
         groups.setdefault(g, []).append((i, s))
-    key = lambda s: (-1 if s is None else s)
+
+    def key(s):
+        return -1 if s is None else s
+
     for members in groups.values():
         for i, s in members:
             assert r[i] == 1 + sum(1 for _, s2 in members if key(s2) < key(s))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what a JVM String.trim() removes from both ends.
 _CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_CONTROL_LEADING = r"^[\x00-\x20]+"
 
 
 def col_of(c: Column | str) -> Column:
@@ -24,10 +23,6 @@ def strip_controls(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), _CONTROL_EDGES, "")
 
 
-def strip_leading_controls(c: Column | str) -> Column:
-    return F.regexp_replace(col_of(c), _CONTROL_LEADING, "")
-
-
 def split_all(c: Column | str, sep: str = ",") -> Column:
     """Split at every occurrence of a literal separator, keeping empty fields."""
     return F.split(col_of(c), re.escape(sep), -1)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def subtract_all_copies(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -25,7 +24,3 @@ def subtract_all_copies(left: DataFrame, right: DataFrame) -> DataFrame:
 def union_all(*frames: DataFrame) -> DataFrame:
     """Concatenate by column name, keeping every row."""
     return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))

@@ -34,7 +34,6 @@ from tidewater.sources.lake import read_table
 
 SOURCE_TABLES = ["cust_master", "cust_updates", "cust_txns"]
 
-CUSTOMER_COLUMNS = ["custid", "firstname", "lastname", "city", "age", "transactamt", "createdt", "fulladdress", "upddt"]
 SNAPSHOT_COLUMNS = ["custid", "firstname", "city", "age", "transactamt", "upddt"]
 
 
