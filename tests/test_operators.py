@@ -227,3 +227,18 @@ def test_small_dimension_outer_join_matches_plain_join(spark, how):
     got = joins.outer_join_small_dimension(dim, facts, "k", "fk", how)
     plain = dim.join(facts, dim["k"] == facts["fk"], how).select("k", "name", "id", "fk")
     assert rows(got.select("k", "name", "id", "fk")) == rows(plain)
+
+
+def test_numbering_spreads_a_hot_group_over_partitions(spark):
+    # A third of the rows share one group key; numbering within groups must not put
+    # that whole group in one task.
+    hot = [(i, 1, i % 7) for i in range(3000)]
+    cold = [(10_000 + i, 2 + i % 50, i % 5) for i in range(6000)]
+    df = spark.createDataFrame(hot + cold, "id int, g int, s int")
+    order = [F.col("g").asc_nulls_first(), F.col("s").desc_nulls_last(), F.col("id")]
+    ranged = df.repartitionByRange(8, *order)
+    sizes = [r["n"] for r in ranged.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert max(sizes) < 0.25 * (len(hot) + len(cold))
+    numbered = ranking.row_number_in_groups(df, ["g"], [F.col("s").desc_nulls_last(), F.col("id")], "rn")
+    hot_numbers = sorted(r["rn"] for r in numbered.where("g = 1").select("rn").collect())
+    assert hot_numbers == list(range(1, 3001))

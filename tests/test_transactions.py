@@ -84,3 +84,12 @@ def test_compaction_file_count_follows_tiers(spark, mid_dir, scratch_dir):
     files = glob.glob(f"{out}/part-*")
     limit = 2 if rows <= 10_000 else 3 if rows < 50_000 else 6
     assert 1 <= len(files) <= limit
+
+
+def test_summary_of_no_records(spark, small_dir):
+    row = tx.state_pay_sales_summary(spark, small_dir, state="No Such State").collect()
+    assert [tuple(r) for r in row] == [(0, None, None, None, None)]
+    mms = tx.sales_min_max_sum(spark, small_dir, state="No Such State").collect()
+    assert [tuple(map(str, r)) for r in mms] == [("0.00", "1.00", "0.00")]
+    sums = tx.sales_above_thresholds(spark, small_dir, state="No Such State").collect()
+    assert [tuple(map(str, r)) for r in sums] == [("0.00", "0.00")]
