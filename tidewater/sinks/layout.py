@@ -67,13 +67,13 @@ def files_for_row_count(rows: int) -> int:
 def write_sized_by_count(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> int:
     """Write ``df`` into a file count chosen from its row count; returns the count.
 
-    Only the count reaches the driver. Shrinking uses ``coalesce`` (no shuffle);
-    growing uses ``repartition``.
+    Only the count reaches the driver. The small tiers merge partitions with
+    ``coalesce`` (no shuffle, at most ``n`` files); the large tier spreads the rows
+    evenly over exactly ``n`` files with ``repartition``.
     """
     rows = df.count()
     n = files_for_row_count(rows)
-    current = df.rdd.getNumPartitions()
-    shaped = df.coalesce(n) if current >= n else df.repartition(n)
+    shaped = df.coalesce(n) if rows < 50_000 else df.repartition(n)
     shaped.write.mode(mode).format(fmt).save(path)
     return n
 
