@@ -46,3 +46,11 @@ def test_rerun_of_a_file_replaces_only_that_file(spark, small_dir, scratch_dir):
     one = feeds.file_verdicts(lines).where("accepted").select("src_file").first()[0]
     feeds.load_feed_batch(lines.where(lines.src_file == one), scratch_dir)
     assert feeds.read_published(spark, paths).count() == before
+
+
+def test_trailer_that_leaves_itself_out(spark):
+    # Made-up feed file: header, two records, trailer counting the lines before it.
+    rows = [("insure_2024030107_000001.csv", i + 1, v, None) for i, v in enumerate(["h", "a", "b", "TRL|3"])]
+    df = spark.createDataFrame(rows, "src_file string, line_no long, value string, landed_ts timestamp_ntz")
+    assert not feeds.file_verdicts(df).first()["accepted"]
+    assert feeds.file_verdicts(df, count_includes_trailer=False).first()["accepted"]

@@ -86,3 +86,10 @@ def test_append_resume_after_stop(spark, small_dir, scratch_dir):
 def test_merge_job_does_not_depend_on_run_count(spark, odd_dir):
     one = im.customer_lastmodified_merge_job(spark, odd_dir, cutoffs=["2030-01-01 00:00:00"])
     assert_same_rows(one, odd_dir, im.CUSTOMER_LASTMODIFIED_MERGE_JOB_SQL)
+
+
+def test_append_load_refuses_a_text_check_column(spark, small_dir, scratch_dir):
+    with pytest.raises(ValueError):
+        incremental.run_append_load(
+            spark, im.lake_source(spark, small_dir), "cust_master", "city", "l", f"{scratch_dir}/s", f"{scratch_dir}/d"
+        )

@@ -53,8 +53,12 @@ def batch_hour(src_file) -> F.Column:
     return F.regexp_extract(src_file, FILE_HOUR_PATTERN, 1)
 
 
-def file_verdicts(lines: DataFrame) -> DataFrame:
-    """One row per file: line count, trailer count, acceptance and reason, batch hour."""
+def file_verdicts(lines: DataFrame, count_includes_trailer: bool = True) -> DataFrame:
+    """One row per file: line count, trailer count, acceptance and reason, batch hour.
+
+    The trailer counts every line of its file, itself included; senders whose
+    trailer leaves itself out are checked with ``count_includes_trailer=False``.
+    """
     per_file = lines.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max_by("value", "line_no").alias("_last"),
@@ -65,7 +69,12 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     count = F.when(raw.rlike("^[0-9]+$"), raw.try_cast("bigint"))
     return (
         per_file.withColumn("trailer_count", count)
-        .withColumn("accepted", F.coalesce(F.col("trailer_count") == F.col("n_lines"), F.lit(False)))
+        .withColumn(
+            "accepted",
+            F.coalesce(
+                F.col("trailer_count") == (F.col("n_lines") - (0 if count_includes_trailer else 1)), F.lit(False)
+            ),
+        )
         .withColumn(
             "reason",
             F.when(F.col("accepted"), F.lit("ok"))

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
 from tidewater.operators.ranking import latest_per_key
 from tidewater.sources.database import Source, sql_literal
@@ -136,6 +136,9 @@ def run_append_load(
 ) -> RunPlan:
     """One run of an append load on an integer check column; returns the run's plan."""
     state = StateTable(spark, state_root)
+    probe = source.small_query(f"SELECT MAX({check}) AS hi FROM {relation}")
+    if not isinstance(probe.schema[0].dataType, IntegralType):
+        raise ValueError(f"an append load needs an integer check column; {check} is {probe.schema[0].dataType.simpleString()}")
 
     def high_at_start(low):
         row = source.small_query(f"SELECT MAX({check}) AS hi FROM {relation}").first()
