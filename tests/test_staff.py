@@ -43,3 +43,14 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_view_reflects_changes_to_its_tables(spark, small_dir):
+    view = hr.staff_dept_view(spark, small_dir, view_name="staff_dept_probe")
+    before = view.count()
+    # Change the staff table the view reads: keep half of the employees.
+    spark.read.parquet(f"{small_dir}/staff.parquet").where("employee_id % 2 = 0").createOrReplaceTempView(
+        "staff_dept_probe_staff_src"
+    )
+    after = spark.table("staff_dept_probe").count()
+    assert 0 < after < before
