@@ -1,0 +1 @@
+"""Column-to-column helpers."""

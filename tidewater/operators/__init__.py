@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks shared by the jobs."""

@@ -1,0 +1 @@
+"""Writers: delimited text, partitioned and versioned datasets, exports to tables."""

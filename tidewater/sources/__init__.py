@@ -1,0 +1 @@
+"""Readers: lake tables, raw text files, relational sources and incremental loads."""
