@@ -48,11 +48,24 @@ def field(c: Column | str, n: int, sep: str = ",") -> Column:
     return F.split_part(col_of(c), F.lit(sep), F.lit(n))
 
 
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
+def _day_key(d: Column) -> Column:
+    return F.concat(F.lpad(F.year(d).cast("string"), 4, "0"), _two(F.month(d)), _two(F.dayofmonth(d)))
+
+
 def batch_hour_key(ts: Column | str) -> Column:
-    """The batch key ``yyyyMMddHH`` of a timestamp, on a 24-hour clock, no time zone."""
-    return F.date_format(col_of(ts), "yyyyMMddHH")
+    """The batch key ``yyyyMMddHH`` of a local timestamp, on a 24-hour clock.
+
+    Built from the calendar fields, so no session time zone (or daylight-saving
+    gap) changes it, as formatting through a zoned timestamp would.
+    """
+    t = col_of(ts)
+    return F.concat(_day_key(t), _two(F.hour(t)))
 
 
 def date_hour_key(day: Column | str, hour: Column | str) -> Column:
     """The batch key ``yyyyMMddHH`` from a date column and an hour-of-day column."""
-    return F.concat(F.date_format(col_of(day), "yyyyMMdd"), F.lpad(col_of(hour).cast("string"), 2, "0"))
+    return F.concat(_day_key(col_of(day)), _two(col_of(hour)))

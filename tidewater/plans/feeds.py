@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StringType, StructField, StructType
 
-from tidewater.functions.text import split_all, strip_controls
+from tidewater.functions.text import batch_hour_key, split_all, strip_controls
 from tidewater.operators import text_lines
 from tidewater.session import new_run_dir
 from tidewater.sinks.layout import read_partitioned, write_hourly_partitions
@@ -129,9 +129,10 @@ def audit_rows(verdicts: DataFrame, first_hour: str = "2024030100", hours: int =
         F.col("n_lines").alias("lines_in"),
         F.when(F.col("accepted"), F.col("n_lines") - 1).otherwise(F.lit(0)).cast("bigint").alias("rows_published"),
     )
-    start = F.to_timestamp(F.lit(first_hour), "yyyyMMddHH")
+    # Local hours without a zone: no daylight-saving gap or repeat in the sequence.
+    start = F.to_timestamp_ntz(F.lit(first_hour), F.lit("yyyyMMddHH"))
     expected = spark.range(hours).select(
-        F.date_format(start + F.make_interval(hours=F.col("id").cast("int")), "yyyyMMddHH").alias("datadt")
+        batch_hour_key(start + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("datadt")
     )
     missing = expected.join(verdicts.select("datadt"), "datadt", "left_anti").select(
         "datadt",

@@ -114,6 +114,11 @@ class JdbcSource:
         """A query whose result is a handful of rows (bounds, counts, cut points)."""
         return self.spark.read.jdbc(self.url, f"({sql}) small_q", properties=self._props())
 
+    @staticmethod
+    def timestamp_literal(value) -> str:
+        """A timestamp literal in standard SQL."""
+        return f"TIMESTAMP {sql_literal(str(value))}"
+
 
 @dataclass
 class SparkSqlSource:
@@ -148,6 +153,11 @@ class SparkSqlSource:
     def small_query(self, sql: str) -> DataFrame:
         return self.spark.sql(self._sql(sql))
 
+    @staticmethod
+    def timestamp_literal(value) -> str:
+        """A local timestamp literal without zone, so no session time zone shifts it."""
+        return f"TIMESTAMP_NTZ {sql_literal(str(value))}"
+
 
 def _replace_identifier(text: str, name: str, new: str) -> str:
     return re.sub(rf"(?<![\w.`]){re.escape(name)}(?![\w`])", new, text)

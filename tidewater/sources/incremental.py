@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
 from tidewater.operators.ranking import latest_per_key
-from tidewater.sources.database import Source, sql_literal
+from tidewater.sources.database import Source
 
 STATE_SCHEMA = StructType(
     [
@@ -125,9 +125,9 @@ def append_rows(source: Source, relation: str, check: str, low, high) -> DataFra
 
 def lastmodified_rows(source: Source, relation: str, check: str, low, cutoff) -> DataFrame:
     """Source rows with ``low <= check < cutoff`` (timestamps compared as literals)."""
-    cond = [f"{check} < TIMESTAMP {sql_literal(str(cutoff))}"]
+    cond = [f"{check} < {source.timestamp_literal(cutoff)}"]
     if low is not None:
-        cond.append(f"{check} >= TIMESTAMP {sql_literal(str(low))}")
+        cond.append(f"{check} >= {source.timestamp_literal(low)}")
     return source.read(relation, [" AND ".join(cond)])
 
 
