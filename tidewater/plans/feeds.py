@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StringType, StructField, StructType
@@ -106,16 +107,26 @@ verdicts AS (SELECT *, coalesce(trailer_count = n_lines, false) AS accepted,
 FEED_FILE_VERDICTS_SQL = f"{_VERDICTS} SELECT src_file, datadt, n_lines, trailer_count, accepted, reason FROM verdicts"
 
 
-def split_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(published, rejected, verdicts): published lines of accepted files without their
-    trailer, every line of failing files, and the per-file verdicts."""
-    verdicts = file_verdicts(lines)
+def join_verdicts(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Lines with their file's batch hour, acceptance and last line number."""
     v = verdicts.select("src_file", "datadt", "accepted", "last_line_no")
-    joined = lines.join(v, "src_file", "inner")
+    return lines.join(v, "src_file", "inner")
+
+
+def published_and_rejected(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Published lines (accepted files, trailer dropped) and rejected lines (failing files, all)."""
     published = joined.where(F.col("accepted") & (F.col("line_no") < F.col("last_line_no"))).select(
         "datadt", "src_file", "line_no", "value"
     )
     rejected = joined.where(~F.col("accepted")).select("src_file", "line_no", "value")
+    return published, rejected
+
+
+def split_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(published, rejected, verdicts): published lines of accepted files without their
+    trailer, every line of failing files, and the per-file verdicts."""
+    verdicts = file_verdicts(lines)
+    published, rejected = published_and_rejected(join_verdicts(lines, verdicts))
     return published, rejected, verdicts
 
 
@@ -202,13 +213,20 @@ def load_feed_batch(lines: DataFrame, root: str) -> FeedLoadPaths:
     after the data is written.
     """
     paths = feed_paths(root)
-    published, rejected, verdicts = split_feed(lines)
-    write_hourly_partitions(published, paths.published, ["datadt", "src_file"])
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("src_file").parquet(
-        paths.rejected
-    )
-    archive_lines(published, paths.archive)
-    audit_rows(verdicts).withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(paths.audit)
+    # The verdicts and the lines joined to them feed four writes: keep them.
+    verdicts = file_verdicts(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    joined = join_verdicts(lines, verdicts).persist(StorageLevel.MEMORY_AND_DISK)
+    published, rejected = published_and_rejected(joined)
+    try:
+        write_hourly_partitions(published, paths.published, ["datadt", "src_file"])
+        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("src_file").parquet(
+            paths.rejected
+        )
+        archive_lines(published, paths.archive)
+        audit_rows(verdicts).withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(paths.audit)
+    finally:
+        joined.unpersist()
+        verdicts.unpersist()
     return paths
 
 
