@@ -29,7 +29,8 @@ def search_condition(
     if whole_word:
         p = f"(?<![{_WORD_CHARS}])(?:{p})(?![{_WORD_CHARS}])"
     if ignore_case:
-        p = "(?i)" + p
+        # Unicode-aware case folding, not only ASCII.
+        p = "(?iu)" + p
     return line.rlike(p)
 
 
