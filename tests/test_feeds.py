@@ -20,6 +20,7 @@ CASES = [
     (feeds.feed_line_search, feeds.FEED_LINE_SEARCH_SQL),
     (feeds.feed_files_matching, feeds.FEED_FILES_MATCHING_SQL),
     (feeds.feed_file_wc, feeds.FEED_FILE_WC_SQL),
+    (feeds.feed_hour_readiness, feeds.FEED_HOUR_READINESS_SQL),
 ]
 
 

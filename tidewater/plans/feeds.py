@@ -518,3 +518,40 @@ SELECT src_file, count(*) AS lines,
        CAST(sum(len(regexp_extract_all(value, '[^ \t\n\r\x0B\f]+'))) AS BIGINT) AS words,
        CAST(sum(octet_length(encode(value))) + count(*) AS BIGINT) AS bytes
 FROM feed_lines GROUP BY src_file"""
+
+
+def hour_readiness(spark: SparkSession, paths: FeedLoadPaths, hours: list[str]) -> DataFrame:
+    """Per requested batch hour: whether it is ready (a file was accepted) and its file counts.
+
+    The whole yyyyMMddHH value is compared, never the hour of day alone.
+    """
+    audit = spark.read.schema(AUDIT_SCHEMA).parquet(paths.audit).where(F.col("src_file").isNotNull())
+    per_hour = audit.groupBy("datadt").agg(
+        F.count_if(F.col("status") == STATUS_LOADED).alias("accepted_files"),
+        F.count_if(F.col("status") == STATUS_BAD_DATA).alias("rejected_files"),
+    )
+    wanted = spark.createDataFrame([(h,) for h in hours], "datadt string")
+    # One row per requested hour on the small side of the join.
+    joined = per_hour.join(F.broadcast(wanted), "datadt", "right")
+    return joined.select(
+        "datadt",
+        (F.coalesce(F.col("accepted_files"), F.lit(0)) > 0).alias("ready"),
+        F.coalesce(F.col("accepted_files"), F.lit(0)).cast("bigint").alias("accepted_files"),
+        F.coalesce(F.col("rejected_files"), F.lit(0)).cast("bigint").alias("rejected_files"),
+    )
+
+
+def feed_hour_readiness(
+    spark: SparkSession, data_dir: str, hours: list[str] | None = None, root: str | None = None
+) -> DataFrame:
+    """Freshness check for consumers: after a load, which requested hours are ready."""
+    paths = load_feed_batch(_feed(spark, data_dir), root or new_run_dir(spark, "insurance_feed"))
+    return hour_readiness(spark, paths, march_2024_hours() if hours is None else hours)
+
+
+FEED_HOUR_READINESS_SQL = f"""{_VERDICTS},
+h AS (SELECT strftime(TIMESTAMP '2024-03-01 00:00:00' + INTERVAL (i) HOUR, '%Y%m%d%H') AS datadt FROM range(744) t(i)),
+c AS (SELECT datadt, count(*) FILTER (WHERE accepted) AS acc, count(*) FILTER (WHERE NOT accepted) AS rej
+      FROM verdicts GROUP BY datadt)
+SELECT h.datadt, coalesce(c.acc, 0) > 0 AS ready, coalesce(c.acc, 0) AS accepted_files, coalesce(c.rej, 0) AS rejected_files
+FROM h LEFT JOIN c USING (datadt)"""
