@@ -75,11 +75,16 @@ def _reject_reason(value: Column) -> Column:
 
 
 def _typed(df: DataFrame, value_col: str) -> DataFrame:
-    """Typed fields of lines, split once and trimmed once per line."""
-    trimmed = df.select("*", F.transform(split_all(F.col(value_col), ","), _trim).alias("_f"))
-    f = [F.get(F.col("_f"), i) for i in range(len(TXN_FIELDS))]
+    """Typed fields of lines: each line split once, each field trimmed once.
+
+    The split array is its own projection (Spark keeps it apart rather than
+    repeating the split per field), and the fields are trimmed with plain column
+    expressions so the whole stage stays in generated code.
+    """
+    split = df.select("*", split_all(F.col(value_col), ",").alias("_p"))
+    f = [_trim(F.get(F.col("_p"), i)) for i in range(len(TXN_FIELDS))]
     tid, dt, cid, amt, cat, prod, city, state, transtype = f
-    return trimmed.select(
+    return split.select(
         *df.columns,
         tid.try_cast("bigint").alias("tid"),
         F.try_to_date(dt, TXN_DATE_FORMAT).alias("dt"),
