@@ -11,6 +11,12 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def labelled_ids(labels: DataFrame, label: str, rows: int, id_col: str = "doc_id") -> DataFrame:
+    """Up to ``rows`` ids with their 0/1 label (``_label``), none of them held out, chosen by a hash."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
+    return known.groupBy(id_col).agg(F.max(label).cast("int").alias("_label")).orderBy(F.xxhash64(id_col), id_col).limit(rows)
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, rows: int = 8000, max_chars: int = 20_000, id_col: str = "doc_id"
 ) -> list[tuple[str, int]]:
@@ -19,8 +25,7 @@ def labelled_texts(
     The sample is bounded so that the driver can learn from it whatever the corpus holds; texts
     over ``max_chars`` characters only train nothing, they are scored like all others.
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
-    chosen = known.groupBy(id_col).agg(F.max(label).cast("int").alias("_label")).orderBy(F.xxhash64(id_col), id_col).limit(rows)
+    chosen = labelled_ids(labels, label, rows, id_col)
     texts = docs.select(F.col(id_col), F.col("text").alias("_text")).where(F.length("_text") <= max_chars)
     found = texts.join(F.broadcast(chosen), id_col).select(id_col, "_text", "_label").collect()
     return [(row["_text"], row["_label"]) for row in sorted(found, key=lambda row: (row[id_col], row["_text"]))]

@@ -9,7 +9,6 @@ from tidewater.session import new_run_dir
 
 #: Words are separated by ASCII white space (space, tab, line feed, vertical tab, form feed, return).
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
-_WHITE_SPACE_CHARS = " \t\n\x0b\f\r"
 
 #: A key is hot when it holds more than this share of all rows, so there are at most 1,000 of them.
 HOT_SHARE = 0.001
@@ -28,8 +27,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The text's words as an array; a null or blank text has none."""
-    trimmed = F.trim(F.coalesce(text, F.lit("")), F.lit(_WHITE_SPACE_CHARS))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_SPACE))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
 
 
 def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
