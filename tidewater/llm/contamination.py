@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import merged, stored
 from tidewater.sources.lake import read_table
 
 #: Characters of benchmark text whose windows are broadcast at once (about 20 bytes in memory each).
@@ -70,17 +70,6 @@ def find_windows(words: list[bytes], table: tuple) -> tuple[list[tuple[int, int]
     return merged(hits), items
 
 
-def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Overlapping and touching ranges joined, in order."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted(ranges):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
-
-
 def cut_windows(text: bytes, table: tuple) -> bytes:
     """The text without benchmark windows, nor any that come about where the rest joins."""
     while hits := find_windows(normal_words(text), table)[0]:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import merged, stored
 from tidewater.sources.lake import read_table
 
 LENGTH = 200
@@ -80,11 +80,30 @@ def stretches(text: bytes) -> Iterator[tuple[int, int, int, int]]:
             yield piece + start, end - start, value, xxhash.xxh3_64_intdigest(here[start : end + LENGTH - 1]) - 2**63
 
 
+def distinct_stretches(text: bytes) -> Iterator[tuple[int, int, int, int, int, list[tuple[int, int]] | None]]:
+    """Stretches as above, each text once, with its number of places in the text and their byte ranges.
+
+    A text that repeats one line thousands of times so sends one row for it, not thousands. The
+    ranges are null for a single place, which start and number of strings describe.
+    """
+    places: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for start, strings, part, content in stretches(text):
+        places.setdefault((part, content), []).append((start, strings))
+    for (part, content), found in places.items():
+        ranges = None
+        if len(found) > 1:
+            ranges = merged([(start, start + strings + LENGTH - 1) for start, strings in found])
+        yield *found[0], part, content, len(found), ranges
+
+
 def _scan_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.int64()] * 6 + [pa.list_(pa.list_(pa.int64()))]
+    names = ["key", "start", "strings", "part", "content", "here", "ranges"]
     for batch in batches:
-        rows = [(key, *found) for key, text in zip(*batch.to_pydict().values(), strict=True) for found in stretches(text)]
-        columns = [pa.array(column, pa.int64()) for column in (zip(*rows, strict=True) if rows else [[]] * 5)]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "start", "strings", "part", "content"])
+        texts = zip(*batch.to_pydict().values(), strict=True)
+        rows = [(key, *found) for key, text in texts for found in distinct_stretches(text)]
+        columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
 
 
 def _scan_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,15 +127,11 @@ def _scan_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def cut_ranges(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
     """The text without the given byte ranges, and how many separate runs they make up."""
-    kept, at, runs = [], 0, 0
-    end_before = -1
-    for start, end in sorted(ranges):
-        if start > end_before:
-            runs += 1
-            kept.append(text[at:start])
-        end_before = max(end_before, end)
-        at = end_before
-    return b"".join([*kept, text[at:]]), runs
+    kept, at, runs = [], 0, merged(ranges)
+    for start, end in runs:
+        kept.append(text[at:start])
+        at = end
+    return b"".join([*kept, text[at:]]), len(runs)
 
 
 def _scan_removals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,29 +156,28 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("key", F.xxhash64("id", "text"))
     found = texts.select("key", "text").mapInArrow(
-        _scan_stretches, "key long, start long, strings long, part long, content long"
+        _scan_stretches, "key long, start long, strings long, part long, content long, here long, ranges array<array<long>>"
     )
     same_part, same_content = Window.partitionBy("part"), Window.partitionBy("part", "content")
     repeated = (
         found.withColumn("lowest", F.min("content").over(same_part))
         .withColumn("differ", F.max("content").over(same_part) != F.col("lowest"))
-        .withColumn("copies", F.count(F.lit(1)).over(same_content))
+        .withColumn("copies", F.sum("here").over(same_content))
         .where("copies > 1 or differ")
         .withColumn("first", F.min(F.struct("key", "start")).over(same_content) == F.struct("key", "start"))
     )
-    repeated = stored(repeated.drop("lowest", "content"), "repeated-stretches")
-    whole = repeated.where("copies > 1").select("key", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
+    repeated = stored(repeated.drop("lowest", "content", "here"), "repeated-stretches")
+    place = F.array(F.array("start", F.col("start") + F.col("strings") + LENGTH - 1))
+    whole = repeated.where("copies > 1").select("key", F.explode(F.coalesce("ranges", place)).alias("range"))
+    whole = whole.select("key", F.col("range")[0].alias("start"), F.col("range")[1].alias("end"))
     # Of equal stretches one is enough to compare the others with.
     edges = (
         repeated.where("differ and first")
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "strings", "part", (F.col("copies") == 1).alias("open"))).alias("edges"))
     )
-    strings = (
-        texts.select("key", "text")
-        .join(edges, "key")
-        .mapInArrow(_scan_strings, "string long, part int, key long, start long, open boolean")
-    )
+    # Both joins take the same columns of the texts, so that Spark shuffles the texts once for both.
+    strings = texts.join(edges, "key").mapInArrow(_scan_strings, "string long, part int, key long, start long, open boolean")
     again = (
         strings.withColumn("places", F.count(F.lit(1)).over(Window.partitionBy("string", "part")))
         .where("places > 1 and open")

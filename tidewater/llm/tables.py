@@ -1,4 +1,4 @@
-"""Small tables that several steps read again: written once to the cluster's shared folder."""
+"""What several corpus steps share: stored tables, words, joins with hot keys, and ranges."""
 
 from __future__ import annotations
 
@@ -44,3 +44,14 @@ def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> Data
     hot_joined = rows.join(F.broadcast(hot_rows), rows[key] == F.col("_hot"), "inner").drop("_hot")
     cold = rows.join(F.broadcast(hot), rows[key] == F.col("_hot"), "left_anti")
     return cold.join(table, cold[key] == table[table_key], "left").drop(table_key).unionByName(hot_joined)
+
+
+def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Overlapping and touching ranges joined, in order."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
