@@ -107,7 +107,7 @@ def _links(points: DataFrame, max_bits: int) -> DataFrame:
     )
     met = values.groupBy("value").agg(F.collect_list(F.struct("node", "fp")).alias("members")).where("size(members) > 1")
     # With one bit allowed, only the fingerprint that equals the value is that close to all others.
-    hub = "array_min(members)" if max_bits == 2 else "filter(members, m -> m.fp = value)[0]"
+    hub = "array_min(members)" if max_bits == 2 else "get(filter(members, m -> m.fp = value), 0)"
     return (
         met.select(F.expr(hub).alias("hub"), F.explode("members").alias("m"))
         .where(F.expr(f"bit_count(hub.fp ^ m.fp) between 1 and {max_bits}"))
