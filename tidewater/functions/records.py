@@ -19,10 +19,10 @@ TXN_FIELDS = ["tid", "dt", "cid", "amt", "cat", "prod", "city", "state", "transt
 TXN_DATE_FORMAT = "MM-dd-yyyy"
 TRANSTYPES = ["cash", "credit"]
 
-_DIGITS_18 = r"^[0-9]{1,18}$"
-_DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-_AMOUNT_SHAPE = r"^[0-9]{1,8}(\.[0-9]{1,2})?$"
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_DIGITS_18 = r"^[0-9]{1,18}\z"
+_DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+_AMOUNT_SHAPE = r"^[0-9]{1,8}(\.[0-9]{1,2})?\z"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # The whole-line rule as one regular expression: nine comma-separated fields, each
 # allowed leading and trailing characters U+0000 to U+0020. Possessive quantifiers

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what a JVM String.trim() removes from both ends.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -33,7 +33,7 @@ def split_dropping_trailing_empty(c: Column | str, sep: str = ",") -> Column:
 
     ``'a,b,c,d,'`` has 4 fields; an empty or all-separator line has none.
     """
-    stripped = F.regexp_replace(col_of(c), "(" + re.escape(sep) + ")+$", "")
+    stripped = F.regexp_replace(col_of(c), "(" + re.escape(sep) + r")+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, re.escape(sep), -1)
     )

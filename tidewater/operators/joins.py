@@ -3,7 +3,7 @@
 All joins are equi-joins. Spark picks broadcast or sort-merge join from size
 statistics and adaptive execution revises the choice at run time from the real
 shuffle sizes; a hot join key on the large side is split by adaptive skew-join
-handling. Explicit broadcasts are used only behind a size check.
+handling.
 """
 
 from __future__ import annotations
@@ -16,19 +16,6 @@ from pyspark.sql import functions as F
 
 ON_MISSING = ("error", "null", "drop")
 
-#: Largest lookup table broadcast to every task; larger ones are shuffle-joined.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven to have at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
 
 def lookup_literal_map(
     df: DataFrame, key: str, mapping: Mapping[str, float | int], out: str, on_missing: str = "error"
@@ -60,18 +47,15 @@ def lookup_dimension(
     dim_key: str,
     value_cols: list[str],
     on_missing: str = "null",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Enrich facts with columns of a dimension that has one row per key.
 
     The dimension must already be unique per key (see ``latest_per_key``), so the
-    join cannot multiply fact rows. It is broadcast when its row count is proven
-    small, and shuffle-joined otherwise.
+    join cannot multiply fact rows. Spark broadcasts it when its size in bytes allows.
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}")
     dim = dimension.select(F.col(dim_key).alias("_dim_key"), *value_cols, F.lit(True).alias("_found"))
-    dim = broadcast_if_small(dim, max_broadcast_rows)
     joined = facts.join(dim, facts[fact_key] == dim["_dim_key"], "left").drop("_dim_key")
     if on_missing == "error":
         # A filter is always evaluated, unlike a column that a later projection drops.
@@ -117,26 +101,22 @@ def outer_join_small_dimension(
     dim_key: str,
     fact_key: str,
     how: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """``dim [how] JOIN facts`` on equal keys, shaped for a small dimension and skewed facts.
 
     ``how`` is ``inner``, ``left`` (every dimension row), ``right`` (every fact row) or
     ``full``. A sort-merge outer join would send all facts of a hot key to one
-    task. When the dimension is proven small, the facts are instead joined to a
-    broadcast of it (no shuffle of the facts), and dimension rows without facts are
-    found against the facts' distinct keys, which are aggregated partially before
-    any shuffle. Larger dimensions fall back to Spark's own join.
+    task. Here the facts are the outer side, so Spark can broadcast a small dimension
+    to them or split a hot key, and dimension rows without facts are found against the
+    facts' distinct keys, which are aggregated partially before any shuffle.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError("how must be inner, left, right or full")
     d = dim.alias("_d")
     f = facts.alias("_f")
     cond = F.col(f"_d.{dim_key}") == F.col(f"_f.{fact_key}")
-    if not has_at_most(dim, max_broadcast_rows):
-        return d.join(f, cond, how)
     fact_side = "left" if how in ("right", "full") else "inner"
-    joined = f.join(F.broadcast(d), cond, fact_side)
+    joined = f.join(d, cond, fact_side)
     out = joined.select(*[F.col(f"_d.{c}").alias(c) for c in dim.columns], *[F.col(f"_f.{c}").alias(c) for c in facts.columns])
     if how in ("left", "full"):
         keys = facts.select(F.col(fact_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()

@@ -67,7 +67,7 @@ def file_verdicts(lines: DataFrame, count_includes_trailer: bool = True) -> Data
         F.min("landed_ts").alias("landed_ts"),
     )
     raw = strip_controls(F.split_part(F.col("_last"), F.lit(TRAILER_SEP), F.lit(2)))
-    count = F.when(raw.rlike("^[0-9]+$"), raw.try_cast("bigint"))
+    count = F.when(raw.rlike(r"^[0-9]+\z"), raw.try_cast("bigint"))
     return (
         per_file.withColumn("trailer_count", count)
         .withColumn(
@@ -343,10 +343,10 @@ def parse_policies(published: DataFrame) -> DataFrame:
     """
     parts = split_all(F.col("value"), ",")
     f = [F.get(parts, i) for i in range(len(POLICY_FIELDS))]
-    member = F.when(f[1].rlike("^[0-9]{1,18}$"), f[1].cast("bigint"))
-    day = F.when(f[2].rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(f[2], "yyyy-MM-dd"))
+    member = F.when(f[1].rlike(r"^[0-9]{1,18}\z"), f[1].cast("bigint"))
+    day = F.when(f[2].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(f[2], "yyyy-MM-dd"))
     dental = F.when(f[8] == "Yes", F.lit(True)).when(f[8] == "No", F.lit(False))
-    premium = F.when(f[9].rlike(r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"), f[9].cast("decimal(10,2)"))
+    premium = F.when(f[9].rlike(r"^-?[0-9]{1,8}(\.[0-9]{1,2})?\z"), f[9].cast("decimal(10,2)"))
     ok = (F.size(parts) == len(POLICY_FIELDS)) & member.isNotNull() & day.isNotNull() & dental.isNotNull() & premium.isNotNull()
     return published.select(
         "datadt",

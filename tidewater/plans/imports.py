@@ -280,12 +280,8 @@ def customer_hourly_slice_import(
     out = target or new_run_dir(spark, "customer_hourly_slice")
     for h in hours if hours is not None else [7, 8]:
         rows = src.read("cust_txns", [f"createdt = DATE {sql_literal(day)} AND hr = {int(h)}"])
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("createdt", "hr")
-            .parquet(out)
-        )
+        # Written to the hour's own folder, so an hour that has become empty is emptied there too.
+        rows.drop("createdt", "hr").write.mode("overwrite").parquet(f"{out}/createdt={day}/hr={int(h)}")
     schema = _schema(spark, data_dir, "cust_txns")
     return read_partitioned(spark, out, schema).select(*schema.fieldNames())
 

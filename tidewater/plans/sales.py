@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import batch_hour_key, date_hour_key
 from tidewater.operators.ranking import latest_per_key, top_n
 from tidewater.session import new_run_dir
-from tidewater.sinks.layout import read_partitioned, with_string_partition, write_hourly_partitions
+from tidewater.sinks.layout import empty_missing_hours, read_partitioned, with_string_partition, write_hourly_partitions
 from tidewater.sources.lake import read_table
 
 TXN_COLUMNS = [
@@ -87,9 +87,15 @@ TXN_BATCH_HOUR_KEYS_SQL = """
 SELECT txn_id, strftime(txn_ts, '%Y%m%d%H') AS datadt, CAST(hour(txn_ts) AS INTEGER) AS hour_of_day FROM cust_txns"""
 
 
-def publish_hourly(txns: DataFrame, target: str) -> None:
-    """Publish rows under ``datadt=yyyyMMddHH`` of their load hour; reruns replace only their hours."""
-    write_hourly_partitions(txns.withColumn("datadt", date_hour_key("createdt", "hr")), target, ["datadt"])
+def publish_hourly(txns: DataFrame, target: str, hours: list[str] | None = None) -> None:
+    """Publish rows under ``datadt=yyyyMMddHH`` of their load hour; reruns replace only their hours.
+
+    ``hours`` names the hours that the rows are all there is of; those without rows become empty.
+    """
+    keyed = txns.withColumn("datadt", date_hour_key("createdt", "hr"))
+    if hours:
+        empty_missing_hours(keyed, target, hours)
+    write_hourly_partitions(keyed, target, ["datadt"])
 
 
 def txn_hourly_publish(
@@ -103,7 +109,7 @@ def txn_hourly_publish(
     txns = _txns(spark, data_dir)
     if hours is not None:
         txns = txns.where(date_hour_key("createdt", "hr").isin(hours))
-    publish_hourly(txns, out)
+    publish_hourly(txns, out, hours)
     return read_partitioned(spark, out, with_string_partition(txns.schema, "datadt")).select(*TXN_COLUMNS, "datadt")
 
 

@@ -399,7 +399,7 @@ def customer_numbers(cust_lines: DataFrame) -> DataFrame:
     first = strip_controls(F.split_part(F.col("value"), F.lit(","), F.lit(1)))
     return (
         cust_lines.select("line_no", first.alias("_first"))
-        .where(F.col("_first").rlike("^[0-9]+$"))
+        .where(F.col("_first").rlike(r"^[0-9]+\z"))
         .select("line_no", F.col("_first").try_cast("bigint").alias("custno"))
         .where(F.col("custno").isNotNull())
     )

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidewater.session import new_run_dir
+from tidewater.sources.lake import read_if_written
+
 
 def write_hourly_partitions(df: DataFrame, path: str, partition_cols: list[str] | None = None, fmt: str = "parquet") -> None:
     """Publish rows under ``<col>=<value>`` partition folders.
@@ -27,6 +30,17 @@ def write_hourly_partitions(df: DataFrame, path: str, partition_cols: list[str]
     )
 
 
+def empty_missing_hours(df: DataFrame, path: str, hours: list[str], column: str = "datadt") -> None:
+    """Replace the folders of the given hours that ``df`` has no rows for by empty ones.
+
+    Dynamic overwrite leaves such hours as they were; a rerun of an hour whose rows are gone
+    must not leave the old ones published.
+    """
+    present = {row[0] for row in df.select(column).where(df[column].isin(hours)).distinct().collect()}
+    for hour in sorted(set(hours) - present):
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={hour}")
+
+
 def rebalanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
@@ -67,14 +81,16 @@ def files_for_row_count(rows: int) -> int:
 def write_sized_by_count(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> int:
     """Write ``df`` into a file count chosen from its row count; returns the count.
 
-    Only the count reaches the driver. The small tiers merge partitions with
-    ``coalesce`` (no shuffle, at most ``n`` files); the large tier spreads the rows
-    evenly over exactly ``n`` files with ``repartition``.
+    The rows are computed once, by as many tasks as the input has, and kept under the
+    shared folder. Only then are they counted and dealt out to ``n`` files, so a small
+    result doesn't squeeze the work behind it into a few tasks.
     """
-    rows = df.count()
-    n = files_for_row_count(rows)
-    shaped = df.coalesce(n) if rows < 50_000 else df.repartition(n)
-    shaped.write.mode(mode).format(fmt).save(path)
+    spark = df.sparkSession
+    kept = new_run_dir(spark, "sized-by-count")
+    df.write.parquet(kept)
+    rows = spark.read.schema(df.schema).parquet(kept)
+    n = files_for_row_count(rows.count())
+    rows.repartition(n).write.mode(mode).format(fmt).save(path)
     return n
 
 
@@ -93,9 +109,8 @@ def _log_schema() -> StructType:
 
 def current_version_path(spark: SparkSession, table_root: str) -> str | None:
     """Path of the table's current version, or None before the first commit."""
-    try:
-        log = spark.read.schema(_log_schema()).json(f"{table_root}/{_LOG}")
-    except Exception:  # no log yet
+    log = read_if_written(lambda: spark.read.schema(_log_schema()).option("mode", "FAILFAST").json(f"{table_root}/{_LOG}"))
+    if log is None:
         return None
     row = log.orderBy(F.col("version").desc()).select("path").first()
     return row["path"] if row else None

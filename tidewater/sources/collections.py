@@ -7,14 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Largest literal collection accepted; larger data belongs in a table.
-MAX_COLLECTION = 1_000_000
-
 
 def distribute_values(spark: SparkSession, values: Sequence[int], num_slices: int | None = None) -> DataFrame:
     """A one-column (``value bigint``) DataFrame of a literal list; an empty list gives no rows."""
-    if len(values) > MAX_COLLECTION:
-        raise ValueError(f"a literal collection may hold at most {MAX_COLLECTION} values")
     df = spark.createDataFrame([(int(v),) for v in values], "value bigint")
     return df.repartition(num_slices) if num_slices else df
 

@@ -33,11 +33,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_literal(value) -> str:
+    """A value as SQL text, for Spark SQL and MySQL, where a backslash starts an escape."""
     if value is None:
         return "NULL"
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         return repr(value)
-    return "'" + str(value).replace("'", "''") + "'"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "''") + "'"
 
 
 def numeric_split_predicates(column: str, lo: int | None, hi: int | None, n: int) -> list[str]:

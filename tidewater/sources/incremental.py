@@ -29,6 +29,7 @@ from pyspark.sql.types import IntegralType, LongType, StringType, StructField, S
 
 from tidewater.operators.ranking import latest_per_key
 from tidewater.sources.database import Source
+from tidewater.sources.lake import read_if_written
 
 STATE_SCHEMA = StructType(
     [
@@ -62,9 +63,9 @@ class StateTable:
         self.root = root
 
     def entries(self, load: str) -> list:
-        try:
-            df = self.spark.read.schema(STATE_SCHEMA).json(self.root)
-        except Exception:  # nothing recorded yet
+        strict = self.spark.read.schema(STATE_SCHEMA).option("mode", "FAILFAST")
+        df = read_if_written(lambda: strict.json(self.root))
+        if df is None:
             return []
         # One load's log has one or two rows per run: small and bounded by runs.
         return df.where(F.col("load") == load).orderBy("run", "status").collect()

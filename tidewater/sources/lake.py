@@ -7,6 +7,9 @@ filters and column selections of the calling job reach the Parquet scan
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,6 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None when nothing has been written at its path yet.
+
+    Any other failure is raised: a log that can't be read is not an empty log.
+    """
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def register_views(spark: SparkSession, data_dir: str, names: list[str]) -> None:
     """Expose lake tables as temporary views under their own names, for SQL reports."""
     for name in names:

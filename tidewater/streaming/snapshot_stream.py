@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.ranking import latest_per_key
 from tidewater.sinks.layout import publish_version, read_current
+from tidewater.sources.lake import read_if_written
 
 SNAPSHOT_KEY = ["custid"]
 SNAPSHOT_ORDER = ["upddt", "change_id"]
@@ -64,10 +65,8 @@ def start_snapshot_upsert(
 
 
 def _log(spark: SparkSession, root: str, columns: list[str]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_paths(root)[1]).select(*columns)
-    except Exception:  # no micro-batch has been logged yet
-        return None
+    """The logged changes, or None before the first micro-batch."""
+    return read_if_written(lambda: spark.read.parquet(_paths(root)[1]).select(*columns))
 
 
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
