@@ -11,8 +11,8 @@ whole group in one task. The functions here avoid both:
 - Ranks come from positions: the rank of a key is the first position of that key;
   the dense rank is the position of the key among the distinct keys.
 - Numbering within a group subtracts the group's first position.
-- Deduplication keeps the greatest row per key with ``max_by``, which aggregates
-  partially on the map side instead of sorting each key's rows.
+- Deduplication keeps the greatest row per key with ``max_by``, which reduces each
+  key's rows on the map side before the shuffle.
 """
 
 from __future__ import annotations
