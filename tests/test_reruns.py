@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from helpers import assert_same_rows
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_dropping_trailing_empty
-from tidewater.plans import imports, sales
+from tidewater.plans import feeds, imports, sales, transactions
 from tidewater.sinks.layout import write_sized_by_count
 from tidewater.sources.database import SparkSqlSource
-from tidewater.sources.incremental import StateTable
+from tidewater.sources.incremental import StateTable, run_lastmodified_load
 
 
 def test_an_hour_without_rows_is_emptied(spark, small_dir, scratch_dir):
@@ -62,3 +63,27 @@ def test_compaction_keeps_the_parallelism_of_its_input(spark, scratch_dir):
     written = spark.read.parquet(f"{scratch_dir}/compact")
     assert written.select("task").distinct().count() == 8
     assert len([f for f in os.listdir(f"{scratch_dir}/compact") if f.startswith("part-")]) == 2
+
+
+def test_a_cutoff_before_the_mark_is_refused(spark, small_dir, scratch_dir):
+    source = imports.lake_source(spark, small_dir)
+
+    def run(cutoff: str) -> None:
+        run_lastmodified_load(spark, source, "cust_updates", "upddt", "changes", f"{scratch_dir}/log", f"{scratch_dir}/data", cutoff)
+
+    run("2024-03-10 00:00:00")
+    with pytest.raises(ValueError, match="before the mark"):
+        run("2024-03-05 00:00:00")
+    run("2024-03-12 00:00:00")
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (feeds.feed_last_lines, feeds.FEED_LAST_LINES_SQL),
+        (transactions.txn_files_without_range, transactions.TXN_FILES_WITHOUT_RANGE_SQL),
+        (transactions.txn_file_line_range, transactions.TXN_FILE_LINE_RANGE_SQL),
+    ],
+)
+def test_line_ranges_of_files(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)

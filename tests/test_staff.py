@@ -8,6 +8,7 @@ from helpers import assert_same_rows
 from tidewater.plans import staff as hr
 
 CASES = [
+    (hr.payroll_subtotals, hr.PAYROLL_SUBTOTALS_SQL),
     (hr.staff_dept_view, hr.STAFF_DEPT_VIEW_SQL),
     (hr.staff_with_manager, hr.STAFF_WITH_MANAGER_SQL),
     (hr.dept_with_staff, hr.DEPT_WITH_STAFF_SQL),

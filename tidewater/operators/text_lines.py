@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import field
@@ -83,12 +83,22 @@ def head_then_tail(
     m = F.least(F.lit(head), F.col("_n"))
     lo = F.greatest(F.lit(1), m - tail + 1)
     return (
-        df.join(counts, file_col)
+        df.where(F.col(line_no_col) <= head)
+        .join(counts, file_col)
         .where(F.col(line_no_col).between(lo, m))
         .drop("_n")
     )
 
 
+def last_lines(df: DataFrame, n: int, file_col: str = "src_file", line_no_col: str = "line_no") -> DataFrame:
+    """Per file, the ``n`` lines with the highest numbers; a shorter file is kept whole.
+
+    Spark applies the limit in every task before the shuffle, so a large file sends a few lines.
+    """
+    newest = Window.partitionBy(file_col).orderBy(F.col(line_no_col).desc())
+    return df.withColumn("_from_end", F.row_number().over(newest)).where(F.col("_from_end") <= n).drop("_from_end")
+
+
 def line_range(df: DataFrame, first: int, last: int, delete: bool = False, line_no_col: str = "line_no") -> DataFrame:
     """Keep (or with ``delete``, remove) lines ``first`` to ``last`` of every file."""
     cond = F.col(line_no_col).between(first, last)

@@ -520,6 +520,16 @@ SELECT src_file, count(*) AS lines,
 FROM feed_lines GROUP BY src_file"""
 
 
+def feed_last_lines(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The last ``n`` lines of every landed feed file, where a trailer problem shows first."""
+    return text_lines.last_lines(_feed(spark, data_dir), n).select("src_file", "line_no", "value")
+
+
+FEED_LAST_LINES_SQL = """
+SELECT src_file, line_no, value FROM feed_lines
+QUALIFY row_number() OVER (PARTITION BY src_file ORDER BY line_no DESC) <= 10"""
+
+
 def hour_readiness(spark: SparkSession, paths: FeedLoadPaths, hours: list[str]) -> DataFrame:
     """Per requested batch hour: whether it is ready (a file was accepted) and its file counts.
 

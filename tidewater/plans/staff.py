@@ -532,3 +532,28 @@ SELECT employee_id, first_name, salary,
   CASE WHEN salary BETWEEN 3000 AND 4000 THEN 'AVERAGE_PAY' WHEN salary > 4000 THEN 'HIGH_PAID'
        WHEN salary < 3000 THEN 'UNDER_PAY' END AS category_of_salary
 FROM staff"""
+
+
+def payroll_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and payroll per location, department and job, with subtotals and a grand total.
+
+    ``level`` says how many of the three a row is grouped by, so a missing department isn't taken
+    for a subtotal. The subtotals add up the finest groups, not the staff rows again.
+    """
+    places = _depts(spark, data_dir).select(F.col("department_id").alias("_dept"), "location_id")
+    staff = _staff(spark, data_dir).groupBy("department_id", "job_id").agg(
+        F.count(F.lit(1)).alias("headcount"), F.sum("salary").alias("payroll")
+    )
+    placed = staff.join(places, F.col("department_id") == F.col("_dept"), "left")
+    totals = placed.rollup("location_id", "department_id", "job_id").agg(
+        F.bit_count(F.grouping_id()).alias("_left_out"), F.sum("headcount").alias("headcount"), F.sum("payroll").alias("payroll")
+    )
+    level = (3 - F.col("_left_out")).cast("int").alias("level")
+    return totals.select(level, "location_id", "department_id", "job_id", "headcount", "payroll")
+
+
+PAYROLL_SUBTOTALS_SQL = """
+SELECT CAST(3 - bit_count(grouping(d.location_id, s.department_id, s.job_id)) AS INTEGER) AS level,
+       d.location_id, s.department_id, s.job_id, count(*) AS headcount, CAST(sum(s.salary) AS BIGINT) AS payroll
+FROM staff s LEFT JOIN depts d ON s.department_id = d.department_id
+GROUP BY ROLLUP (d.location_id, s.department_id, s.job_id)"""

@@ -580,6 +580,15 @@ SELECT t.src_file, t.line_no, t.value FROM txn_lines t JOIN n USING (src_file)
 WHERE t.line_no BETWEEN greatest(1, least(15, n.n) - 6 + 1) AND least(15, n.n)"""
 
 
+def txn_files_without_range(spark: SparkSession, data_dir: str, first: int = 4, last: int = 10) -> DataFrame:
+    """Every transaction file without its lines ``first`` to ``last``; the rest keep their numbers."""
+    kept = text_lines.line_range(_lines(spark, data_dir), first, last, delete=True)
+    return kept.select("src_file", "line_no", "value")
+
+
+TXN_FILES_WITHOUT_RANGE_SQL = "SELECT src_file, line_no, value FROM txn_lines WHERE line_no NOT BETWEEN 4 AND 10"
+
+
 def txn_line_third_field(spark: SparkSession, data_dir: str, sep: str = ",", n: int = 3) -> DataFrame:
     """Field ``n`` of every line, empty when missing."""
     return text_lines.extract_field(_lines(spark, data_dir), n, sep).select("src_file", "line_no", "field")

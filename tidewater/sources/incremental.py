@@ -168,7 +168,14 @@ def run_lastmodified_load(
 ) -> RunPlan:
     """One run of a last-modified load: rows in ``[mark, cutoff)``, every version kept."""
     state = StateTable(spark, state_root)
-    plan = plan_run(state, load, target, initial, lambda low: cutoff)
+
+    def high_from(low):
+        # An older cutoff would move the mark back, and the next run would load rows again.
+        if low is not None and dt.datetime.fromisoformat(str(cutoff)) < dt.datetime.fromisoformat(str(low)):
+            raise ValueError(f"the cutoff {cutoff} lies before the mark {low} of load {load}")
+        return cutoff
+
+    plan = plan_run(state, load, target, initial, high_from)
     rows = lastmodified_rows(source, relation, check, plan.low, plan.high)
     rows.write.mode("overwrite").parquet(plan.path)
     commit_run(state, plan, spark.read.parquet(plan.path).count(), advance=True)
