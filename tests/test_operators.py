@@ -187,7 +187,8 @@ def test_sample_draws_follow_md5_rule(spark):
 def test_delimited_round_trip_keeps_nulls_and_rejects_separators(spark, scratch_dir):
     # Made-up values for the test, with padding, tabs and separators.
     df = spark.createDataFrame(
-        [(1, " a ", Decimal("1.50")), (2, None, None), (3, "", Decimal("0.00")), (4, "x~y", Decimal("2.00")), (5, "\tz", Decimal("3.10"))],
+        [(1, " a ", Decimal("1.50")), (2, None, None), (3, "", Decimal("0.00")), (4, "x~y", Decimal("2.00")), (5, "\tz", Decimal("3.10")),
+         (6, "\\N", Decimal("4.00")), (7, "a\\\\n\\", Decimal("5.00"))],
         "id long, s string, amt decimal(10,2)",
     )
     good, bad = delimited.split_delimited_checked(df, "~", "\n")
@@ -199,7 +200,9 @@ def test_delimited_round_trip_keeps_nulls_and_rejects_separators(spark, scratch_
 
 def test_csv_round_trip_with_commas_quotes_and_newlines(spark, scratch_dir):
     df = spark.createDataFrame(
-        [(1, 'say "hi", then go'), (2, None), (3, ""), (4, "two\nlines"), (5, "  padded ")], "id long, s string"
+        [(1, 'say "hi", then go'), (2, None), (3, ""), (4, "two\nlines\r\n"), (5, "  padded "),
+         (6, "\\N"), (7, "C:\\new\\\\"), (8, "\\"), (9, '\\"'), (10, '"'), (11, "\\\n\\r")],
+        "id long, s string",
     )
     delimited.write_csv(df, f"{scratch_dir}/c", mode="overwrite", compression="gzip")
     assert rows(delimited.read_csv(spark, f"{scratch_dir}/c", df.schema)) == rows(df)

@@ -22,8 +22,8 @@ from tidewater.session import new_run_dir
 from tidewater.sinks.delimited import (
     read_csv,
     read_delimited,
-    read_text_fields,
     split_delimited_checked,
+    with_null_tokens,
     write_csv,
     write_delimited,
 )
@@ -210,8 +210,8 @@ def customer_import_custom_delimiters(
 
 CUSTOMER_IMPORT_CUSTOM_DELIMITERS_SQL = """
 SELECT custid, firstname, city, age, transactamt FROM cust_master
-WHERE NOT (coalesce(contains(firstname, '~') OR contains(firstname, chr(10)) OR firstname = '\\N', false)
-        OR coalesce(contains(city, '~') OR contains(city, chr(10)) OR city = '\\N', false))"""
+WHERE NOT (coalesce(contains(firstname, '~') OR contains(firstname, chr(10)), false)
+        OR coalesce(contains(city, '~') OR contains(city, chr(10)), false))"""
 
 
 def customer_import_null_tokens(
@@ -222,12 +222,16 @@ def customer_import_null_tokens(
     target: str | None = None,
     source: Source | None = None,
 ) -> DataFrame:
-    """Import customers as text, NULL strings written 'NA' and other NULLs '0'; read back as text."""
+    """Import customers as text, NULL strings written 'NA' and other NULLs '0'; read back as text.
+
+    Texts with a comma are quoted, so every line keeps its five fields.
+    """
     src = source or lake_source(spark, data_dir)
     out = target or new_run_dir(spark, "customer_import_null_tokens")
     rows = src.read(f"(SELECT {', '.join(DELIMITED_COLUMNS)} FROM cust_master) q")
-    write_delimited(rows, out, sep=",", mode="overwrite", null_string=null_string, null_non_string=null_non_string)
-    return read_text_fields(spark, out, DELIMITED_COLUMNS, sep=",")
+    texts = with_null_tokens(rows, null_string, null_non_string)
+    write_csv(texts, out, mode="overwrite")
+    return read_csv(spark, out, texts.schema)
 
 
 CUSTOMER_IMPORT_NULL_TOKENS_SQL = """

@@ -1,10 +1,14 @@
 """Delimited text output and its exact read-back.
 
-Lines are built with native string functions and written with the text writer, so
-that values are written exactly as they are: no quoting, padding or trimming, decimals
-with their scale, and any record separator. A NULL is written as a token that the
-reader turns back into NULL. Rows whose text contains a separator (or equals the
-NULL token) cannot be read back exactly, so they are reported as rejects instead.
+Two forms are offered, both with one line per row, so that large files are read by many tasks:
+
+- Plain lines (``write_delimited``): any separators, no quoting. A text that contains a
+  separator could not be read back, so such rows are reported as rejects.
+- Quoted, comma-separated text (``write_csv``): any text at all.
+
+NULL is written as ``\\N``. A backslash in a text is doubled, so a text ``\\N`` stays a text;
+``write_csv`` also writes line breaks as ``\\n`` and ``\\r``. Values are otherwise written
+exactly as they are: no padding or trimming, and decimals with their scale.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-#: Default token for NULL in written text (the Hive convention).
+#: Stands for NULL in written text (the Hive convention).
 NULL_TOKEN = r"\N"
 
 SAVE_MODES = ("errorifexists", "overwrite", "append", "ignore")
@@ -26,46 +30,36 @@ def _is_string(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, StringType)
 
 
-def text_value(c: Column) -> Column:
-    """A column rendered as text: decimals keep their scale, dates ISO, timestamps ISO."""
-    return c.cast("string")
+def escaped(text: Column, line_breaks: bool = False) -> Column:
+    """Text with its backslashes doubled, and on request with line breaks as ``\\n`` and ``\\r``."""
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    if line_breaks:
+        text = F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    return text
 
 
-def delimited_line(
-    df: DataFrame,
-    columns: list[str] | None = None,
-    sep: str = ",",
-    null_token: str = NULL_TOKEN,
-    null_string: str | None = None,
-    null_non_string: str | None = None,
-) -> Column:
-    """The line for each row: the columns' text joined by ``sep``.
-
-    NULL is written as ``null_string`` in string columns and ``null_non_string`` in
-    others when these are given, and as ``null_token`` otherwise.
-    """
-    cols = columns or df.columns
-    parts = []
-    for name in cols:
-        token = null_string if _is_string(df, name) else null_non_string
-        if token is None:
-            token = null_token
-        parts.append(F.coalesce(text_value(F.col(name)), F.lit(token)))
-    return F.concat_ws(sep, *parts)
-
-
-def unsafe_text_condition(df: DataFrame, columns: list[str], separators: list[str], null_token: str | None = NULL_TOKEN) -> Column:
-    """True for rows whose text in ``columns`` contains a separator or equals the NULL token."""
-    conds = []
-    for name in columns:
-        if not _is_string(df, name):
-            continue
-        c = F.col(name)
-        for s in separators:
-            conds.append(F.coalesce(c.contains(s), F.lit(False)))
-        if null_token is not None:
-            conds.append(F.coalesce(c == F.lit(null_token), F.lit(False)))
-    return reduce(lambda a, b: a | b, conds, F.lit(False))
+def unescaped(text: Column, line_breaks: bool = False) -> Column:
+    """Undo ``escaped``."""
+
+    def breaks(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    # Every backslash starts a pair, so cutting at double ones leaves only those of line breaks.
+    parts = F.split(text, r"\\\\", -1)
+    whole = F.array_join(F.transform(parts, breaks) if line_breaks else parts, "\\")
+    return F.when(text.contains("\\"), whole).otherwise(text)
+
+
+def delimited_line(df: DataFrame, sep: str = ",") -> Column:
+    """The line for each row: the columns' text joined by ``sep``."""
+    texts = [escaped(F.col(name)) if _is_string(df, name) else F.col(name).cast("string") for name in df.columns]
+    return F.concat_ws(sep, *[F.coalesce(text, F.lit(NULL_TOKEN)) for text in texts])
+
+
+def contains_separator(df: DataFrame, separators: list[str]) -> Column:
+    """True for rows with a text that contains one of the separators."""
+    found = [F.coalesce(F.col(name).contains(s), F.lit(False)) for name in df.columns if _is_string(df, name) for s in separators]
+    return reduce(lambda a, b: a | b, found, F.lit(False))
 
 
 def write_lines(
@@ -91,59 +85,47 @@ def write_delimited(
     line_sep: str = "\n",
     mode: str = "errorifexists",
     compression: str | None = None,
-    null_token: str = NULL_TOKEN,
-    null_string: str | None = None,
-    null_non_string: str | None = None,
 ) -> None:
     """Write rows as delimited text lines (see ``delimited_line``)."""
-    line = delimited_line(df, sep=sep, null_token=null_token, null_string=null_string, null_non_string=null_non_string)
-    write_lines(df.select(line.alias("value")), path, mode, line_sep, compression)
+    write_lines(df.select(delimited_line(df, sep).alias("value")), path, mode, line_sep, compression)
 
 
-def split_delimited_checked(
-    df: DataFrame, sep: str, line_sep: str, null_token: str = NULL_TOKEN
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (writable, rejected) for delimited output."""
-    bad = unsafe_text_condition(df, df.columns, [sep, line_sep], null_token)
+def split_delimited_checked(df: DataFrame, sep: str, line_sep: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (writable, rejected) for plain delimited output."""
+    if "\\" in sep + line_sep:
+        raise ValueError("a backslash can't separate fields or lines: it marks NULL and escaped text")
+    bad = contains_separator(df, [sep, line_sep])
     return df.where(~bad), df.where(bad)
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    sep: str = ",",
-    line_sep: str = "\n",
-    null_token: str | None = NULL_TOKEN,
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",", line_sep: str = "\n") -> DataFrame:
     """Read delimited text written by ``write_delimited`` back into typed columns.
 
-    Fields are split at every separator (no quoting); the NULL token becomes NULL and
-    each field is cast to its type in ``schema``. Compressed files are decompressed
-    by their extension.
+    Fields are split at every separator (no quoting) and cast to their types in ``schema``.
+    Compressed files are decompressed by their extension.
     """
     lines = spark.read.option("lineSep", line_sep).text(path)
     parts = F.split(F.col("value"), re.escape(sep), -1)
     cols = []
     for i, f in enumerate(schema.fields):
         raw = F.get(parts, i)
-        if null_token is not None:
-            raw = F.when(raw == F.lit(null_token), F.lit(None)).otherwise(raw)
-        cols.append(raw.cast(f.dataType).alias(f.name))
+        value = unescaped(raw) if isinstance(f.dataType, StringType) else raw.cast(f.dataType)
+        cols.append(F.when(raw != NULL_TOKEN, value).alias(f.name))
     return lines.select(*cols)
 
 
-def read_text_fields(spark: SparkSession, path: str, names: list[str], sep: str = ",", line_sep: str = "\n") -> DataFrame:
-    """Read delimited lines back as text columns, with no NULL handling."""
-    lines = spark.read.option("lineSep", line_sep).text(path)
-    parts = F.split(F.col("value"), re.escape(sep), -1)
-    return lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+def with_null_tokens(df: DataFrame, string_token: str, other_token: str) -> DataFrame:
+    """All columns as text, NULL replaced by one token in text columns and another in the rest."""
+    return df.select(
+        *[
+            F.coalesce(F.col(c).cast("string"), F.lit(string_token if _is_string(df, c) else other_token)).alias(c)
+            for c in df.columns
+        ]
+    )
 
 
-# Quoted CSV: for tables whose text may hold the separator (addresses with commas).
 # NULL is written as the NULL token and the empty string as "", so both survive a
-# round trip (a text value equal to the token would read back as NULL); padding is
-# kept and timestamps keep their microseconds.
+# round trip; padding is kept and timestamps keep their microseconds.
 _CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -164,18 +146,19 @@ def write_csv(
     """Write rows as quoted, comma-separated text that ``read_csv`` reads back exactly."""
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {SAVE_MODES}")
-    w = df.write.mode(mode).options(**{**_CSV_OPTIONS, "sep": sep})
+    texts = {name: escaped(F.col(name), line_breaks=True) for name in df.columns if _is_string(df, name)}
+    w = df.withColumns(texts).write.mode(mode).options(**{**_CSV_OPTIONS, "sep": sep})
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Read text written by ``write_csv`` with the source schema (fields may span lines)."""
-    return (
+    """Read text written by ``write_csv`` with the source schema."""
+    rows = (
         spark.read.schema(schema)
         .options(**{**_CSV_OPTIONS, "sep": sep, "emptyValue": ""})
-        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return rows.withColumns({name: unescaped(F.col(name), line_breaks=True) for name in rows.columns if _is_string(rows, name)})
