@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from helpers import assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from tidewater.plans import feeds
 
@@ -34,7 +35,7 @@ def test_matches_sql(spark, request, which, job, sql):
 def test_published_rejected_and_trailers_account_for_every_line(spark, odd_dir, scratch_dir):
     paths = feeds.load_feed_batch(spark.read.parquet(f"{odd_dir}/feed_lines.parquet"), scratch_dir)
     published = feeds.read_published(spark, paths).count()
-    rejected = spark.read.parquet(paths.rejected).count()
+    rejected = feeds.read_rejected(spark, paths).count()
     accepted_files = feeds.file_verdicts(spark.read.parquet(f"{odd_dir}/feed_lines.parquet")).where("accepted").count()
     _, total = duck(odd_dir, "SELECT count(*) FROM feed_lines")
     assert published + rejected + accepted_files == total[0][0]
@@ -55,3 +56,30 @@ def test_trailer_that_leaves_itself_out(spark):
     df = spark.createDataFrame(rows, "src_file string, line_no long, value string, landed_ts timestamp_ntz")
     assert not feeds.file_verdicts(df).first()["accepted"]
     assert feeds.file_verdicts(df, count_includes_trailer=False).first()["accepted"]
+
+
+def _file(spark, hour: str, trailer: int):
+    """A made-up feed file of one header, two records and a trailer with the given count."""
+    rows = [(f"insure_{hour}_000001.csv", i + 1, v, None) for i, v in enumerate(["h", "a", "b", f"TRL|{trailer}"])]
+    return spark.createDataFrame(rows, "src_file string, line_no long, value string, landed_ts timestamp_ntz")
+
+
+@pytest.mark.parametrize("trailers", [(4, 9), (9, 4), (9, 4, 9)])
+def test_a_file_sent_again_counts_as_last_sent(spark, scratch_dir, trailers):
+    for trailer in trailers:
+        paths = feeds.load_feed_batch(_file(spark, "2024030107", trailer), scratch_dir)
+    accepted = trailers[-1] == 4
+    assert feeds.read_published(spark, paths).count() == feeds.read_archive(spark, paths).count() == (3 if accepted else 0)
+    assert feeds.read_rejected(spark, paths).count() == (0 if accepted else 4)
+    ready = feeds.hour_readiness(spark, paths, ["2024030107"]).first()
+    assert (ready["ready"], ready["accepted_files"], ready["rejected_files"]) == (accepted, int(accepted), int(not accepted))
+
+
+def test_hours_loaded_one_by_one_are_not_reported_as_missing(spark, scratch_dir):
+    for hour in ("2024030107", "2024030108"):
+        paths = feeds.load_feed_batch(_file(spark, hour, 4), scratch_dir)
+    audit = feeds.read_audit(spark, paths).collect()
+    assert len(audit) == 31 * 24
+    assert sorted(r["datadt"] for r in audit if r["status"] == feeds.STATUS_LOADED) == ["2024030107", "2024030108"]
+    written = spark.read.parquet(paths.audit)
+    assert written.where(F.col("status") == feeds.STATUS_NO_DATA).count() == 31 * 24 - 1

@@ -27,7 +27,7 @@ from tidewater.functions.text import batch_hour_key, split_all, strip_controls
 from tidewater.operators import text_lines
 from tidewater.session import new_run_dir
 from tidewater.sinks.layout import read_partitioned, write_hourly_partitions
-from tidewater.sources.lake import read_table
+from tidewater.sources.lake import read_if_written, read_table
 
 #: File names carry the batch hour as 10 digits after this prefix.
 FILE_HOUR_PATTERN = r"insure_([0-9]{10})"
@@ -130,8 +130,13 @@ def split_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return published, rejected, verdicts
 
 
-def audit_rows(verdicts: DataFrame, first_hour: str = "2024030100", hours: int = 31 * 24) -> DataFrame:
-    """One outcome row per landed file, plus one row per expected hour without a file."""
+def audit_rows(
+    verdicts: DataFrame, first_hour: str = "2024030100", hours: int = 31 * 24, audited: DataFrame | None = None
+) -> DataFrame:
+    """One outcome row per landed file, plus one row per expected hour without a file.
+
+    Hours that earlier loads reported, in the ``datadt`` column of ``audited``, are not reported again.
+    """
     spark = verdicts.sparkSession
     files = verdicts.select(
         "datadt",
@@ -145,14 +150,16 @@ def audit_rows(verdicts: DataFrame, first_hour: str = "2024030100", hours: int =
     expected = spark.range(hours).select(
         batch_hour_key(start + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("datadt")
     )
-    missing = expected.join(verdicts.select("datadt"), "datadt", "left_anti").select(
+    reported = verdicts.select("datadt") if audited is None else verdicts.select("datadt").union(audited.select("datadt"))
+    missing = expected.join(reported, "datadt", "left_anti").select(
         "datadt",
         F.lit(None).cast("string").alias("src_file"),
         F.lit(STATUS_NO_DATA).alias("status"),
         F.lit(0).cast("bigint").alias("lines_in"),
         F.lit(0).cast("bigint").alias("rows_published"),
     )
-    return files.unionByName(missing).withColumn("status", F.col("status").cast("int"))
+    outcomes = files.unionByName(missing).withColumn("status", F.col("status").cast("int"))
+    return outcomes.withColumn("recorded_at", F.current_timestamp())
 
 
 @dataclass
@@ -167,6 +174,8 @@ def feed_paths(root: str) -> FeedLoadPaths:
     return FeedLoadPaths(f"{root}/published", f"{root}/rejected", f"{root}/audit", f"{root}/archive")
 
 
+AUDIT_SCHEMA = "datadt string, src_file string, status int, lines_in bigint, rows_published bigint, recorded_at timestamp"
+
 PUBLISHED_SCHEMA = StructType(
     [
         StructField("line_no", LongType()),
@@ -196,23 +205,16 @@ def archive_lines(published: DataFrame, path: str) -> None:
     )
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.option("lineSep", "\n").schema("value string, src_file string").text(path)
-    return lines.select(
-        "src_file",
-        F.substring_index("value", "\t", 1).cast("bigint").alias("line_no"),
-        F.expr("substring(value, instr(value, '\t') + 1)").alias("value"),
-    )
-
-
 def load_feed_batch(lines: DataFrame, root: str) -> FeedLoadPaths:
     """Validate, quarantine, publish, audit and archive one batch of landed feed files.
 
     Published rows go under ``datadt=<hour>/src_file=<file>`` with dynamic overwrite,
     so a rerun of a file replaces that file's rows only. Audit rows are appended
-    after the data is written.
+    after the data is written. They decide what readers see: a file's latest outcome
+    tells whether its published and archived lines or its rejected ones count.
     """
     paths = feed_paths(root)
+    audited = read_if_written(lambda: lines.sparkSession.read.schema(AUDIT_SCHEMA).parquet(paths.audit))
     # The verdicts and the lines joined to them feed four writes: keep them.
     verdicts = file_verdicts(lines).persist(StorageLevel.MEMORY_AND_DISK)
     joined = join_verdicts(lines, verdicts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -223,15 +225,57 @@ def load_feed_batch(lines: DataFrame, root: str) -> FeedLoadPaths:
             paths.rejected
         )
         archive_lines(published, paths.archive)
-        audit_rows(verdicts).withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(paths.audit)
+        audit_rows(verdicts, audited=audited).write.mode("append").parquet(paths.audit)
     finally:
         joined.unpersist()
         verdicts.unpersist()
     return paths
 
 
+def read_audit(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
+    """The current outcome of every file, and every expected hour that still has none.
+
+    The audit table keeps the outcomes of all loads. A file that was sent again counts with its
+    latest load, and an hour without data drops out once a file for it has landed.
+    """
+    outcome = F.struct("status", "lines_in", "rows_published")
+    latest = (
+        spark.read.schema(AUDIT_SCHEMA)
+        .parquet(paths.audit)
+        .groupBy("datadt", "src_file")
+        .agg(F.max_by(outcome, "recorded_at").alias("outcome"))
+        .select("datadt", "src_file", "outcome.*")
+    )
+    files = latest.where(F.col("status") != STATUS_NO_DATA)
+    return files.unionByName(latest.where(F.col("status") == STATUS_NO_DATA).join(files, "datadt", "left_anti"))
+
+
+def _lines_with_outcome(lines: DataFrame, paths: FeedLoadPaths, status: int) -> DataFrame:
+    """Lines of the files whose latest load had this outcome."""
+    files = read_audit(lines.sparkSession, paths).where(F.col("status") == status).select("src_file")
+    return lines.join(files, "src_file", "left_semi")
+
+
 def read_published(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
-    return read_partitioned(spark, paths.published, PUBLISHED_SCHEMA).select("datadt", "src_file", "line_no", "value")
+    """Published lines of all files that are accepted as last sent."""
+    lines = read_partitioned(spark, paths.published, PUBLISHED_SCHEMA)
+    return _lines_with_outcome(lines, paths, STATUS_LOADED).select("datadt", "src_file", "line_no", "value")
+
+
+def read_rejected(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
+    """Every line of all files that are rejected as last sent."""
+    lines = spark.read.schema("line_no bigint, value string, src_file string").parquet(paths.rejected)
+    return _lines_with_outcome(lines, paths, STATUS_BAD_DATA).select("src_file", "line_no", "value")
+
+
+def read_archive(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
+    """Archived lines of all files that are accepted as last sent."""
+    lines = spark.read.option("lineSep", "\n").schema("value string, src_file string").text(paths.archive)
+    return _lines_with_outcome(lines, paths, STATUS_LOADED).select(
+        "src_file",
+        F.substring_index("value", "\t", 1).cast("bigint").alias("line_no"),
+        F.expr("substring(value, instr(value, '\t') + 1)").alias("value"),
+    )
 
 
 def insurance_feed_hourly_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -250,22 +294,17 @@ INSURANCE_FEED_HOURLY_LOAD_SQL = PUBLISHED_SQL
 def feed_rejected_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every line of every feed file whose trailer check fails, from the reject area."""
     paths = load_feed_batch(_feed(spark, data_dir), root or new_run_dir(spark, "insurance_feed"))
-    return spark.read.schema("line_no bigint, value string, src_file string").parquet(paths.rejected).select(
-        "src_file", "line_no", "value"
-    )
+    return read_rejected(spark, paths)
 
 
 FEED_REJECTED_LINES_SQL = f"""{_VERDICTS}
 SELECT l.src_file, l.line_no, l.value FROM feed_lines l JOIN verdicts v USING (src_file) WHERE NOT v.accepted"""
 
 
-AUDIT_SCHEMA = "datadt string, src_file string, status int, lines_in bigint, rows_published bigint"
-
-
 def feed_batch_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Audit table after a feed load: one outcome per file and one per expected hour without files."""
     paths = load_feed_batch(_feed(spark, data_dir), root or new_run_dir(spark, "insurance_feed"))
-    return spark.read.schema(AUDIT_SCHEMA).parquet(paths.audit)
+    return read_audit(spark, paths)
 
 
 FEED_BATCH_AUDIT_SQL = f"""{_VERDICTS}
@@ -283,14 +322,9 @@ def march_2024_hours() -> list[str]:
 
 
 def ready_rows(spark: SparkSession, paths: FeedLoadPaths, hours: list[str] | None = None) -> DataFrame:
-    """Published rows of the requested hours whose load has succeeded (an accepted file)."""
-    audit = spark.read.schema(AUDIT_SCHEMA).parquet(paths.audit)
-    ready = audit.where(F.col("status") == STATUS_LOADED).select("datadt").distinct()
-    if hours is not None:
-        wanted = spark.createDataFrame([(h,) for h in hours], "datadt string")
-        ready = ready.join(wanted, "datadt", "left_semi")
-    # Ready hours are at most one row per hour of the requested range.
-    return read_published(spark, paths).join(F.broadcast(ready), "datadt", "left_semi")
+    """Published rows of the requested hours; only files whose load succeeded have any."""
+    rows = read_published(spark, paths)
+    return rows if hours is None else rows.where(F.col("datadt").isin(hours))
 
 
 def feed_consumer_ready_hours(
@@ -309,7 +343,7 @@ WHERE v.accepted AND l.line_no < v.last_line_no AND v.datadt BETWEEN '2024030100
 def feed_accepted_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The archived lines of accepted files, read back from the gzip archive."""
     paths = load_feed_batch(_feed(spark, data_dir), root or new_run_dir(spark, "insurance_feed"))
-    return read_archive(spark, paths.archive)
+    return read_archive(spark, paths)
 
 
 FEED_ACCEPTED_ARCHIVE_SQL = f"""{_VERDICTS}
@@ -369,13 +403,16 @@ def parse_policies(published: DataFrame) -> DataFrame:
 def feed_policy_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Typed policy records from the published feed rows (header lines left out).
 
-    Lines that do not parse are written to a rejects folder with their count.
+    The positions of lines that do not parse go to a rejects folder, and their number per file to another.
     """
     out = root or new_run_dir(spark, "insurance_feed")
     paths = load_feed_batch(_feed(spark, data_dir), out)
     body = read_published(spark, paths).where(F.col("line_no") > 1)
     parsed = parse_policies(body)
     parsed.where("reject").select("datadt", "src_file", "line_no").write.mode("overwrite").parquet(f"{out}/policy_rejects")
+    rejects = spark.read.schema("datadt string, src_file string, line_no bigint").parquet(f"{out}/policy_rejects")
+    counts = rejects.groupBy("datadt", "src_file").agg(F.count(F.lit(1)).alias("rejected_lines"))
+    counts.write.mode("overwrite").parquet(f"{out}/policy_reject_counts")
     return parsed.where(~F.col("reject")).drop("reject")
 
 
@@ -535,8 +572,7 @@ def hour_readiness(spark: SparkSession, paths: FeedLoadPaths, hours: list[str])
 
     The whole yyyyMMddHH value is compared, never the hour of day alone.
     """
-    audit = spark.read.schema(AUDIT_SCHEMA).parquet(paths.audit).where(F.col("src_file").isNotNull())
-    per_hour = audit.groupBy("datadt").agg(
+    per_hour = read_audit(spark, paths).groupBy("datadt").agg(
         F.count_if(F.col("status") == STATUS_LOADED).alias("accepted_files"),
         F.count_if(F.col("status") == STATUS_BAD_DATA).alias("rejected_files"),
     )
