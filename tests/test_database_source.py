@@ -40,8 +40,15 @@ def test_small_queries_are_wrapped_as_subqueries():
     assert spark.read.calls[0][1] == "(SELECT MIN(custid) AS lo, MAX(custid) AS hi FROM customer) small_q"
 
 
-def test_free_form_query_is_wrapped_once():
-    assert database.relation_sql(query="SELECT a FROM t WHERE x = 1 OR y = 2") == "(SELECT a FROM t WHERE x = 1 OR y = 2) q"
+def test_lake_splits_are_one_scan_and_quoted_table_names_stay(spark):
+    cities = ["a", "b", "t", "c\\", "it's", None]
+    table = spark.createDataFrame([(i, c) for i, c in enumerate(cities)], "k int, city string")
+    src = database.SparkSqlSource(spark, {"t": table})
+    assert src.read("(SELECT t.k FROM t WHERE t.city = 't') q").count() == 1
+    for column, is_text in (("k", False), ("city", True)):
+        split = database.split_read(src, "t", column, 4, is_text)
+        assert sorted(r["k"] for r in split.collect()) == list(range(len(cities)))
+        assert "Union" not in split._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_numeric_predicates_partition_every_value(spark):

@@ -12,7 +12,7 @@ from tidewater.functions.text import split_dropping_trailing_empty
 from tidewater.plans import feeds, imports, sales, transactions
 from tidewater.sinks.layout import write_sized_by_count
 from tidewater.sources.database import SparkSqlSource
-from tidewater.sources.incremental import StateTable, run_lastmodified_load
+from tidewater.sources.incremental import StateTable, read_committed, run_append_load, run_lastmodified_load
 
 
 def test_an_hour_without_rows_is_emptied(spark, small_dir, scratch_dir):
@@ -77,6 +77,28 @@ def test_a_cutoff_before_the_mark_is_refused(spark, small_dir, scratch_dir):
     run("2024-03-12 00:00:00")
 
 
+def test_the_merge_job_runs_again_without_moving_its_mark_back(spark, small_dir, scratch_dir):
+    for cutoffs in (["2024-03-08 00:00:00", "2024-03-15 00:00:00"], None):
+        imports.customer_lastmodified_merge_job(spark, small_dir, cutoffs, root=scratch_dir)
+    marks = [e["high"] for e in StateTable(spark, f"{scratch_dir}/_state").entries("customer_merge") if e["status"] == "committed"]
+    assert marks == sorted(marks) and len(marks) == 5
+    with pytest.raises(ValueError, match="before the mark"):
+        imports.run_lastmodified_merge(
+            spark, imports.lake_source(spark, small_dir), "customer_merge", scratch_dir, "2024-03-05 00:00:00"
+        )
+
+
+def test_append_loads_on_a_timestamp(spark, small_dir, scratch_dir):
+    changes = spark.read.parquet(f"{small_dir}/cust_updates.parquet")
+    first = changes.where("upddt < timestamp_ntz'2024-03-10 00:00:00'")
+    for table in (first, changes, changes):
+        source = SparkSqlSource(spark, {"cust_updates": table})
+        run_append_load(spark, source, "cust_updates", "upddt", "changes", f"{scratch_dir}/log", f"{scratch_dir}/data")
+    loaded = read_committed(spark, f"{scratch_dir}/log", "changes", changes.schema)
+    assert 0 < first.count() < loaded.count()
+    assert_same_rows(loaded, small_dir, "SELECT * FROM cust_updates WHERE upddt IS NOT NULL")
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

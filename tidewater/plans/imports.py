@@ -440,7 +440,7 @@ def run_lastmodified_merge(
     """One run of the saved last-modified merge load: read ``[mark, cutoff)`` of the change
     table, merge it into the current snapshot by custid, publish a new version, commit."""
     state = incremental.StateTable(spark, f"{root}/_state")
-    plan = incremental.plan_run(state, load, f"{root}/runs", initial, lambda low: cutoff)
+    plan = incremental.plan_run(state, load, f"{root}/runs", initial, incremental.not_before_mark(cutoff, load))
     delta = incremental.lastmodified_rows(source, "cust_updates", "upddt", plan.low, plan.high)
     delta.write.mode("overwrite").parquet(plan.path)
     staged = spark.read.parquet(plan.path)
@@ -460,12 +460,13 @@ def customer_lastmodified_merge_job(
     """Saved last-modified merge load run over successive upddt windows.
 
     By default the runs cut at each week of March 2024 and finish with a cutoff just
-    past the latest change, so together they cover every change row. Returns the
-    snapshot after the last run.
+    past the latest change, so together they cover every change row. Windows that earlier
+    runs of the job have covered are left out. Returns the snapshot after the last run.
     """
     src = source or lake_source(spark, data_dir)
     base = root or new_run_dir(spark, "customer_merge_job")
-    if incremental.StateTable(spark, f"{base}/_state").entries("customer_merge") == []:
+    state = incremental.StateTable(spark, f"{base}/_state")
+    if state.entries("customer_merge") == []:
         publish_version(base_snapshot(spark, data_dir), f"{base}/snapshot")
     if cutoffs is None:
         last = src.small_query("SELECT MAX(upddt) AS hi FROM cust_updates").first()[0]
@@ -473,7 +474,9 @@ def customer_lastmodified_merge_job(
         if last is not None:
             cutoffs.append(str(last + datetime.timedelta(seconds=1)))
     for c in cutoffs:
-        run_lastmodified_merge(spark, src, "customer_merge", base, c)
+        mark = state.committed_mark("customer_merge", None)
+        if mark is None or datetime.datetime.fromisoformat(c) >= datetime.datetime.fromisoformat(mark):
+            run_lastmodified_merge(spark, src, "customer_merge", base, c)
     return read_current(spark, f"{base}/snapshot")
 
 

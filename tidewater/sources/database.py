@@ -6,8 +6,8 @@ query, a row count, and one range query per split. Two sources implement it:
 - ``JdbcSource`` sends the SQL to a database through Spark's JDBC reader; each
   split predicate becomes one partition, read in parallel by the executors.
 - ``SparkSqlSource`` runs the same SQL with Spark over lake tables (temporary
-  views), one filtered scan per split. It serves lake-to-lake copies and lets the
-  import logic be exercised without a database.
+  views). Spark reads their files in parallel anyway, so all splits are one scan. It
+  serves lake-to-lake copies and lets the import logic be exercised without a database.
 
 Split rules:
 
@@ -27,9 +27,11 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.operators.ranking import global_positions
 
 
 def sql_literal(value) -> str:
@@ -77,13 +79,6 @@ def text_split_predicates(column: str, cut_points: list[str]) -> list[str]:
     return preds
 
 
-def relation_sql(table: str | None = None, query: str | None = None) -> str:
-    """The relation to read: a table name or a parenthesised free-form query."""
-    if (table is None) == (query is None):
-        raise ValueError("give exactly one of a table or a query")
-    return table if table is not None else f"({query}) q"
-
-
 @dataclass
 class JdbcSource:
     """A database reached over JDBC. Credentials come from the caller and are never stored."""
@@ -115,6 +110,12 @@ class JdbcSource:
         """A query whose result is a handful of rows (bounds, counts, cut points)."""
         return self.spark.read.jdbc(self.url, f"({sql}) small_q", properties=self._props())
 
+    def values_at(self, values: str, ranks: list[int]) -> list[str]:
+        """The values of ``v`` in a relation at the given places of the database's own ordering."""
+        wanted = ", ".join(map(str, ranks))
+        numbered = f"(SELECT v, ROW_NUMBER() OVER (ORDER BY v) AS rn FROM {values}) r"
+        return [row[0] for row in self.small_query(f"SELECT v FROM {numbered} WHERE rn IN ({wanted}) ORDER BY v").collect()]
+
     @staticmethod
     def timestamp_literal(value) -> str:
         """A timestamp literal in standard SQL."""
@@ -127,8 +128,6 @@ class SparkSqlSource:
 
     spark: SparkSession
     tables: dict[str, DataFrame]
-    #: Most filtered scans in one read; more split predicates are OR-ed into this many.
-    max_scans: int = 64
 
     def __post_init__(self):
         self._prefix = f"src_{uuid.uuid4().hex[:6]}_"
@@ -142,18 +141,18 @@ class SparkSqlSource:
         return out
 
     def read(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
-        base = f"SELECT * FROM {self._sql(relation)}"
-        if not predicates:
-            return self.spark.sql(base)
-        groups = max(1, min(self.max_scans, len(predicates)))
-        size = -(-len(predicates) // groups)
-        chunks = [" OR ".join(predicates[i : i + size]) for i in range(0, len(predicates), size)]
-        scans = [self.spark.sql(f"{base} WHERE {c}") for c in chunks]
-        return reduce(lambda a, b: a.unionAll(b), scans)
+        """Rows that meet any of the predicates, in one scan."""
+        where = f" WHERE {' OR '.join(f'({p})' for p in predicates)}" if predicates else ""
+        return self.spark.sql(f"SELECT * FROM {self._sql(relation)}{where}")
 
     def small_query(self, sql: str) -> DataFrame:
         return self.spark.sql(self._sql(sql))
 
+    def values_at(self, values: str, ranks: list[int]) -> list[str]:
+        """The values of ``v`` in a relation at the given places of Spark's ordering, numbered by many tasks."""
+        numbered = global_positions(self.small_query(f"SELECT v FROM {values}"), [F.col("v")], "rn")
+        return sorted((row["v"] for row in numbered.where(F.col("rn").isin(ranks)).collect()), key=str.encode)
+
     @staticmethod
     def timestamp_literal(value) -> str:
         """A local timestamp literal without zone, so no session time zone shifts it."""
@@ -161,7 +160,9 @@ class SparkSqlSource:
 
 
 def _replace_identifier(text: str, name: str, new: str) -> str:
-    return re.sub(rf"(?<![\w.`]){re.escape(name)}(?![\w`])", new, text)
+    """Rename a table in SQL text; quoted text that reads like it stays."""
+    quoted_or_name = rf"'(?:[^'\\]|\\.)*'|(?<![\w.`]){re.escape(name)}(?![\w`])"
+    return re.sub(quoted_or_name, lambda found: new if found[0] == name else found[0], text, flags=re.DOTALL)
 
 
 Source = JdbcSource | SparkSqlSource
@@ -190,11 +191,7 @@ def text_cut_points(source: Source, relation: str, column: str, n: int) -> list[
     ranks = [r for r in ranks if 1 < r <= total]
     if not ranks:
         return []
-    picked = source.small_query(
-        f"SELECT v FROM (SELECT v, ROW_NUMBER() OVER (ORDER BY v) AS rn FROM {distinct}) r "
-        f"WHERE rn IN ({', '.join(str(r) for r in ranks)}) ORDER BY v"
-    )
-    return [row[0] for row in picked.collect()]
+    return source.values_at(distinct, ranks)
 
 
 def split_read(

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tidewater.operators.ranking import latest_per_key
 from tidewater.sources.database import Source
@@ -116,11 +116,12 @@ def commit_run(state: StateTable, plan: RunPlan, rows: int, advance: bool | None
     state.record(plan.load, plan.run, "committed", plan.low, plan.high if move else plan.low, rows, plan.path)
 
 
-def append_rows(source: Source, relation: str, check: str, low, high) -> DataFrame:
+def append_rows(source: Source, relation: str, check: str, low, high, is_time: bool = False) -> DataFrame:
     """Source rows with ``low < check <= high`` (``low`` NULL means no lower bound)."""
-    cond = [f"{check} <= {high}"]
+    literal = source.timestamp_literal if is_time else str
+    cond = [f"{check} <= {literal(high)}"]
     if low is not None:
-        cond.append(f"{check} > {low}")
+        cond.append(f"{check} > {literal(low)}")
     return source.read(relation, [" AND ".join(cond)])
 
 
@@ -133,28 +134,45 @@ def lastmodified_rows(source: Source, relation: str, check: str, low, cutoff) ->
 
 
 def run_append_load(
-    spark: SparkSession, source: Source, relation: str, check: str, load: str, state_root: str, target: str, initial=0
+    spark: SparkSession, source: Source, relation: str, check: str, load: str, state_root: str, target: str, initial=None
 ) -> RunPlan:
-    """One run of an append load on an integer check column; returns the run's plan."""
-    state = StateTable(spark, state_root)
-    probe = source.small_query(f"SELECT MAX({check}) AS hi FROM {relation}")
-    if not isinstance(probe.schema[0].dataType, IntegralType):
-        raise ValueError(f"an append load needs an integer check column; {check} is {probe.schema[0].dataType.simpleString()}")
-
-    def high_at_start(low):
-        row = source.small_query(f"SELECT MAX({check}) AS hi FROM {relation}").first()
-        return row[0] if row is not None else None
+    """One run of an append load on an integer or timestamp check column; returns the run's plan.
 
-    plan = plan_run(state, load, target, initial, high_at_start)
-    if plan.high is None or (plan.low is not None and int(plan.high) <= int(plan.low)):
+    ``initial`` is the mark before the first run; without it the first run takes every row
+    that has a check value.
+    """
+    state = StateTable(spark, state_root)
+    highest = source.small_query(f"SELECT MAX({check}) AS hi FROM {relation}")
+    kind = highest.schema[0].dataType
+    is_time = isinstance(kind, (TimestampType, TimestampNTZType))
+    if not is_time and not isinstance(kind, IntegralType):
+        raise ValueError(f"an append load needs an integer or timestamp check column; {check} is {kind.simpleString()}")
+    value = dt.datetime.fromisoformat if is_time else int
+
+    plan = plan_run(state, load, target, initial, lambda low: highest.select(F.col("hi").cast("string")).first()[0])
+    if plan.high is None or (plan.low is not None and value(plan.high) <= value(plan.low)):
         commit_run(state, plan, 0)
         return plan
-    rows = append_rows(source, relation, check, plan.low, plan.high)
+    rows = append_rows(source, relation, check, plan.low, plan.high, is_time)
     rows.write.mode("overwrite").parquet(plan.path)
     commit_run(state, plan, spark.read.parquet(plan.path).count())
     return plan
 
 
+def not_before_mark(cutoff, load: str):
+    """The high bound of a last-modified run: the cutoff, unless it lies before the mark.
+
+    An older cutoff would move the mark back, and the next run would load rows again.
+    """
+
+    def high(low):
+        if low is not None and dt.datetime.fromisoformat(str(cutoff)) < dt.datetime.fromisoformat(str(low)):
+            raise ValueError(f"the cutoff {cutoff} lies before the mark {low} of load {load}")
+        return cutoff
+
+    return high
+
+
 def run_lastmodified_load(
     spark: SparkSession,
     source: Source,
@@ -168,14 +186,7 @@ def run_lastmodified_load(
 ) -> RunPlan:
     """One run of a last-modified load: rows in ``[mark, cutoff)``, every version kept."""
     state = StateTable(spark, state_root)
-
-    def high_from(low):
-        # An older cutoff would move the mark back, and the next run would load rows again.
-        if low is not None and dt.datetime.fromisoformat(str(cutoff)) < dt.datetime.fromisoformat(str(low)):
-            raise ValueError(f"the cutoff {cutoff} lies before the mark {low} of load {load}")
-        return cutoff
-
-    plan = plan_run(state, load, target, initial, high_from)
+    plan = plan_run(state, load, target, initial, not_before_mark(cutoff, load))
     rows = lastmodified_rows(source, relation, check, plan.low, plan.high)
     rows.write.mode("overwrite").parquet(plan.path)
     commit_run(state, plan, spark.read.parquet(plan.path).count(), advance=True)
