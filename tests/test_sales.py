@@ -14,6 +14,8 @@ CASES = [
     (sales.txn_hourly_publish, sales.TXN_HOURLY_PUBLISH_SQL),
     (sales.top_customers_by_spend, sales.TOP_CUSTOMERS_BY_SPEND_SQL),
     (sales.customer_spend_profile, sales.CUSTOMER_SPEND_PROFILE_SQL),
+    (sales.txn_daily_sales_restatements, sales.TXN_DAILY_SALES_RESTATEMENTS_SQL),
+    (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ON_MISSING = ("error", "null", "drop")
@@ -125,3 +125,40 @@ def outer_join_small_dimension(
         )
         out = out.unionByName(lonely)
     return out
+
+
+def join_as_of(events: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
+    """Add to every event the columns of its key's latest version at or before its time, else NULL.
+
+    ``versions`` has one row per key and ``since``. Events meet versions day by day, so a key with
+    very many events is spread over as many tasks as it has days; what a day starts with is carried
+    over from the days before in a table of one row per key and day.
+    """
+    added = [c for c in versions.columns if c != key]
+    version = F.struct(since, *[c for c in added if c != since])
+    kind = versions.select(version.alias("v")).schema["v"].dataType
+    event = F.struct(*events.columns)
+    starts = versions.select(key, F.col(since).alias("_at"), version.alias("_version"))
+    rows = events.select(key, F.col(time).alias("_at"), event.alias("_event"))
+    both = starts.unionByName(rows, allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+
+    days = (
+        starts.select(key, F.to_date("_at").alias("_day"), "_version")
+        .unionByName(events.select(key, F.to_date(time).alias("_day"), F.lit(None).cast(kind).alias("_version")))
+        .groupBy(key, "_day")
+        .agg(F.max("_version").alias("_version"))
+    )
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(
+        F.col(key).alias("_key"), F.col("_day").alias("_on"), F.last("_version", ignorenulls=True).over(earlier).alias("_carried")
+    )
+
+    # A version that starts at an event's very time holds for it, so versions come first.
+    so_far = Window.partitionBy(key, "_day").orderBy("_at", F.col("_event").isNotNull())
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("_same_day", F.last("_version", ignorenulls=True).over(so_far)).where(F.col("_event").isNotNull())
+    return (
+        found.join(carried, (F.col(key) == F.col("_key")) & (F.col("_day") == F.col("_on")), "left")
+        .withColumn("_valid", F.coalesce("_same_day", "_carried"))
+        .select("_event.*", *[F.col(f"_valid.{c}").alias(c) for c in added])
+    )

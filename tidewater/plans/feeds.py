@@ -268,6 +268,13 @@ def read_rejected(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
     return _lines_with_outcome(lines, paths, STATUS_BAD_DATA).select("src_file", "line_no", "value")
 
 
+def read_areas(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
+    """Published and rejected lines together, told apart by ``area``; no file is in both."""
+    published = read_published(spark, paths).withColumn("area", F.lit("published"))
+    rejected = read_rejected(spark, paths).withColumns({"area": F.lit("rejected"), "datadt": batch_hour(F.col("src_file"))})
+    return published.unionByName(rejected).select("area", "datadt", "src_file", "line_no", "value")
+
+
 def read_archive(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
     """Archived lines of all files that are accepted as last sent."""
     lines = spark.read.option("lineSep", "\n").schema("value string, src_file string").text(paths.archive)

@@ -10,7 +10,7 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL; tests compare them
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import batch_hour_key, date_hour_key
@@ -177,3 +177,62 @@ WITH t AS (SELECT DISTINCT ON (txn_id) * FROM cust_txns)
 SELECT t.custid, m.city, count(DISTINCT t.txn_id) AS txns, CAST(sum(t.amount) AS DECIMAL(20,2)) AS total_amt,
        min(t.txn_ts) AS first_ts, max(t.txn_ts) AS last_ts
 FROM t JOIN cust_master m ON t.custid = m.custid GROUP BY t.custid, m.city"""
+
+
+def txn_daily_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A business day's transactions and sales as known on each day on which more of them arrived."""
+    arrived = (
+        unique_txns(_txns(spark, data_dir))
+        .groupBy(F.to_date("txn_ts").alias("sale_date"), F.col("createdt").alias("as_of"))
+        .agg(F.count(F.lit(1)).alias("added_txns"), F.sum("amount").alias("added_amt"))
+    )
+    until = Window.partitionBy("sale_date").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return arrived.select(
+        "sale_date",
+        "as_of",
+        F.sum("added_txns").over(until).alias("txns"),
+        F.sum("added_amt").over(until).cast("decimal(20,2)").alias("total_amt"),
+        "added_txns",
+    )
+
+
+TXN_DAILY_SALES_RESTATEMENTS_SQL = """
+SELECT sale_date, as_of, CAST(sum(added_txns) OVER w AS BIGINT) AS txns,
+       CAST(sum(added_amt) OVER w AS DECIMAL(20,2)) AS total_amt, added_txns
+FROM (SELECT CAST(txn_ts AS DATE) AS sale_date, createdt AS as_of, count(*) AS added_txns, sum(amount) AS added_amt
+      FROM (SELECT DISTINCT ON (txn_id) * FROM cust_txns ORDER BY txn_id, createdt DESC, hr DESC) GROUP BY ALL)
+WINDOW w AS (PARTITION BY sale_date ORDER BY as_of)"""
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of products, the baskets (one customer, one day) with both, and with either.
+
+    Baskets with the same products are counted first, so pairs are formed once per different
+    set of products and not once per basket.
+    """
+    baskets = _txns(spark, data_dir).groupBy("custid", F.to_date("txn_ts").alias("day")).agg(
+        F.sort_array(F.collect_set("product")).alias("products")
+    )
+    sets = baskets.groupBy("products").agg(F.count(F.lit(1)).alias("baskets"))
+    single = sets.select(F.explode("products").alias("product"), "baskets").groupBy("product").agg(F.sum("baskets").alias("baskets"))
+    pairs = (
+        sets.select("products", "baskets", F.posexplode("products").alias("place", "product_a"))
+        .select("product_a", F.explode(F.expr("slice(products, place + 2, size(products))")).alias("product_b"), "baskets")
+        .groupBy("product_a", "product_b")
+        .agg(F.sum("baskets").alias("baskets"))
+    )
+    return (
+        pairs.join(single.toDF("product_a", "baskets_a"), "product_a")
+        .join(single.toDF("product_b", "baskets_b"), "product_b")
+        .select("product_a", "product_b", "baskets", "baskets_a", "baskets_b")
+    )
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT custid, CAST(txn_ts AS DATE) AS day, product FROM cust_txns WHERE product IS NOT NULL),
+n AS (SELECT product, count(*) AS baskets FROM b GROUP BY product),
+p AS (SELECT x.product AS product_a, y.product AS product_b, count(*) AS baskets
+      FROM b x JOIN b y ON x.custid IS NOT DISTINCT FROM y.custid AND x.day IS NOT DISTINCT FROM y.day AND x.product < y.product
+      GROUP BY ALL)
+SELECT product_a, product_b, p.baskets, na.baskets AS baskets_a, nb.baskets AS baskets_b
+FROM p JOIN n na ON na.product = product_a JOIN n nb ON nb.product = product_b"""

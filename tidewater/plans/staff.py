@@ -287,6 +287,39 @@ SELECT employee_id, CAST(NULL AS VARCHAR) AS first_name, last_name, email, CAST(
 FROM staff"""
 
 
+def insert_checked(rows: DataFrame, base: str) -> tuple[str, str]:
+    """Insert rows by column list into a new staff table; returns it and the quarantine table beside it.
+
+    A row that breaks a declared limit never stops the load: it goes to the quarantine table
+    with its values and the names of all its broken rules.
+    """
+    spark = rows.sparkSession
+    table = f"staff_{uuid.uuid4().hex[:8]}"
+    rejects = f"{table}_rejects"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{base}/rows'")
+    spark.sql(f"CREATE TABLE {rejects} ({columns}, reasons ARRAY<STRING>) USING parquet LOCATION '{base}/rejects'")
+    checked = rows.withColumn("reasons", violations(rows))
+    for target, part in ((table, checked.where(F.size("reasons") == 0).drop("reasons")), (rejects, checked.where(F.size("reasons") > 0))):
+        names = ", ".join(sorted(part.columns))
+        spark.sql(f"INSERT INTO {target} ({names}) SELECT {names} FROM {{part}}", part=part)
+    return table, rejects
+
+
+def staff_insert_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How many staff rows a checked insert loaded, and how many it put in quarantine."""
+    table, rejects = insert_checked(_staff(spark, data_dir), root or new_run_dir(spark, "staff_insert_checked"))
+    return spark.sql(
+        f"SELECT (SELECT count(*) FROM {table}) AS inserted_rows, (SELECT count(*) FROM {rejects}) AS rejected_rows"
+    )
+
+
+STAFF_INSERT_REJECTS_SQL = f"""
+SELECT count(*) FILTER (WHERE len({_rules_sql()}) = 0) AS inserted_rows,
+       count(*) FILTER (WHERE len({_rules_sql()}) > 0) AS rejected_rows
+FROM staff"""
+
+
 # --- numbering and ranking ---------------------------------------------------------------
 
 

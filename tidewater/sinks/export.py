@@ -2,7 +2,7 @@
 
 The target table must exist beforehand: an export never creates or replaces it,
 it only appends rows. File fields map to the named target columns; target columns
-that are not named get NULL (or their default in the database).
+that are not named get the table's own default, or NULL without one.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ class CatalogTable:
         return self.spark.table(self.name).columns
 
     def append(self, df: DataFrame) -> None:
-        df.write.insertInto(self.name)
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        self.spark.sql(f"INSERT INTO {self.name} ({columns}) SELECT * FROM {{rows}}", rows=df)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -66,7 +67,7 @@ class JdbcTable:
 def export_rows(rows: DataFrame, target: CatalogTable | JdbcTable, columns: list[str] | None = None) -> None:
     """Append ``rows`` to an existing table, mapping them to ``columns`` (default: all, in order).
 
-    Target columns left out of ``columns`` receive NULL.
+    Target columns left out of ``columns`` receive their defaults.
     """
     if not target.exists():
         raise MissingTargetTable(f"export target {target.name} does not exist")
@@ -77,12 +78,5 @@ def export_rows(rows: DataFrame, target: CatalogTable | JdbcTable, columns: list
     unknown = [c for c in named if c not in target_cols]
     if unknown:
         raise ValueError(f"unknown target columns: {unknown}")
-    mapped = rows.toDF(*named)
     types = dict(target.read().dtypes)
-    full = mapped.select(
-        *[
-            (F.col(c) if c in named else F.lit(None)).cast(types[c]).alias(c)
-            for c in target_cols
-        ]
-    )
-    target.append(full)
+    target.append(rows.toDF(*named).select(*[F.col(c).cast(types[c]) for c in named]))
