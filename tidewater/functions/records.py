@@ -129,15 +129,6 @@ def valid_txn_records(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return _typed(kept, value_col).select(*TXN_RECORD_COLUMNS)
 
 
-def txn_rejects(lines: DataFrame) -> DataFrame:
-    """Lines that are not valid records, with the first rule they break."""
-    return (
-        parse_txn_lines(lines)
-        .where(F.col("reject_reason").isNotNull())
-        .select("src_file", "line_no", "value", "reject_reason")
-    )
-
-
 # DuckDB SQL stating the same rule, used by tests to check the Spark parser.
 VALID_TXN_RECORDS_SQL = r"""
 SELECT src_file, line_no,

@@ -65,11 +65,6 @@ def field_not_equal(
     return df.where((F.size(parts) >= field_no) & (f != F.lit(value)))
 
 
-def like_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:
-    """Case-sensitive prefix match; NULL never matches."""
-    return df.where(F.col(column).startswith(prefix))
-
-
 def equals_or_greater(df: DataFrame, eq_col: str, eq_value, gt_col: str, gt_value) -> DataFrame:
     """``eq_col = eq_value OR gt_col > gt_value``; a row where neither is true is dropped."""
     return df.where((F.col(eq_col) == F.lit(eq_value)) | (F.col(gt_col) > F.lit(gt_value)))

@@ -2,9 +2,9 @@
 
 A hierarchy is an edge table ``(node, parent)``. Both operators are iterative Spark
 jobs whose loops are bounded by the logarithm of the node count (pointer jumping)
-or by the height of the hierarchy. Each iteration is one join over the node table
-and is checkpointed, so lineage stays short and a lost executor recomputes only the
-last step. Only counts reach the driver.
+or by the height of the hierarchy. Each iteration joins only the nodes that are still
+open and is checkpointed, so lineage stays short and a lost executor recomputes only
+the last step. Only counts reach the driver.
 
 Cycles are allowed in the data: nodes whose chain runs into a cycle get no level
 and no top; team sizes of nodes on a cycle count every node reachable below them.
@@ -13,6 +13,7 @@ and no top; team sizes of nodes on a cycle count every node reachable below them
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,21 +48,19 @@ def chains_to_top(df: DataFrame, node: str = "employee_id", parent: str = "manag
         F.when(F.col("p").isNull(), 0).otherwise(1).alias("dist"),
         F.col("p").isNull().alias("done"),
     ).checkpoint(eager=True)
-    n = state.count()
-    for _ in range(_max_rounds(n)):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+    finished, unfinished = [state.where("done")], state.where("not done")
+    for _ in range(_max_rounds(state.count())):
+        if unfinished.isEmpty():
             break
-        t = state.select(
-            F.col("e").alias("t_e"), F.col("anc").alias("t_anc"), F.col("dist").alias("t_dist"), F.col("done").alias("t_done")
-        )
-        stepped = state.join(t, state["anc"] == t["t_e"], "left").select(
-            "e",
-            F.when(F.col("done"), F.col("anc")).otherwise(F.col("t_anc")).alias("anc"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("t_dist")).alias("dist"),
-            (F.col("done") | F.col("t_done")).alias("done"),
+        ahead = reduce(DataFrame.union, [*finished, unfinished]).toDF("t_e", "t_anc", "t_dist", "t_done")
+        stepped = (
+            unfinished.join(ahead, unfinished["anc"] == ahead["t_e"])
+            .select("e", F.col("t_anc").alias("anc"), (F.col("dist") + F.col("t_dist")).alias("dist"), F.col("t_done").alias("done"))
+            .checkpoint(eager=True)
         )
-        state = stepped.checkpoint(eager=True)
-    return state.select(
+        finished.append(stepped.where("done"))
+        unfinished = stepped.where("not done")
+    return reduce(DataFrame.union, [*finished, unfinished]).select(
         F.col("e").alias(node),
         F.when(F.col("done"), F.col("dist")).cast("int").alias("level"),
         F.when(F.col("done"), F.col("anc")).alias("top"),
@@ -72,7 +71,8 @@ def team_sizes(df: DataFrame, node: str = "employee_id", parent: str = "manager_
     """Per node with at least one direct report: direct reports and all reports below.
 
     Team sizes grow from the leaves upward: a node is settled once all its direct
-    reports are, and its size is one plus theirs. Nodes on a cycle never settle;
+    reports are, and its size is one plus theirs. Each round passes the sizes of the
+    newly settled nodes to their parents, so settled teams are not read again. Nodes on a cycle never settle;
     they are grouped by cycle (smallest node id on it, found by pointer jumping)
     and every member's total is the rest of the cycle plus the settled teams that
     hang off any member.
@@ -81,44 +81,39 @@ def team_sizes(df: DataFrame, node: str = "employee_id", parent: str = "manager_
     edges = _edges(df, node, parent).checkpoint(eager=True)
     child = edges.where(F.col("p").isNotNull()).select(F.col("e").alias("c"), F.col("p").alias("par"))
     direct = child.groupBy("par").agg(F.count(F.lit(1)).alias("direct_reports"))
-    n = edges.count()
 
     # size = nodes in the team including the node itself, for settled nodes.
-    sizes = edges.join(direct, edges["e"] == direct["par"], "left_anti").select("e", F.lit(1).cast("bigint").alias("size"))
-    sizes = sizes.checkpoint(eager=True)
-    settled = sizes.count()
-    while settled < n:
-        per_parent = (
-            child.join(sizes, child["c"] == sizes["e"], "left")
-            .groupBy("par")
-            .agg(
-                F.count(F.lit(1)).alias("kids"),
-                F.count("size").alias("ready"),
-                F.sum("size").alias("below"),
-            )
-        )
-        fresh = (
-            per_parent.where(F.col("kids") == F.col("ready"))
-            .join(sizes, per_parent["par"] == sizes["e"], "left_anti")
-            .select(F.col("par").alias("e"), (F.col("below") + 1).cast("bigint").alias("size"))
-        )
-        grown = sizes.unionByName(fresh).checkpoint(eager=True)
-        now = grown.count()
-        sizes = grown
-        if now == settled:
+    nodes = edges.join(direct, edges["e"] == direct["par"], "left").select(
+        "e", "p", F.coalesce("direct_reports", F.lit(0)).alias("open_reports"), F.lit(0).cast("bigint").alias("below")
+    )
+    settled = []
+    while True:
+        nodes = nodes.checkpoint(eager=True)
+        fresh = nodes.where("open_reports = 0").select("e", "p", (F.col("below") + 1).alias("size"))
+        waiting = nodes.where("open_reports > 0")
+        if fresh.isEmpty():
             break
-        settled = now
+        settled.append(fresh.select("e", "size"))
+        news = fresh.groupBy(F.col("p").alias("to")).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("more"))
+        nodes = waiting.join(news, waiting["e"] == news["to"], "left").select(
+            "e",
+            "p",
+            (F.col("open_reports") - F.coalesce("n", F.lit(0))).alias("open_reports"),
+            (F.col("below") + F.coalesce("more", F.lit(0))).alias("below"),
+        )
+    sizes = reduce(DataFrame.union, settled) if settled else edges.limit(0).select("e", F.lit(0).cast("bigint").alias("size"))
 
     settled_totals = direct.join(sizes, direct["par"] == sizes["e"], "inner").select(
         F.col("par").alias(node), "direct_reports", (F.col("size") - 1).alias("total_reports")
     )
-    if settled == n:
+    if waiting.isEmpty():
         return settled_totals
 
     # Nodes on cycles: label each with the smallest id on its cycle.
-    cyc = edges.join(sizes, "e", "left_anti").select("e", "p")
+    sizes = sizes.checkpoint(eager=True)
+    cyc = waiting.select("e", "p")
     state = cyc.select("e", F.col("p").alias("anc"), F.least("e", "p").alias("lab")).checkpoint(eager=True)
-    for _ in range(_max_rounds(n)):
+    for _ in range(_max_rounds(cyc.count())):
         t = state.select(F.col("e").alias("t_e"), F.col("anc").alias("t_anc"), F.col("lab").alias("t_lab"))
         state = (
             state.join(t, state["anc"] == t["t_e"], "inner")

@@ -9,9 +9,8 @@ handling.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ON_MISSING = ("error", "null", "drop")
@@ -91,10 +90,6 @@ def not_in(df: DataFrame, column: str, subquery: DataFrame, sub_column: str) ->
     )
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    return reduce(lambda a, b: a & b, [left[a].eqNullSafe(right[b]) for a, b in pairs])
-
-
 def outer_join_small_dimension(
     dim: DataFrame,
     facts: DataFrame,

@@ -19,8 +19,3 @@ def subtract_all_copies(left: DataFrame, right: DataFrame) -> DataFrame:
     r = right.select(*cols).distinct()
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[c]) for c in cols])
     return left.join(r, cond, "left_anti")
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Concatenate by column name, keeping every row."""
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -25,6 +25,11 @@ def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staff")
 
 
+def _pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rankings by pay need; they keep their rows on disk, so nothing else goes along."""
+    return _staff(spark, data_dir).select("employee_id", "department_id", "salary")
+
+
 def _depts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "depts")
 
@@ -325,7 +330,7 @@ FROM staff"""
 
 def staff_salary_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """All employees numbered by salary, highest first, employee id breaking ties."""
-    numbered = ranking.row_number_global(_staff(spark, data_dir), _salary_desc() + _by_id(), "rw_no")
+    numbered = ranking.row_number_global(_pay(spark, data_dir), _salary_desc() + _by_id(), "rw_no")
     return numbered.select("employee_id", "salary", "rw_no")
 
 
@@ -336,7 +341,7 @@ FROM staff"""
 
 def staff_dept_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees numbered within each department by salary, highest first."""
-    numbered = ranking.row_number_in_groups(_staff(spark, data_dir), ["department_id"], _salary_desc() + _by_id(), "row_num")
+    numbered = ranking.row_number_in_groups(_pay(spark, data_dir), ["department_id"], _salary_desc() + _by_id(), "row_num")
     return numbered.select("employee_id", "department_id", "salary", "row_num")
 
 
@@ -348,7 +353,7 @@ FROM staff"""
 
 def staff_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every employee by salary, highest first, with gaps after ties."""
-    ranked = ranking.rank_global(_staff(spark, data_dir), ["salary"], _salary_desc(), _by_id(), "rank_num")
+    ranked = ranking.rank_global(_pay(spark, data_dir), ["salary"], _salary_desc(), _by_id(), "rank_num")
     return ranked.select("employee_id", "salary", "rank_num")
 
 
@@ -366,7 +371,7 @@ def _salary_order(direction: str) -> list[Column]:
 def staff_dept_rank(spark: SparkSession, data_dir: str, direction: str = "asc") -> DataFrame:
     """Rank within each department by salary, with gaps after ties."""
     ranked = ranking.rank_in_groups(
-        _staff(spark, data_dir), ["department_id"], ["salary"], _salary_order(direction), _by_id(), "rank_order"
+        _pay(spark, data_dir), ["department_id"], ["salary"], _salary_order(direction), _by_id(), "rank_order"
     )
     return ranked.select("employee_id", "department_id", "salary", "rank_order")
 
@@ -380,7 +385,7 @@ FROM staff"""
 def staff_dept_dense_rank(spark: SparkSession, data_dir: str, direction: str = "asc") -> DataFrame:
     """Dense rank within each department by salary."""
     ranked = ranking.rank_in_groups(
-        _staff(spark, data_dir), ["department_id"], ["salary"], _salary_order(direction), _by_id(), "dense_rank_order", dense=True
+        _pay(spark, data_dir), ["department_id"], ["salary"], _salary_order(direction), _by_id(), "dense_rank_order", dense=True
     )
     return ranked.select("employee_id", "department_id", "salary", "dense_rank_order")
 
@@ -411,7 +416,7 @@ WHERE department_id = 50"""
 
 def staff_dept_salary_tiles(spark: SparkSession, data_dir: str, buckets: int = 3) -> DataFrame:
     """Each department cut into salary buckets, larger buckets first."""
-    tiled = ranking.ntile_in_groups(_staff(spark, data_dir), ["department_id"], _salary_desc() + _by_id(), buckets, "tile")
+    tiled = ranking.ntile_in_groups(_pay(spark, data_dir), ["department_id"], _salary_desc() + _by_id(), buckets, "tile")
     return tiled.select("employee_id", "department_id", "salary", "tile")
 
 
@@ -447,7 +452,7 @@ FROM staff"""
 def staff_sorted_by_dept_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All employees in department order (NULL first), salary descending, with positions."""
     order = [F.col("department_id").asc_nulls_first()] + _salary_desc() + _by_id()
-    pos = ranking.global_positions(_staff(spark, data_dir), order, "pos")
+    pos = ranking.global_positions(_pay(spark, data_dir), order, "pos")
     return pos.select("pos", "employee_id", "department_id", "salary")
 
 

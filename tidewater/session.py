@@ -7,7 +7,6 @@ without that setting gets a private temporary folder, which is how tests run.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,11 +47,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """
     base = shared_dir(spark)
     return f"{base}/tidewater/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a folder when the path is on the local file system (tests, local mode)."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)

@@ -51,11 +51,6 @@ def rebalanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_cols)
 
 
-def append_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Add rows under their partition folders without touching existing files."""
-    rebalanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).format(fmt).save(path)
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a partitioned dataset with a declared schema, partition columns included.
 

@@ -33,9 +33,3 @@ def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-
-
-def register_views(spark: SparkSession, data_dir: str, names: list[str]) -> None:
-    """Expose lake tables as temporary views under their own names, for SQL reports."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)

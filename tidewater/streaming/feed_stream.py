@@ -23,16 +23,15 @@ LANDED_SCHEMA = "src_file string, line_no bigint, value string, landed_ts timest
 
 
 def _publish_batch(batch: DataFrame, batch_id: int, paths: FeedLoadPaths) -> None:
-    published, rejected, verdicts = split_feed(batch)
-    write_hourly_partitions(published, paths.published, ["datadt", "src_file"])
-    (
-        rejected.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("src_file")
-        .parquet(paths.rejected)
-    )
-    audit = audit_rows(verdicts, hours=0).withColumn("batch_id", F.lit(batch_id))
-    audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths.audit)
+    batch.persist()  # three writes read it
+    try:
+        published, rejected, verdicts = split_feed(batch)
+        write_hourly_partitions(published, paths.published, ["datadt", "src_file"])
+        audit = audit_rows(verdicts, hours=0).withColumn("batch_id", F.lit(batch_id))
+        for rows, path, key in ((rejected, paths.rejected, "src_file"), (audit, paths.audit, "batch_id")):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    finally:
+        batch.unpersist()
 
 
 def start_feed_stream(
