@@ -177,7 +177,7 @@ def test_team_sizes_match_reachability(spark):
 def test_sample_draws_follow_md5_rule(spark):
     df = spark.createDataFrame([(f"f{i % 3}", i) for i in range(50)], "src_file string, line_no long")
     got = {r["draw"]: (r["src_file"], r["line_no"]) for r in sampling.sample_with_replacement(
-        df, [F.col("src_file"), F.col("line_no")], 12, 110, "draw").collect()}
+        df, "src_file", [F.col("line_no")], 12, 110, "draw").collect()}
     ordered = sorted((f"f{i % 3}", i) for i in range(50))
     for i in range(12):
         h = int(hashlib.md5(f"110:{i}".encode()).hexdigest()[:15], 16)

@@ -533,7 +533,7 @@ FROM txn_lines ORDER BY src_file, line_no LIMIT 10"""
 
 def txn_sample_with_replacement(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 110) -> DataFrame:
     """Exactly ``n`` seeded draws, with replacement, of transaction lines."""
-    drawn = sampling.sample_with_replacement(_lines(spark, data_dir), _file_order(), n, seed, "draw")
+    drawn = sampling.sample_with_replacement(_lines(spark, data_dir), "src_file", [F.col("line_no")], n, seed, "draw")
     return drawn.select("draw", "src_file", "line_no", "value")
 
 
