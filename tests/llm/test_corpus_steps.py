@@ -274,6 +274,16 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert page_text.main_text("<div>" * 3000 + "deep text") == "deep text"
 
 
+def test_names_that_only_mention_an_aside_lose_no_text():
+    story = "<p>Rivers, hills, and boats.</p><section id=related-work><h2 id=Social_history>Social history</h2><p>Of boats.</p></section>"
+    wanted = "Rivers, hills, and boats.\n\nSocial history\n\nOf boats."
+    comments = "<div class=comments><p>Nice, nice, very nice, I say, and longer than all that it is about, by far, so long it is.</p></div>"
+    for around in ("<div class='content has-sidebar'>", "<div class=sidebar>", "<form id=search>"):
+        assert page_text.main_text(f"<body>{around}<article>{story}{comments}</article>") == wanted
+        assert page_text.main_text(f"<body>{around}<div>{story}</div>") == wanted
+    assert page_text.main_text(f"<body><div>{story}</div>{comments}") == wanted
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")

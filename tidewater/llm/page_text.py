@@ -3,14 +3,15 @@
 Every paragraph earns points for its length and its commas and passes them to the elements around
 it: all to its parent, half to the one above, and less from there on. An element's points shrink by
 the share of its text that is links. The element with most points holds the article; siblings that
-look like parts of it are kept as well. Menus, forms, adverts and the like never take part.
+look like parts of it are kept as well. Menus, forms, adverts and the like are known by
+their tags and names and take no part, except where one turns out to hold the article itself.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -22,10 +23,9 @@ from tidewater.sources.lake import read_table
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-_DROPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas "
-    "audio video dialog menu".split()
-)
+_DROPPED = frozenset("head script style noscript template button select textarea iframe object svg canvas audio video".split())
+#: Elements that are not the article, unless a careless page wraps it in them.
+_ASIDES = frozenset("nav footer aside form dialog menu".split())
 #: Elements that end a block of text where they begin and end.
 _BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table caption thead "
@@ -42,14 +42,39 @@ _ENDS_OPEN = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
+    "body": ({"head"}, {"html"}),
 }
 _ARTICLE = frozenset(("article", "main"))
-#: Words in a class, id or role that mark what is not the article.
-_ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|replies|sidebar|widget|menu|nav\w*|"
-    r"breadcrumbs?|footer|masthead|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|"
-    r"related|recommended|login|search|contentinfo|complementary|dialog|alert)(?:$|[\s_-])"
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Names of what is not the article, even in the midst of it.
+_ASIDE_NAME = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo|promos|promotions?|comments?|disqus|replies|sidebar|nav|navbar|navigation|menu|"
+    r"breadcrumbs?|footer|cookies?|consent|popup|modal|newsletter|subscribe|share|sharing|related|recommended|"
+    r"contentinfo|complementary"
+)
+#: Names of what is not the article beside it; within it they are boxes or sections of its own.
+_FURNITURE_NAME = re.compile(r"banner|masthead|notices?|widget|social|login|search|dialog|alert")
+#: Words that go with such a name without changing what it means.
+_PLAIN_WORD = re.compile(
+    r"\d*|area|articles?|bar|block|body|bottom|box|buttons?|container|form|global|group|header|holder|icons?|inner|"
+    r"items?|js|left|links?|list|main|media|outer|page|panel|posts?|primary|right|secondary|section|signup|site|slot|"
+    r"stories|thread|title|top|unit|wrap|wrapper"
 )
+_READERS_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])")
+_BESIDE, _ANYWHERE = 1, 2
+
+
+def _named(names: str) -> int:
+    """Where a class, id or role says that an element is not the article: nowhere (0), beside it or anywhere.
+
+    A name counts as a whole: "related-posts" is an aside, "related-work" and "has-sidebar" are not.
+    """
+    mark = 0
+    for name in names.lower().split():
+        words = [w for w in re.split("[_-]+", name) if not _PLAIN_WORD.fullmatch(w)]
+        if words and all(_ASIDE_NAME.fullmatch(w) or _FURNITURE_NAME.fullmatch(w) for w in words):
+            mark = max(mark, _ANYWHERE if any(map(_ASIDE_NAME.fullmatch, words)) else _BESIDE)
+    return mark
 
 
 @dataclass(eq=False)
@@ -57,6 +82,12 @@ class Element:
     tag: str
     parent: Element | None
     dropped: bool = False
+    #: Where the element's own tag or names rule it out, and where those around it do as well.
+    mark: int = 0
+    out: int = 0
+    readers: bool = False
+    #: Characters outside links.
+    prose: int = 0
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -74,18 +105,18 @@ class Element:
 
 @dataclass
 class Block:
-    text: str
+    parts: list[tuple[str, Element, bool]]
     home: Element
-    link_chars: int
-
-
-@dataclass
-class _Open:
-    """Text of the block being read."""
-
-    parts: list[str] = field(default_factory=list)
+    text: str = ""
     link_chars: int = 0
 
+    def read(self) -> str:
+        """Set and return the text that is not ruled out everywhere."""
+        kept = [(data, linked) for data, element, linked in self.parts if element.out < _ANYWHERE]
+        self.text = " ".join("".join([data for data, _ in kept]).split())
+        self.link_chars = sum(len(data.strip()) for data, linked in kept if linked)
+        return self.text
+
 
 class PageReader(HTMLParser):
     """Turns a page into blocks of text, each with the element that holds it."""
@@ -93,15 +124,16 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("", None)]
+        self.elements = self.open[:]
         self.blocks: list[Block] = []
-        self.now = _Open()
+        self.now: list[tuple[str, Element, bool]] = []
         self.links = 0
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self.now.parts).split()):
+        if self.now:
             home = next(e for e in reversed(self.open) if e.tag in _BLOCKS or e.parent is None)
-            self.blocks.append(Block(text, home, self.now.link_chars))
-        self.now = _Open()
+            self.blocks.append(Block(self.now, home))
+            self.now = []
 
     def close_to(self, index: int) -> None:
         """Close the open elements from ``index`` on."""
@@ -123,28 +155,39 @@ class PageReader(HTMLParser):
             if tag == "hr":
                 self.end_block()
             elif tag == "br":
-                self.now.parts.append(" ")
+                self.now.append((" ", self.open[-1], False))
             return
         if tag in _BLOCKS:
             self.close_open({"p"}, {"table", "td", "th", "button"})
             self.end_block()
         if tag in _ENDS_OPEN:
             self.close_open(*_ENDS_OPEN[tag])
-        self.open.append(Element(tag, self.open[-1], self.open[-1].dropped or self.is_aside(tag, dict(attrs))))
+        element = Element(tag, self.open[-1], self.open[-1].dropped or tag in _DROPPED)
+        if not element.dropped:
+            self.mark(element, dict(attrs))
+            self.elements.append(element)
+        self.open.append(element)
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Outside void elements the slash means nothing in HTML.
         self.handle_starttag(tag, attrs)
 
-    def is_aside(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in _DROPPED or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-            return True
-        if tag == "header":  # a page's header is dropped, an article's own holds its title
-            return not any(e.tag in _ARTICLE for e in self.open)
-        if tag in _ARTICLE or tag in ("html", "body"):
-            return tag == "article" and bool(_ASIDE_WORDS.search((attrs.get("class") or "").lower()))
-        return any(_ASIDE_WORDS.search((attrs.get(name) or "").lower()) for name in ("class", "id", "role"))
+    def mark(self, element: Element, attrs: dict[str, str | None]) -> None:
+        tag = element.tag
+        if tag in _ASIDES or "hidden" in attrs or attrs.get("aria-hidden") == "true":
+            element.mark = _ANYWHERE
+        elif tag == "header" and not any(e.tag in _ARTICLE for e in self.open):
+            element.mark = _ANYWHERE  # a page's header; an article's own holds its title
+        if not attrs or tag in ("html", "body", "main"):
+            return
+        # A heading's id is made from its words, and an article's from its title.
+        told = ("class",) if tag == "article" or tag in _HEADINGS else ("class", "id", "role")
+        names = " ".join([attrs.get(name) or "" for name in told])
+        if found := _named(names):
+            # Within a line of text only a clear name counts.
+            element.mark = max(element.mark, found if tag in _BLOCKS or found == _ANYWHERE else 0)
+            element.readers = bool(_READERS_NAME.search(names.lower()))
 
     def handle_endtag(self, tag: str) -> None:
         for index in range(len(self.open) - 1, 0, -1):
@@ -154,9 +197,40 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].dropped:
-            self.now.parts.append(data)
-            if self.links:
-                self.now.link_chars += len(data.strip())
+            self.now.append((data, self.open[-1], self.links > 0))
+            if not self.links:
+                self.open[-1].prose += len(data.strip())
+
+
+def _spread_marks(elements: list[Element]) -> None:
+    for element in elements:
+        element.out = max(element.mark, element.parent.out if element.parent else 0)
+
+
+def _clear_marks(elements: list[Element]) -> None:
+    """Take the marks off what holds the article after all.
+
+    That is what holds an article element with more text than all that is unmarked, or most of the
+    page's text while no article element stands elsewhere. Readers' comments often outgrow what they
+    are about, so their size counts only where nothing else has text.
+    """
+    _spread_marks(elements)
+    if not any(e.mark for e in elements):
+        return
+    for element in reversed(elements[1:]):
+        element.parent.prose += element.prose
+    total = elements[0].prose
+    free = total - sum(e.prose for e in elements[1:] if e.out and not e.parent.out)
+    articles = [e for e in elements if e.tag in _ARTICLE and not e.out]
+    for element in elements:
+        if element.tag in _ARTICLE and element.out and not element.mark and element.prose > free:
+            for holder in element.around():
+                holder.mark = 0
+        elif element.mark and element.prose * 2 > total and not (element.readers and element.prose < total):
+            around = set(map(id, element.around()))
+            if all(id(article) in around for article in articles):
+                element.mark = 0
+    _spread_marks(elements)
 
 
 def _pass_points(blocks: list[Block]) -> None:
@@ -186,11 +260,13 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    blocks = reader.blocks
-    if not blocks:
+    _clear_marks(reader.elements)
+    blocks = [block for block in reader.blocks if block.home.out < _ANYWHERE and block.read()]
+    scored = [block for block in blocks if not block.home.out]
+    if not scored:
         return ""
-    _pass_points(blocks)
-    holders = {id(e): e for block in blocks for e in block.home.around() if e.tag not in _PARAGRAPHS}
+    _pass_points(scored)
+    holders = {id(e): e for block in scored for e in block.home.around() if e.tag not in _PARAGRAPHS}
     best = max(holders.values(), key=Element.worth)
     # An element that says it is the article is taken whole.
     article = next((e for e in best.around() if e.tag in _ARTICLE), None)
@@ -199,7 +275,8 @@ def main_text(html: str | None) -> str:
     for block in blocks:
         below = None
         for element in block.home.around():
-            if element is best or (element is best.parent and not article and (below is None or _belongs(below, best))):
+            beside = element is best.parent and not article and not block.home.out
+            if element is best or (beside and (below is None or _belongs(below, best))):
                 kept.append(block.text)
                 break
             below = element
