@@ -284,6 +284,15 @@ def test_names_that_only_mention_an_aside_lose_no_text():
     assert page_text.main_text(f"<body><div>{story}</div>{comments}") == wanted
 
 
+def test_text_beside_the_best_element_stays():
+    long, short = "<p>" + "Rivers, hills, and boats. " * 40 + "</p>", "<p>A few words, no more.</p>"
+    links = "<ul><li><a href=a>Elsewhere</a></li><li><a href=b>Far away</a></li></ul>"
+    for tag, around in (("section", "body"), ("article", "body"), ("article", "main")):
+        page = f"<{around}><h1>Title</h1><{tag}>{long}</{tag}><h2>More</h2><{tag}>{short}</{tag}>{links if around == 'body' else ''}</{around}>"
+        assert page_text.main_text(page).split("\n\n")[::2] == ["Title", "More"]
+        assert page_text.main_text(page).endswith("More\n\nA few words, no more.")
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and its commas and passes them to the elements around
 it: all to its parent, half to the one above, and less from there on. An element's points shrink by
-the share of its text that is links. The element with most points holds the article; siblings that
-look like parts of it are kept as well. Menus, forms, adverts and the like are known by
+the share of its text that is links. The element with most points holds the article; what stands
+beside it is kept as well, unless it is mostly links. Menus, forms, adverts and the like are known by
 their tags and names and take no part, except where one turns out to hold the article itself.
 """
 
@@ -244,14 +244,9 @@ def _pass_points(blocks: list[Block]) -> None:
             element.link_chars += min(block.link_chars, len(block.text))
 
 
-def _belongs(sibling: Element, best: Element) -> bool:
-    """Whether an element next to the best one is part of the article."""
-    links = sibling.link_chars / sibling.chars if sibling.chars else 1.0
-    if sibling.tag == "h1":
-        return links < 0.5
-    if sibling.tag in _PARAGRAPHS:
-        return links < 0.25 and sibling.chars > 80
-    return sibling.worth() >= max(10.0, 0.2 * best.worth())
+def _belongs(part: Element | Block, chars: int) -> bool:
+    """Whether something beside the article's main element is part of it: most of its text is not links."""
+    return part.link_chars * 2 < chars
 
 
 def main_text(html: str | None) -> str:
@@ -269,15 +264,22 @@ def main_text(html: str | None) -> str:
     holders = {id(e): e for block in scored for e in block.home.around() if e.tag not in _PARAGRAPHS}
     best = max(holders.values(), key=Element.worth)
     # An element that says it is the article is taken whole.
-    article = next((e for e in best.around() if e.tag in _ARTICLE), None)
-    best = article or best
+    best = next((e for e in best.around() if e.tag in _ARTICLE), best)
+    # Parts of the article stand next to it, or anywhere in an article or main element that holds it.
+    outer = next((e for e in reversed([*best.around()]) if e.tag in _ARTICLE and e is not best), best.parent)
+    beside = set()
+    for element in best.around():
+        beside.add(id(element))
+        if element is outer:
+            break
     kept = []
     for block in blocks:
-        below = None
+        below: Element | None = None
         for element in block.home.around():
-            beside = element is best.parent and not article and not block.home.out
-            if element is best or (beside and (below is None or _belongs(below, best))):
-                kept.append(block.text)
+            if id(element) in beside:
+                part, chars = (below, below.chars) if below else (block, len(block.text))
+                if element is best or (not block.home.out and _belongs(part, chars)):
+                    kept.append(block.text)
                 break
             below = element
     return "\n\n".join(kept)
