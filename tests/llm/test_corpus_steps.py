@@ -173,6 +173,18 @@ def test_quality_classifier_on_unseen_texts():
     assert quality.probability(None, words, 0.0) == 0.5 and quality.train([]).start == 0.0
 
 
+def test_quality_reads_the_whole_of_a_long_word(monkeypatch):
+    good, bad = (lambda n: prose(50, n).replace(" ", "")), (lambda n: "x" * 20 + "$#" * 200 + "x" * 20)
+    ends = "x" * 20
+    classifier = quality.train([(ends + good(n) + ends if n % 2 else bad(n), n % 2) for n in range(60)])
+    words = quality.WordEvidence(classifier)
+    text = ends + good(99) + ends
+    found = quality.probability(text, words, classifier.start)
+    assert found > 0.5 > quality.probability(bad(0), words, classifier.start) and not words
+    monkeypatch.setattr(quality, "_PIECE", 7)
+    assert quality.probability(text, words, classifier.start) == pytest.approx(found)
+
+
 def test_text_counts_match_brute_force(docs, rows):
     for r in quality_rules.text_counts(docs.withColumn("n_words", F.lit("clash"))).collect():
         text = rows[r["doc_id"]][1] or ""

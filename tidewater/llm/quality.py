@@ -31,20 +31,20 @@ DIMENSIONS = 16
 NGRAMS = (3, 4)
 #: Stands for a word that repeats the one before it; white space can't occur in a word.
 _REPEATED = " repeated "
-_LONGEST_WORD = 40
+#: Longer words (encoded data, or whole texts in scripts without spaces) hardly come again and are not kept in memory.
+_LONGEST_CACHED = 40
 _CACHED_WORDS = 300_000
+#: Places of a word whose n-grams are in memory at once.
+_PIECE = 10_000
 
 
-def buckets(word: str) -> list[int]:
-    """Table rows of a word: the word itself and its character n-grams, borders marked.
-
-    Words longer than any prose has (encoded data) are described by their two ends.
-    """
-    if len(word) > _LONGEST_WORD:
-        word = word[: _LONGEST_WORD // 2] + word[-_LONGEST_WORD // 2 :]
+def buckets(word: str) -> Iterator[list[int]]:
+    """Table rows of a word, piece by piece: the word itself and all its character n-grams, borders marked."""
     marked = f"<{word}>"
-    grams = [marked, *(marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1))]
-    return [zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams]
+    for start in range(0, len(marked), _PIECE):
+        grams = [] if start else [marked]
+        grams += [marked[i : i + n] for n in NGRAMS for i in range(start, min(start + _PIECE, len(marked) - n + 1))]
+        yield [zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams]
 
 
 def marked_words(text: str | None) -> list[str]:
@@ -61,18 +61,22 @@ class Classifier:
 
 
 class WordEvidence(dict):
-    """Evidence of each word seen so far."""
+    """Evidence of each word, remembered for words of usual length."""
 
     def __init__(self, classifier: Classifier):
         super().__init__()
         self.table = classifier.evidence.tolist()
 
     def __missing__(self, word: str) -> float:
-        rows = buckets(word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        value = self[word] = sum(map(self.table.__getitem__, rows)) / len(rows)
-        return value
+        total, count = 0.0, 0
+        for rows in buckets(word):
+            total += sum(map(self.table.__getitem__, rows))
+            count += len(rows)
+        if len(word) <= _LONGEST_CACHED:
+            if len(self) >= _CACHED_WORDS:
+                self.clear()
+            self[word] = total / count
+        return total / count
 
 
 def probability(text: str | None, words: WordEvidence, start: float) -> float:
@@ -88,9 +92,12 @@ def _averages(text: str) -> tuple[np.ndarray, np.ndarray]:
     found = Counter(marked_words(text))
     total = sum(found.values())
     for word, n in found.items():
-        rows = buckets(word)
-        for row in rows:
-            shares[row] += n / len(rows) / total
+        rows: Counter = Counter()
+        for piece in buckets(word):
+            rows.update(piece)
+        count = sum(rows.values())
+        for row, times in rows.items():
+            shares[row] += times * n / count / total
     return np.fromiter(shares.keys(), np.int64, len(shares)), np.fromiter(shares.values(), np.float64, len(shares))
 
 
