@@ -147,6 +147,13 @@ def test_benchmark_hits_match_brute_force(spark, docs, rows, monkeypatch, block_
     assert cut.count() == len(rows) and contamination.benchmark_hits(cut, benchmark).where("size(hits) > 0").isEmpty()
 
 
+def test_benchmark_items_without_an_id_count(spark, docs, rows):
+    benchmark = spark.createDataFrame([(None, rows[5][1])], "item_id string, text string")
+    hit = {r["doc_id"]: r["items"] for r in contamination.benchmark_hits(docs, benchmark).where("size(hits) > 0").collect()}
+    assert hit == {5: []}
+    assert 5 not in {r["doc_id"] for r in contamination.without_benchmark(docs, benchmark).collect()}
+
+
 def test_toxicity_weighs_clauses_and_learns_stems():
     # Invented insults: "grumbl..." stands for what only toxic texts hold.
     examples = [(prose(60, n) + (" you grumbler. What grumbling!" if n % 4 == 0 else ""), int(n % 4 == 0)) for n in range(80)]

@@ -35,10 +35,11 @@ def normal_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_NORMAL).split()
 
 
-def window_table(items: list[tuple[str, bytes]], window: int) -> tuple[dict[bytes, set[str]], dict[bytes, int], list[int]]:
+def window_table(items: list[tuple[str | None, bytes]], window: int) -> tuple[dict[bytes, set[str]], dict[bytes, int], list[int]]:
     """Benchmark windows with the items that they occur in, all their words, and the window sizes.
 
-    An item with fewer words than a window is one window as it is; without words it has none.
+    An item with fewer words than a window is one window as it is; without words it has none. The
+    windows of an item without an id count like any other, but name no item.
     """
     windows: dict[bytes, set[str]] = {}
     known: dict[bytes, int] = {}
@@ -49,7 +50,9 @@ def window_table(items: list[tuple[str, bytes]], window: int) -> tuple[dict[byte
             sizes.add(size)
             known.update(dict.fromkeys(words, 1))
             for start in range(len(words) - size + 1):
-                windows.setdefault(b" ".join(words[start : start + size]), set()).add(item)
+                named = windows.setdefault(b" ".join(words[start : start + size]), set())
+                if item is not None:
+                    named.add(item)
     return windows, known, sorted(sizes)
 
 
@@ -64,7 +67,8 @@ def find_windows(words: list[bytes], table: tuple) -> tuple[list[tuple[int, int]
             break
         # Only stretches made of benchmark words alone can match; most texts have none.
         for start in np.flatnonzero(known_before[size:] - known_before[:-size] == size).tolist():
-            if found := windows.get(b" ".join(words[start : start + size])):
+            found = windows.get(b" ".join(words[start : start + size]))
+            if found is not None:
                 hits.append((start, start + size))
                 items |= found
     return merged(hits), items
@@ -84,9 +88,7 @@ def cut_windows(text: bytes, table: tuple) -> bytes:
 
 def _tables(benchmark: DataFrame, window: int, item_col: str, text_col: str) -> Iterator[tuple[Broadcast, bool]]:
     """Broadcast window tables of bounded size that cover the benchmark, and whether more follow."""
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where(
-        "item is not null and text is not null"
-    )
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / BLOCK_CHARS))
     for block in range(blocks):
@@ -129,8 +131,8 @@ def benchmark_hits(
 ) -> DataFrame:
     """Return per document: id, ``n_words``, ``hits`` (word ranges, end excluded) and ``items``.
 
-    Benchmark items without words or without an id are ignored. A null document text has no words
-    and no hits. Rows are treated one by one, whether or not their ids repeat; columns other than
+    Benchmark items without words are ignored; those without an id give hits, but no entry in
+    ``items``. A null document text has no words and no hits. Rows are treated one by one, whether or not their ids repeat; columns other than
     the id and the text are ignored.
     """
     schema = StructType(
