@@ -97,7 +97,13 @@ def test_one_document_of_each_group_stays(docs, spark):
     extra = docs.union(spark.createDataFrame([(None, "no id", None, None, 1), (0, "again", None, None, 1)], SCHEMA))
     kept = near_duplicates.one_per_group(extra)
     ids = [r["doc_id"] for r in kept.collect()]
-    assert kept.columns == docs.columns and ids.count(None) == 1 and ids.count(0) == 1 and 10 not in ids
+    assert kept.columns == docs.columns and ids.count(None) == 1 and ids.count(0) == 2 and 10 not in ids
+
+
+def test_different_texts_under_one_id_stay(spark):
+    texts = [(3, prose(90, 1)), (5, prose(90, 1)), (5, prose(90, 2)), (8, prose(90, 2)), (5, prose(90, 3)), (5, prose(90, 3))]
+    kept = near_duplicates.one_per_group(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted({texts[0], texts[2], texts[4]})
 
 
 def jump(key: int, shards: int) -> int:

@@ -142,15 +142,20 @@ def near_duplicate_groups(
     return look_up(found, "fp", stored(groups, "groups"), "group_fp").select(F.col("id").alias(id_col), digits, "component_id")
 
 
-def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id") -> DataFrame:
+def one_per_group(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Columns stay as they are. Rows that repeat an id count as one document, of which one row
-    stays; rows without an id can't be told apart from each other and all stay.
+    Columns stay as they are. Documents are known by id and text together, so different texts under
+    one id are different documents, and rows that repeat both are one. Rows without an id can't be
+    told apart from each other and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col)
-    kept = stored(groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), "representatives")
-    first = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+    known = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    groups = near_duplicate_groups(docs.select(known.alias("known"), text_col), shingle_words, max_bits, "known", text_col)
+    kept = stored(groups.where("known = component_id").select("known.*").distinct(), "representatives")
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.struct("*").alias("doc"))
+    first = hashed.join(kept, ["id", "text"], "left_semi").dropDuplicates(["id", "text"]).select("doc.*")
     return first.unionByName(docs.where(F.col(id_col).isNull()))
 
 
