@@ -221,6 +221,15 @@ def test_rules_cover_the_bad_examples():
     assert (covered == bad).mean() > 0.97 and quality_rules.learn_rules(figures, np.zeros(900, dtype=bool)) == []
 
 
+def test_rules_that_use_a_ratio_twice_let_texts_without_words_pass(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " "), (4, "# # a"), (5, "a b")], "doc_id long, text string")
+    for figure in quality_rules.FIGURES:
+        between = [quality_rules.Condition(figure, True, 0.5), quality_rules.Condition(figure, False, 0.9)]
+        kept = quality_rules.text_counts(docs).select("doc_id", quality_rules.verdict([between]).alias("kept")).collect()
+        want = {4: figure != "symbols_per_word"}
+        assert {r["doc_id"]: r["kept"] for r in kept} == {n: want.get(n, True) for n in range(1, 6)}
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "https://A.Example.net/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),

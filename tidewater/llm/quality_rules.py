@@ -24,13 +24,14 @@ from tidewater.sources.lake import read_table
 REPEAT_WINDOW = 5
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 
-#: Ratios that rules may look at, in terms of the counts of ``text_counts``.
+#: Ratios that rules may look at, in terms of the counts of ``text_counts``. They are null for texts
+#: without words: Spark may compute a ratio that a rule uses twice before it looks at ``n_words``.
 FIGURES = {
-    "symbols_per_word": "n_symbols / n_words",
-    "capitals_per_character": "n_capitals / word_chars",
-    "repeated_word_share": "n_repeat_words / n_words",
-    "repeated_lines_per_word": "n_dup_lines / n_words",
-    "characters_per_word": "word_chars / n_words",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "capitals_per_character": "try_divide(n_capitals, word_chars)",
+    "repeated_word_share": "try_divide(n_repeat_words, n_words)",
+    "repeated_lines_per_word": "try_divide(n_dup_lines, n_words)",
+    "characters_per_word": "try_divide(word_chars, n_words)",
 }
 _MAX_CONDITIONS, _MAX_RULES, _THRESHOLDS = 4, 12, 40
 
