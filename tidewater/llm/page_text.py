@@ -1,7 +1,7 @@
 """Main text of web pages by scoring the page's tree.
 
 Every paragraph earns points for its length and its commas and passes them to the elements around
-it: all to its parent, half to the one above, and less from there on. An element's points shrink by
+it: all to its parent, half of them to the one above, and so on. An element's points shrink by
 the share of its text that is links. The element with most points holds the article; what stands
 beside it is kept as well, unless it is mostly links. Menus, forms, adverts and the like are known by
 their tags and names and take no part, except where one turns out to hold the article itself.
@@ -10,6 +10,7 @@ their tags and names and take no part, except where one turns out to hold the ar
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -23,7 +24,9 @@ from tidewater.sources.lake import read_table
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-_DROPPED = frozenset("head script style noscript template button select textarea iframe object svg canvas audio video".split())
+_DROPPED = frozenset("head title script style noscript template select textarea iframe object svg canvas audio video".split())
+#: The only elements of a head; anything else begins the body, whose tag may be left out.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that are not the article, unless a careless page wraps it in them.
 _ASIDES = frozenset("nav footer aside form dialog menu".split())
 #: Elements that end a block of text where they begin and end.
@@ -42,7 +45,6 @@ _ENDS_OPEN = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
-    "body": ({"head"}, {"html"}),
 }
 _ARTICLE = frozenset(("article", "main"))
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -88,6 +90,8 @@ class Element:
     readers: bool = False
     #: Characters outside links.
     prose: int = 0
+    #: How many articles hold the element, itself included.
+    articles: int = 0
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -112,7 +116,7 @@ class Block:
 
     def read(self) -> str:
         """Set and return the text that is not ruled out everywhere."""
-        kept = [(data, linked) for data, element, linked in self.parts if element.out < _ANYWHERE]
+        kept = [(data, linked) for data, element, linked in self.parts if element.out < _ANYWHERE and element.tag != "button"]
         self.text = " ".join("".join([data for data, _ in kept]).split())
         self.link_chars = sum(len(data.strip()) for data, linked in kept if linked)
         return self.text
@@ -127,7 +131,8 @@ class PageReader(HTMLParser):
         self.elements = self.open[:]
         self.blocks: list[Block] = []
         self.now: list[tuple[str, Element, bool]] = []
-        self.links = 0
+        #: How many elements of each tag are open, so that the open ones are only searched for what is there.
+        self.count: Counter[str] = Counter()
 
     def end_block(self) -> None:
         if self.now:
@@ -139,10 +144,15 @@ class PageReader(HTMLParser):
         """Close the open elements from ``index`` on."""
         if any(e.tag in _BLOCKS for e in self.open[index:]):
             self.end_block()
-        self.links -= sum(e.tag == "a" for e in self.open[index:])
+        for element in self.open[index:]:
+            self.count[element.tag] -= 1
+            if element.tag == "button":
+                element.mark = 0  # never closed, so more than the button's label is in it
         del self.open[index:]
 
     def close_open(self, tags: set[str], within: set[str]) -> None:
+        if not any(self.count[tag] for tag in tags):
+            return None
         for index in range(len(self.open) - 1, 0, -1):
             if self.open[index].tag in tags:
                 return self.close_to(index)
@@ -151,6 +161,8 @@ class PageReader(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self.close_open({"head"}, set())
         if tag in _VOID:
             if tag == "hr":
                 self.end_block()
@@ -167,7 +179,7 @@ class PageReader(HTMLParser):
             self.mark(element, dict(attrs))
             self.elements.append(element)
         self.open.append(element)
-        self.links += tag == "a"
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Outside void elements the slash means nothing in HTML.
@@ -175,9 +187,9 @@ class PageReader(HTMLParser):
 
     def mark(self, element: Element, attrs: dict[str, str | None]) -> None:
         tag = element.tag
-        if tag in _ASIDES or "hidden" in attrs or attrs.get("aria-hidden") == "true":
+        if tag in _ASIDES or tag == "button" or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             element.mark = _ANYWHERE
-        elif tag == "header" and not any(e.tag in _ARTICLE for e in self.open):
+        elif tag == "header" and not any(self.count[t] for t in _ARTICLE):
             element.mark = _ANYWHERE  # a page's header; an article's own holds its title
         if not attrs or tag in ("html", "body", "main"):
             return
@@ -190,15 +202,20 @@ class PageReader(HTMLParser):
             element.readers = bool(_READERS_NAME.search(names.lower()))
 
     def handle_endtag(self, tag: str) -> None:
-        for index in range(len(self.open) - 1, 0, -1):
-            if self.open[index].tag == tag:
-                return self.close_to(index)
-        return None
+        if tag == "button" and self.count[tag]:
+            button = next(e for e in reversed(self.open) if e.tag == tag)
+            self.close_open({tag}, set())
+            button.mark = _ANYWHERE
+        else:
+            self.close_open({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.close_open({"head"}, set())
         if not self.open[-1].dropped:
-            self.now.append((data, self.open[-1], self.links > 0))
-            if not self.links:
+            linked = self.count["a"] > 0
+            self.now.append((data, self.open[-1], linked))
+            if not linked:
                 self.open[-1].prose += len(data.strip())
 
 
@@ -207,6 +224,15 @@ def _spread_marks(elements: list[Element]) -> None:
         element.out = max(element.mark, element.parent.out if element.parent else 0)
 
 
+def _holders(element: Element, seen: set[int]) -> Iterator[Element]:
+    """The element and all that hold it, up to the first that was seen before."""
+    for holder in element.around():
+        if id(holder) in seen:
+            return
+        seen.add(id(holder))
+        yield holder
+
+
 def _clear_marks(elements: list[Element]) -> None:
     """Take the marks off what holds the article after all.
 
@@ -221,27 +247,32 @@ def _clear_marks(elements: list[Element]) -> None:
         element.parent.prose += element.prose
     total = elements[0].prose
     free = total - sum(e.prose for e in elements[1:] if e.out and not e.parent.out)
-    articles = [e for e in elements if e.tag in _ARTICLE and not e.out]
+    articles = 0
+    for element in elements:
+        is_article = element.tag in _ARTICLE and not element.out
+        articles += is_article
+        element.articles = is_article + (element.parent.articles if element.parent else 0)
+    seen: set[int] = set()
     for element in elements:
         if element.tag in _ARTICLE and element.out and not element.mark and element.prose > free:
-            for holder in element.around():
+            for holder in _holders(element, seen):
                 holder.mark = 0
         elif element.mark and element.prose * 2 > total and not (element.readers and element.prose < total):
-            around = set(map(id, element.around()))
-            if all(id(article) in around for article in articles):
+            if element.articles == articles:
                 element.mark = 0
     _spread_marks(elements)
 
 
-def _pass_points(blocks: list[Block]) -> None:
+def _pass_points(blocks: list[Block], elements: list[Element]) -> None:
     for block in blocks:
-        points = 1 + block.text.count(",") + len(block.text) / 100
         first = block.home.parent if block.home.tag in _PARAGRAPHS and block.home.parent else block.home
-        for level, element in enumerate(first.around()):
-            element.points += points / (1, 2)[level] if level < 2 else points / (3 * level)
-        for element in block.home.around():
-            element.chars += len(block.text)
-            element.link_chars += min(block.link_chars, len(block.text))
+        first.points += 1 + block.text.count(",") + len(block.text) / 100
+        block.home.chars += len(block.text)
+        block.home.link_chars += min(block.link_chars, len(block.text))
+    for element in reversed(elements[1:]):  # what an element holds comes after it
+        element.parent.points += element.points / 2
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
 
 
 def _belongs(part: Element | Block, chars: int) -> bool:
@@ -260,9 +291,8 @@ def main_text(html: str | None) -> str:
     scored = [block for block in blocks if not block.home.out]
     if not scored:
         return ""
-    _pass_points(scored)
-    holders = {id(e): e for block in scored for e in block.home.around() if e.tag not in _PARAGRAPHS}
-    best = max(holders.values(), key=Element.worth)
+    _pass_points(scored, reader.elements)
+    best = max((e for e in reader.elements if e.chars and e.tag not in _PARAGRAPHS), key=Element.worth)
     # An element that says it is the article is taken whole.
     best = next((e for e in best.around() if e.tag in _ARTICLE), best)
     # Parts of the article stand next to it, or anywhere in an article or main element that holds it.
@@ -272,16 +302,21 @@ def main_text(html: str | None) -> str:
         beside.add(id(element))
         if element is outer:
             break
+    # Each element's part is what holds it and stands directly in one of these.
+    parts: dict[int, Element] = {}
+    for element in reader.elements:
+        if id(element) not in beside and element.parent:
+            part = element if id(element.parent) in beside else parts.get(id(element.parent))
+            if part:
+                parts[id(element)] = part
     kept = []
     for block in blocks:
-        below: Element | None = None
-        for element in block.home.around():
-            if id(element) in beside:
-                part, chars = (below, below.chars) if below else (block, len(block.text))
-                if element is best or (not block.home.out and _belongs(part, chars)):
-                    kept.append(block.text)
-                break
-            below = element
+        part = parts.get(id(block.home))
+        if part is None and id(block.home) not in beside:
+            continue
+        holder, below, chars = (part.parent, part, part.chars) if part else (block.home, block, len(block.text))
+        if holder is best or (not block.home.out and _belongs(below, chars)):
+            kept.append(block.text)
     return "\n\n".join(kept)
 
 
