@@ -75,6 +75,46 @@ def test_a_file_sent_again_counts_as_last_sent(spark, scratch_dir, trailers):
     assert (ready["ready"], ready["accepted_files"], ready["rejected_files"]) == (accepted, int(accepted), int(not accepted))
 
 
+def test_a_file_sent_again_without_lines_leaves_none(spark, scratch_dir):
+    # Made-up delivery: nothing but a trailer that counts itself.
+    empty = spark.createDataFrame(
+        [("insure_2024030107_000001.csv", 1, "TRL|1", None)], "src_file string, line_no long, value string, landed_ts timestamp_ntz"
+    )
+    for delivery in (_file(spark, "2024030107", 4), empty):
+        paths = feeds.load_feed_batch(delivery, scratch_dir)
+    assert feeds.read_areas(spark, paths).isEmpty() and feeds.read_archive(spark, paths).isEmpty()
+    assert feeds.read_audit(spark, paths).where("src_file is not null").first()["status"] == feeds.STATUS_LOADED
+
+
+def test_a_load_that_stops_changes_nothing(spark, scratch_dir, monkeypatch):
+    paths = feeds.load_feed_batch(_file(spark, "2024030107", 4), scratch_dir, load="first")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(feeds, "commit_load", stop)
+        with pytest.raises(RuntimeError):
+            feeds.load_feed_batch(_file(spark, "2024030107", 9), scratch_dir, load="second")
+    assert feeds.read_published(spark, paths).count() == 3 and feeds.read_rejected(spark, paths).isEmpty()
+    feeds.load_feed_batch(_file(spark, "2024030107", 9), scratch_dir, load="second")
+    feeds.load_feed_batch(_file(spark, "2024030107", 4), scratch_dir, load="first")  # committed before, so nothing happens
+    assert feeds.read_published(spark, paths).isEmpty() and feeds.read_rejected(spark, paths).count() == 4
+
+
+def test_verdicts_need_no_sort(spark, small_dir):
+    plan = feeds.feed_file_verdicts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "HashAggregate" in plan
+
+
+@pytest.mark.parametrize("count", ["9223372036854775807", "9223372036854775808", "-4", "4x", " 4\t", ""])
+def test_odd_trailer_counts(spark, count):
+    rows = [("insure_2024030107_000001.csv", i + 1, v, None) for i, v in enumerate(["h|7", "a", "b", f"TRL|{count}"])]
+    df = spark.createDataFrame(rows, "src_file string, line_no long, value string, landed_ts timestamp_ntz")
+    want = {"9223372036854775807": 2**63 - 1, " 4\t": 4}.get(count)
+    assert feeds.file_verdicts(df).first()["trailer_count"] == want
+
+
 def test_hours_loaded_one_by_one_are_not_reported_as_missing(spark, scratch_dir):
     for hour in ("2024030107", "2024030108"):
         paths = feeds.load_feed_batch(_file(spark, hour, 4), scratch_dir)

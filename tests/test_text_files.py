@@ -27,3 +27,15 @@ def test_line_numbers_across_splits(spark, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = {(name, i + 1): v for name, lines in files.items() for i, v in enumerate(lines)}
     assert got == want
+
+
+def test_byte_order_marks_stay(spark, scratch_dir):
+    # Made-up files: with a mark, without one, with one and no final line feed, and with two.
+    texts = {"a": "\ufeffx\r\n\n y \n", "b": "x\ny\n", "c": "\ufeffx\ny", "d": "\ufeff\ufeffx\n"}
+    for name, text in texts.items():
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    rows = read_lines(spark, scratch_dir, restore_marks=True).collect()
+    for name, text in texts.items():
+        lines = [r["value"] for r in sorted(rows, key=lambda r: r["line_no"]) if r["src_file"] == name]
+        assert lines == text.removesuffix("\n").split("\n")

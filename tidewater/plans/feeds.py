@@ -10,6 +10,11 @@ Everything per file is an aggregation by ``src_file``, so a file's lines may sit
 any number of partitions. The verdict table has one row per file and is the only
 thing joined back to the lines.
 
+Each load writes its lines, its archive and its audit rows under folders of its own.
+One entry in a manifest then makes them count, all together. A file is read from its
+latest load only, so whatever an earlier delivery left on disk, even where the new one
+has no lines at all, is out of sight.
+
 Each ``*_SQL`` constant states the same result in DuckDB SQL; tests compare them.
 """
 
@@ -17,8 +22,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StringType, StructField, StructType
@@ -26,7 +31,7 @@ from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, Stri
 from tidewater.functions.text import batch_hour_key, split_all, strip_controls
 from tidewater.operators import text_lines
 from tidewater.session import new_run_dir
-from tidewater.sinks.layout import read_partitioned, write_hourly_partitions
+from tidewater.sinks.layout import commit_load, committed_loads, new_load_id, read_partitioned, write_hourly_partitions
 from tidewater.sources.lake import read_if_written, read_table
 
 #: File names carry the batch hour as 10 digits after this prefix.
@@ -60,16 +65,21 @@ def file_verdicts(lines: DataFrame, count_includes_trailer: bool = True) -> Data
     The trailer counts every line of its file, itself included; senders whose
     trailer leaves itself out are checked with ``count_includes_trailer=False``.
     """
+    raw = strip_controls(F.split_part(F.col("value"), F.lit(TRAILER_SEP), F.lit(2)))
+    count = F.when(raw.rlike(r"^[0-9]+\z"), raw.try_cast("bigint"))
+    # Line number and count in one number: the greatest holds the last line's count. Aggregating
+    # numbers only, Spark needs no sort of the lines. A count is stored one higher, 0 standing for none.
+    shift = F.lit(Decimal(10**19))
+    with_count = (F.col("line_no").cast("decimal(18,0)") * shift + F.coalesce(count.cast("decimal(19,0)") + 1, F.lit(0))).cast("decimal(38,0)")
     per_file = lines.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.max_by("value", "line_no").alias("_last"),
+        F.max(with_count).alias("_last"),
         F.max("line_no").alias("last_line_no"),
         F.min("landed_ts").alias("landed_ts"),
     )
-    raw = strip_controls(F.split_part(F.col("_last"), F.lit(TRAILER_SEP), F.lit(2)))
-    count = F.when(raw.rlike(r"^[0-9]+\z"), raw.try_cast("bigint"))
+    stored_count = (F.col("_last") % shift).cast("decimal(20,0)")
     return (
-        per_file.withColumn("trailer_count", count)
+        per_file.withColumn("trailer_count", F.when(stored_count > 0, (stored_count - 1).cast("bigint")))
         .withColumn(
             "accepted",
             F.coalesce(
@@ -113,23 +123,6 @@ def join_verdicts(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lines.join(v, "src_file", "inner")
 
 
-def published_and_rejected(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Published lines (accepted files, trailer dropped) and rejected lines (failing files, all)."""
-    published = joined.where(F.col("accepted") & (F.col("line_no") < F.col("last_line_no"))).select(
-        "datadt", "src_file", "line_no", "value"
-    )
-    rejected = joined.where(~F.col("accepted")).select("src_file", "line_no", "value")
-    return published, rejected
-
-
-def split_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(published, rejected, verdicts): published lines of accepted files without their
-    trailer, every line of failing files, and the per-file verdicts."""
-    verdicts = file_verdicts(lines)
-    published, rejected = published_and_rejected(join_verdicts(lines, verdicts))
-    return published, rejected, verdicts
-
-
 def audit_rows(
     verdicts: DataFrame, first_hour: str = "2024030100", hours: int = 31 * 24, audited: DataFrame | None = None
 ) -> DataFrame:
@@ -164,30 +157,36 @@ def audit_rows(
 
 @dataclass
 class FeedLoadPaths:
-    published: str
-    rejected: str
+    root: str
+    lines: str
     audit: str
     archive: str
 
 
 def feed_paths(root: str) -> FeedLoadPaths:
-    return FeedLoadPaths(f"{root}/published", f"{root}/rejected", f"{root}/audit", f"{root}/archive")
+    return FeedLoadPaths(root, f"{root}/lines", f"{root}/audit", f"{root}/archive")
+
 
+PUBLISHED, REJECTED = "published", "rejected"
 
-AUDIT_SCHEMA = "datadt string, src_file string, status int, lines_in bigint, rows_published bigint, recorded_at timestamp"
+AUDIT_SCHEMA = (
+    "datadt string, src_file string, status int, lines_in bigint, rows_published bigint, recorded_at timestamp, load string"
+)
 
-PUBLISHED_SCHEMA = StructType(
+LINES_SCHEMA = StructType(
     [
+        StructField("src_file", StringType()),
         StructField("line_no", LongType()),
         StructField("value", StringType()),
+        StructField("area", StringType()),
         StructField("datadt", StringType()),
-        StructField("src_file", StringType()),
+        StructField("load", StringType()),
     ]
 )
 
 
 def archive_lines(published: DataFrame, path: str) -> None:
-    """Archive published lines as gzip text, one object per file, each line ``<line_no>\\t<value>``.
+    """Archive published lines as gzip text, one object per load and file, each line ``<line_no>\\t<value>``.
 
     The line number leads every archived line, so the value's bytes (a byte-order
     mark included) are stored unchanged and never sit at the start of the object.
@@ -195,90 +194,100 @@ def archive_lines(published: DataFrame, path: str) -> None:
     (
         published.repartition("src_file")
         .sortWithinPartitions("src_file", "line_no")
-        .select("src_file", F.concat(F.col("line_no").cast("string"), F.lit("\t"), F.col("value")).alias("value"))
+        .select("load", "src_file", F.concat(F.col("line_no").cast("string"), F.lit("\t"), F.col("value")).alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .option("lineSep", "\n")
-        .partitionBy("src_file")
+        .partitionBy("load", "src_file")
         .text(path)
     )
 
 
-def load_feed_batch(lines: DataFrame, root: str) -> FeedLoadPaths:
-    """Validate, quarantine, publish, audit and archive one batch of landed feed files.
+def load_feed_batch(lines: DataFrame, root: str, load: str | None = None, expected_hours: int = 31 * 24) -> FeedLoadPaths:
+    """Validate, quarantine, publish, archive and audit one batch of landed feed files.
 
-    Published rows go under ``datadt=<hour>/src_file=<file>`` with dynamic overwrite,
-    so a rerun of a file replaces that file's rows only. Audit rows are appended
-    after the data is written. They decide what readers see: a file's latest outcome
-    tells whether its published and archived lines or its rejected ones count.
+    Lines go under ``area=<published or rejected>/datadt=<hour>/load=<load>``. The manifest entry is
+    written last, so a load that stops earlier changes nothing for readers. A caller that may
+    repeat a load names it: run again before its entry it writes the same folders, and after it
+    does nothing.
     """
-    paths = feed_paths(root)
-    audited = read_if_written(lambda: lines.sparkSession.read.schema(AUDIT_SCHEMA).parquet(paths.audit))
-    # The verdicts and the lines joined to them feed four writes: keep them.
-    verdicts = file_verdicts(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    joined = join_verdicts(lines, verdicts).persist(StorageLevel.MEMORY_AND_DISK)
-    published, rejected = published_and_rejected(joined)
-    try:
-        write_hourly_partitions(published, paths.published, ["datadt", "src_file"])
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("src_file").parquet(
-            paths.rejected
-        )
-        archive_lines(published, paths.archive)
-        audit_rows(verdicts, audited=audited).write.mode("append").parquet(paths.audit)
-    finally:
-        joined.unpersist()
-        verdicts.unpersist()
+    spark, paths = lines.sparkSession, feed_paths(root)
+    load = load or new_load_id()
+    if not committed_loads(spark, root).where(F.col("load") == load).isEmpty():
+        return paths
+    # One row per file, written so that the lines are scanned once more only, for their areas.
+    kept = new_run_dir(spark, "feed-verdicts")
+    file_verdicts(lines).write.parquet(kept)
+    verdicts = spark.read.parquet(kept)
+    area = F.when(F.col("accepted"), F.lit(PUBLISHED)).otherwise(F.lit(REJECTED))
+    sorted_out = (
+        join_verdicts(lines, verdicts)
+        .where(~F.col("accepted") | (F.col("line_no") < F.col("last_line_no")))
+        .select("src_file", "line_no", "value", area.alias("area"), "datadt", F.lit(load).alias("load"))
+    )
+    write_hourly_partitions(sorted_out, paths.lines, ["area", "datadt", "load"])
+    written = read_partitioned(spark, paths.lines, LINES_SCHEMA).where(F.col("load") == load)
+    archive_lines(written.where(F.col("area") == PUBLISHED), paths.archive)
+    outcomes = audit_rows(verdicts, hours=expected_hours, audited=_audit_log(spark, paths)).withColumn("load", F.lit(load))
+    outcomes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(paths.audit)
+    commit_load(spark, root, load)
     return paths
 
 
+def _audit_log(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame | None:
+    """The audit rows of all committed loads, with the time of the commit."""
+    log = read_if_written(lambda: spark.read.schema(AUDIT_SCHEMA).parquet(paths.audit))
+    return log and log.join(committed_loads(spark, paths.root), "load")
+
+
+def _latest_outcomes(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
+    """The latest outcome of every file and hour, with the load that brought it."""
+    log = _audit_log(spark, paths)
+    if log is None:
+        raise FileNotFoundError(f"no feed load was written under {paths.root}")
+    outcome = F.struct("status", "lines_in", "rows_published", "load")
+    latest = log.groupBy("datadt", "src_file").agg(F.max_by(outcome, "committed").alias("outcome"))
+    return latest.select("datadt", "src_file", "outcome.*")
+
+
 def read_audit(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
     """The current outcome of every file, and every expected hour that still has none.
 
     The audit table keeps the outcomes of all loads. A file that was sent again counts with its
     latest load, and an hour without data drops out once a file for it has landed.
     """
-    outcome = F.struct("status", "lines_in", "rows_published")
-    latest = (
-        spark.read.schema(AUDIT_SCHEMA)
-        .parquet(paths.audit)
-        .groupBy("datadt", "src_file")
-        .agg(F.max_by(outcome, "recorded_at").alias("outcome"))
-        .select("datadt", "src_file", "outcome.*")
-    )
+    latest = _latest_outcomes(spark, paths).drop("load")
     files = latest.where(F.col("status") != STATUS_NO_DATA)
     return files.unionByName(latest.where(F.col("status") == STATUS_NO_DATA).join(files, "datadt", "left_anti"))
 
 
-def _lines_with_outcome(lines: DataFrame, paths: FeedLoadPaths, status: int) -> DataFrame:
-    """Lines of the files whose latest load had this outcome."""
-    files = read_audit(lines.sparkSession, paths).where(F.col("status") == status).select("src_file")
-    return lines.join(files, "src_file", "left_semi")
+def _of_latest_loads(lines: DataFrame, paths: FeedLoadPaths) -> DataFrame:
+    """Lines that their file's latest load wrote."""
+    files = _latest_outcomes(lines.sparkSession, paths).where("src_file is not null").select("src_file", "load")
+    return lines.join(files, ["src_file", "load"], "left_semi")
+
+
+def read_areas(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
+    """Published and rejected lines together, told apart by ``area``; no file is in both."""
+    lines = read_partitioned(spark, paths.lines, LINES_SCHEMA)
+    return _of_latest_loads(lines, paths).select("area", "datadt", "src_file", "line_no", "value")
 
 
 def read_published(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
     """Published lines of all files that are accepted as last sent."""
-    lines = read_partitioned(spark, paths.published, PUBLISHED_SCHEMA)
-    return _lines_with_outcome(lines, paths, STATUS_LOADED).select("datadt", "src_file", "line_no", "value")
+    return read_areas(spark, paths).where(F.col("area") == PUBLISHED).drop("area")
 
 
 def read_rejected(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
     """Every line of all files that are rejected as last sent."""
-    lines = spark.read.schema("line_no bigint, value string, src_file string").parquet(paths.rejected)
-    return _lines_with_outcome(lines, paths, STATUS_BAD_DATA).select("src_file", "line_no", "value")
-
-
-def read_areas(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
-    """Published and rejected lines together, told apart by ``area``; no file is in both."""
-    published = read_published(spark, paths).withColumn("area", F.lit("published"))
-    rejected = read_rejected(spark, paths).withColumns({"area": F.lit("rejected"), "datadt": batch_hour(F.col("src_file"))})
-    return published.unionByName(rejected).select("area", "datadt", "src_file", "line_no", "value")
+    return read_areas(spark, paths).where(F.col("area") == REJECTED).drop("area", "datadt")
 
 
 def read_archive(spark: SparkSession, paths: FeedLoadPaths) -> DataFrame:
     """Archived lines of all files that are accepted as last sent."""
-    lines = spark.read.option("lineSep", "\n").schema("value string, src_file string").text(paths.archive)
-    return _lines_with_outcome(lines, paths, STATUS_LOADED).select(
+    lines = spark.read.option("lineSep", "\n").schema("value string, load string, src_file string").text(paths.archive)
+    return _of_latest_loads(lines, paths).select(
         "src_file",
         F.substring_index("value", "\t", 1).cast("bigint").alias("line_no"),
         F.expr("substring(value, instr(value, '\t') + 1)").alias("value"),
@@ -360,6 +369,7 @@ WHERE v.accepted AND l.line_no < v.last_line_no"""
 
 # --- policy records -----------------------------------------------------------------------
 
+POLICY_LINE_FIELDS = [StructField("datadt", StringType()), StructField("src_file", StringType()), StructField("line_no", LongType())]
 POLICY_SCHEMA = StructType(
     [
         StructField("policy_id", StringType()),
@@ -410,16 +420,17 @@ def parse_policies(published: DataFrame) -> DataFrame:
 def feed_policy_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Typed policy records from the published feed rows (header lines left out).
 
-    The positions of lines that do not parse go to a rejects folder, and their number per file to another.
+    Lines that do not parse go to a rejects folder, and their number per file to another.
     """
     out = root or new_run_dir(spark, "insurance_feed")
     paths = load_feed_batch(_feed(spark, data_dir), out)
     body = read_published(spark, paths).where(F.col("line_no") > 1)
-    parsed = parse_policies(body)
-    parsed.where("reject").select("datadt", "src_file", "line_no").write.mode("overwrite").parquet(f"{out}/policy_rejects")
-    rejects = spark.read.schema("datadt string, src_file string, line_no bigint").parquet(f"{out}/policy_rejects")
-    counts = rejects.groupBy("datadt", "src_file").agg(F.count(F.lit(1)).alias("rejected_lines"))
-    counts.write.mode("overwrite").parquet(f"{out}/policy_reject_counts")
+    # Lines are parsed once, into one folder for records and one for rejects.
+    folder = f"{out}/policies/{new_load_id()}"
+    parse_policies(body).write.partitionBy("reject").parquet(f"{folder}/lines")
+    parsed = spark.read.schema(StructType([*POLICY_LINE_FIELDS, *POLICY_SCHEMA, StructField("reject", BooleanType())])).parquet(f"{folder}/lines")
+    counts = parsed.where("reject").groupBy("datadt", "src_file").agg(F.count(F.lit(1)).alias("rejected_lines"))
+    counts.write.parquet(f"{folder}/reject_counts")
     return parsed.where(~F.col("reject")).drop("reject")
 
 

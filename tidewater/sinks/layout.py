@@ -122,6 +122,31 @@ def publish_version(df: DataFrame, table_root: str, fmt: str = "parquet") -> str
     return path
 
 
+# Load manifests: a load writes all its output under folders of its own (partition ``load``), which
+# readers ignore until one entry in the manifest names the load. That entry switches everything the
+# load wrote at once; a load that stops before it has changed nothing.
+
+_LOADS = "_loads"
+_LOAD_ENTRY = "load string, committed bigint"
+
+
+def new_load_id() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_load(spark: SparkSession, root: str, load: str) -> None:
+    """Make everything that a load wrote visible."""
+    entry = spark.createDataFrame([(load, time.time_ns())], _LOAD_ENTRY)
+    entry.coalesce(1).write.mode("append").json(f"{root}/{_LOADS}")
+
+
+def committed_loads(spark: SparkSession, root: str) -> DataFrame:
+    """The loads that count, with the time in nanoseconds at which each was committed first."""
+    log = read_if_written(lambda: spark.read.schema(_LOAD_ENTRY).option("mode", "FAILFAST").json(f"{root}/{_LOADS}"))
+    entries = spark.createDataFrame([], _LOAD_ENTRY) if log is None else log
+    return entries.groupBy("load").agg(F.min("committed").alias("committed"))
+
+
 def read_current(spark: SparkSession, table_root: str, fmt: str = "parquet") -> DataFrame:
     path = current_version_path(spark, table_root)
     if path is None:

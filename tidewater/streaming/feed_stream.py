@@ -5,33 +5,39 @@ records which files each micro-batch took, so a restart neither skips nor repeat
 a file. Files land whole (by atomic rename, under unique names), so every file is
 judged inside the micro-batch that brings it, with the same rules as the batch load.
 
-Every write of a micro-batch is keyed so that a replay changes nothing:
-published rows and rejects are written with dynamic partition overwrite by
-``(datadt, src_file)`` and ``src_file``, and audit rows by ``batch_id``.
+Each micro-batch is one feed load, named after the checkpoint and the batch. A batch that
+runs again writes the same folders if it had not been committed, and nothing if it had.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.plans.feeds import FeedLoadPaths, audit_rows, feed_paths, split_feed
-from tidewater.sinks.layout import write_hourly_partitions
+from tidewater.plans.feeds import load_feed_batch
+from tidewater.sources.text_files import number_lines, stream_lines
 
 LANDED_SCHEMA = "src_file string, line_no bigint, value string, landed_ts timestamp_ntz"
 
 
-def _publish_batch(batch: DataFrame, batch_id: int, paths: FeedLoadPaths) -> None:
-    batch.persist()  # three writes read it
-    try:
-        published, rejected, verdicts = split_feed(batch)
-        write_hourly_partitions(published, paths.published, ["datadt", "src_file"])
-        audit = audit_rows(verdicts, hours=0).withColumn("batch_id", F.lit(batch_id))
-        for rows, path, key in ((rejected, paths.rejected, "src_file"), (audit, paths.audit, "batch_id")):
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
-    finally:
-        batch.unpersist()
+def _start(
+    stream: DataFrame,
+    lines_of: Callable[[DataFrame], DataFrame],
+    root: str,
+    checkpoint_dir: str,
+    processing_time: str | None,
+) -> StreamingQuery:
+    stream_id = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint_dir).hex[:12]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        load_feed_batch(lines_of(batch), root, load=f"{stream_id}-{batch_id:012d}", expected_hours=0)
+
+    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
 
 def start_feed_stream(
@@ -39,26 +45,33 @@ def start_feed_stream(
     landing_dir: str,
     root: str,
     checkpoint_dir: str,
-    available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the feed stream from Parquet files landed under ``landing_dir``.
 
     Each landed file holds one feed file's lines ``(src_file, line_no, value,
-    landed_ts)``. With ``available_now`` the query processes what has landed and
-    stops; with ``processing_time`` it keeps polling.
+    landed_ts)``. The query processes what has landed and stops; with
+    ``processing_time`` it keeps polling.
     """
-    paths = feed_paths(root)
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: _publish_batch(df, bid, paths)).option(
-        "checkpointLocation", checkpoint_dir
-    )
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(reader.parquet(landing_dir), lambda batch: batch, root, checkpoint_dir, processing_time)
+
+
+def start_text_feed_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    root: str,
+    checkpoint_dir: str,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start the feed stream from the text files as the sender landed them.
+
+    Published lines keep their exact text: only a line feed ends a line, and a byte-order mark at
+    the start of a file stays part of its first line.
+    """
+    lines = stream_lines(spark, landing_dir, max_files_per_trigger)
+    return _start(lines, lambda batch: number_lines(batch, restore_marks=True), root, checkpoint_dir, processing_time)
