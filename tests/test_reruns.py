@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import split_dropping_trailing_empty
 from tidewater.plans import feeds, imports, sales, transactions
 from tidewater.sinks.layout import write_sized_by_count
+from tidewater.sources import incremental
 from tidewater.sources.database import SparkSqlSource
 from tidewater.sources.incremental import StateTable, read_committed, run_append_load, run_lastmodified_load
 
@@ -109,3 +110,37 @@ def test_append_loads_on_a_timestamp(spark, small_dir, scratch_dir):
 )
 def test_line_ranges_of_files(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_catch_up_merges_late_rows_and_later_runs_go_on(spark, scratch_dir, monkeypatch):
+    schema = "id long, at long, city string"
+
+    def source(rows: list[tuple]) -> SparkSqlSource:
+        return SparkSqlSource(spark, {"sales": spark.createDataFrame(rows, schema)})
+
+    def loaded() -> list[tuple]:
+        rows = read_committed(spark, log, "sales", spark.createDataFrame([], schema).schema, with_caught_up=True)
+        return sorted(map(tuple, rows.collect()))
+
+    log, target = f"{scratch_dir}/log", f"{scratch_dir}/data"
+    first, late, again = [(1, 10, "a"), (2, 20, None)], [(3, 15, "late"), (1, 10, "a")], [(2, 20, "b"), (4, 30, "d")]
+    run_append_load(spark, source(first), "sales", "at", "sales", log, target)
+    run_append_load(spark, source(first + late), "sales", "at", "sales", log, target)
+    assert loaded() == [(1, 10, "a", False), (2, 20, None, False)]
+
+    def catch_up(rows: list[tuple], rewind_to: int | None = None) -> None:
+        incremental.run_catch_up(spark, source(rows), "sales", "at", ["id"], "sales", log, target, rewind_to)
+
+    with monkeypatch.context() as stopped:  # its data is written, but not its commit
+        stopped.setattr(incremental, "commit_run", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            catch_up(first[:1] + late + again[:1])
+    assert len(loaded()) == 2
+    merged = [(1, 10, "a", False), (2, 20, "b", False), (3, 15, "late", True)]
+    for _ in range(2):
+        catch_up(first[:1] + late + again[:1])
+        assert loaded() == merged
+    run_append_load(spark, source(first[:1] + late + again), "sales", "at", "sales", log, target)
+    assert loaded() == [*merged, (4, 30, "d", False)]
+    catch_up([(5, 25, "e"), (4, 30, "dd"), (6, 5, "too old")], rewind_to=20)
+    assert loaded() == [*merged, (4, 30, "dd", False), (5, 25, "e", True)]

@@ -14,8 +14,9 @@ Modes:
   is fixed before the read) and becomes the next mark. Every version is kept, or
   the rows are merged into a snapshot by key (see ``merge_by_key``).
 
-Deletes, NULL check values and rows committed late below the mark are not seen;
-rewind the mark and merge to pick up late rows.
+Deletes, NULL check values and rows committed late below the mark are not seen.
+``run_catch_up`` picks up late rows: it rewinds the mark, merges what the source holds
+above it into the rows loaded so far, and tells which rows the earlier runs had passed over.
 """
 
 from __future__ import annotations
@@ -23,14 +24,19 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BooleanType, IntegralType, LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tidewater.operators.ranking import latest_per_key
 from tidewater.sources.database import Source
 from tidewater.sources.lake import read_if_written
 
+#: A run's rows are added to those of the runs before it, or take their place.
+COMMITTED, REBASED = "committed", "rebased"
+#: Marks rows that the appending runs had passed over.
+CAUGHT_UP = "caught_up"
+
 STATE_SCHEMA = StructType(
     [
         StructField("load", StringType()),
@@ -75,11 +81,15 @@ class StateTable:
         self.spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("append").json(self.root)
 
     def committed_mark(self, load: str, initial) -> str | None:
-        mark = None if initial is None else str(initial)
-        for e in self.entries(load):
-            if e["status"] == "committed" and e["high"] is not None:
-                mark = e["high"]
-        return mark
+        return _mark(self.entries(load), initial)
+
+
+def _mark(entries: list, initial) -> str | None:
+    mark = None if initial is None else str(initial)
+    for e in entries:
+        if e["status"] in (COMMITTED, REBASED) and e["high"] is not None:
+            mark = e["high"]
+    return mark
 
 
 def _pending(entries: list) -> tuple | None:
@@ -89,7 +99,7 @@ def _pending(entries: list) -> tuple | None:
         by_run.setdefault(e["run"], set()).add(e["status"])
         rows[(e["run"], e["status"])] = e
     for run in sorted(by_run, reverse=True):
-        if "committed" not in by_run[run]:
+        if not by_run[run] & {COMMITTED, REBASED}:
             return rows[(run, "pending")]
         break
     return None
@@ -102,18 +112,18 @@ def plan_run(state: StateTable, load: str, target: str, initial, compute_high) -
     if pending is not None:
         return RunPlan(load, pending["run"], pending["low"], pending["high"], pending["path"], True)
     run = max([e["run"] for e in entries], default=0) + 1
-    low = state.committed_mark(load, initial)
+    low = _mark(entries, initial)
     high = compute_high(low)
     path = f"{target}/run={run:06d}"
     state.record(load, run, "pending", low, None if high is None else str(high), None, path)
     return RunPlan(load, run, low, None if high is None else str(high), path, False)
 
 
-def commit_run(state: StateTable, plan: RunPlan, rows: int, advance: bool | None = None) -> None:
+def commit_run(state: StateTable, plan: RunPlan, rows: int, advance: bool | None = None, status: str = COMMITTED) -> None:
     """Record the run as committed. The mark moves to the run's high bound when
     ``advance`` (by default: when the run found rows)."""
     move = rows > 0 if advance is None else advance
-    state.record(plan.load, plan.run, "committed", plan.low, plan.high if move else plan.low, rows, plan.path)
+    state.record(plan.load, plan.run, status, plan.low, plan.high if move else plan.low, rows, plan.path)
 
 
 def append_rows(source: Source, relation: str, check: str, low, high, is_time: bool = False) -> DataFrame:
@@ -142,20 +152,71 @@ def run_append_load(
     that has a check value.
     """
     state = StateTable(spark, state_root)
+    highest, is_time = _highest(source, relation, check)
+    value = dt.datetime.fromisoformat if is_time else int
+
+    plan = plan_run(state, load, target, initial, lambda low: highest.first()[0])
+    if plan.high is None or (plan.low is not None and value(plan.high) <= value(plan.low)):
+        commit_run(state, plan, 0)
+        return plan
+    rows = append_rows(source, relation, check, plan.low, plan.high, is_time)
+    commit_run(state, plan, _write_run(rows, plan))
+    return plan
+
+
+def _highest(source: Source, relation: str, check: str) -> tuple[DataFrame, bool]:
+    """The greatest check value as text, and whether it is a time."""
     highest = source.small_query(f"SELECT MAX({check}) AS hi FROM {relation}")
     kind = highest.schema[0].dataType
     is_time = isinstance(kind, (TimestampType, TimestampNTZType))
     if not is_time and not isinstance(kind, IntegralType):
         raise ValueError(f"an append load needs an integer or timestamp check column; {check} is {kind.simpleString()}")
-    value = dt.datetime.fromisoformat if is_time else int
+    return highest.select(F.col("hi").cast("string")), is_time
 
-    plan = plan_run(state, load, target, initial, lambda low: highest.select(F.col("hi").cast("string")).first()[0])
-    if plan.high is None or (plan.low is not None and value(plan.high) <= value(plan.low)):
+
+def _write_run(rows: DataFrame, plan: RunPlan) -> int:
+    """Write a run's rows to its own folder and return their number, counted on the way."""
+    counted = Observation()
+    rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(plan.path)
+    return counted.get["rows"]
+
+
+def run_catch_up(
+    spark: SparkSession,
+    source: Source,
+    relation: str,
+    check: str,
+    keys: list[str],
+    load: str,
+    state_root: str,
+    target: str,
+    rewind_to=None,
+) -> RunPlan:
+    """Rewind an append load's mark and merge the source rows above it into those loaded so far.
+
+    ``rewind_to`` is the mark to go back to; without it the whole source is merged. The result has
+    one row per key, the source's row replacing the loaded one, and is written as the load's new
+    base: earlier runs stay on disk but no longer count, and later runs append to it. ``caught_up``
+    is true for keys that no appending run had loaded. A catch-up that stopped is done again as a
+    whole.
+    """
+    state = StateTable(spark, state_root)
+    highest, is_time = _highest(source, relation, check)
+    plan = plan_run(state, load, target, None, lambda low: highest.first()[0])
+    if plan.high is None:
         commit_run(state, plan, 0)
         return plan
-    rows = append_rows(source, relation, check, plan.low, plan.high, is_time)
-    rows.write.mode("overwrite").parquet(plan.path)
-    commit_run(state, plan, spark.read.parquet(plan.path).count())
+    found = append_rows(source, relation, check, rewind_to, plan.high, is_time)
+    loaded = read_committed(spark, state_root, load, found.schema, with_caught_up=True)
+    row = F.struct(*[F.col(c) for c in found.columns])
+    both = found.select(row.alias("row"), F.lit(True).alias("from_source"), F.lit(True).alias(CAUGHT_UP)).unionByName(
+        loaded.select(row.alias("row"), F.lit(False).alias("from_source"), CAUGHT_UP)
+    )
+    # A key is caught up unless some loaded row of it isn't.
+    merged = both.groupBy(*[F.col(f"row.{key}").alias(f"_{key}") for key in keys]).agg(
+        F.max_by("row", "from_source").alias("row"), F.min(CAUGHT_UP).alias(CAUGHT_UP)
+    )
+    commit_run(state, plan, _write_run(merged.select("row.*", CAUGHT_UP), plan), advance=True, status=REBASED)
     return plan
 
 
@@ -188,20 +249,24 @@ def run_lastmodified_load(
     state = StateTable(spark, state_root)
     plan = plan_run(state, load, target, initial, not_before_mark(cutoff, load))
     rows = lastmodified_rows(source, relation, check, plan.low, plan.high)
-    rows.write.mode("overwrite").parquet(plan.path)
-    commit_run(state, plan, spark.read.parquet(plan.path).count(), advance=True)
+    commit_run(state, plan, _write_run(rows, plan), advance=True)
     return plan
 
 
-def read_committed(spark: SparkSession, state_root: str, load: str, schema: StructType) -> DataFrame:
-    """The rows of every committed run of a load, as one dataset.
+def read_committed(
+    spark: SparkSession, state_root: str, load: str, schema: StructType, with_caught_up: bool = False
+) -> DataFrame:
+    """The rows of every committed run of a load since its last catch-up, as one dataset.
 
-    Folders of runs that have not committed are never read.
+    Folders of runs that have not committed are never read. ``with_caught_up`` adds the mark of
+    rows that the appending runs had passed over.
     """
-    paths = [e["path"] for e in StateTable(spark, state_root).entries(load) if e["status"] == "committed" and e["rows"]]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    columns = StructType([*schema, StructField(CAUGHT_UP, BooleanType())]) if with_caught_up else schema
+    done = [e for e in StateTable(spark, state_root).entries(load) if e["status"] in (COMMITTED, REBASED)]
+    base = max([e["run"] for e in done if e["status"] == REBASED], default=0)
+    paths = [e["path"] for e in done if e["rows"] and e["run"] >= base]
+    rows = spark.read.schema(columns).parquet(*paths) if paths else spark.createDataFrame([], columns)
+    return rows.withColumn(CAUGHT_UP, F.coalesce(CAUGHT_UP, F.lit(False))) if with_caught_up else rows
 
 
 def merge_by_key(base: DataFrame, delta: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
