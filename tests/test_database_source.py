@@ -51,6 +51,18 @@ def test_lake_splits_are_one_scan_and_quoted_table_names_stay(spark):
         assert "Union" not in split._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_text_cut_points_share_out_the_rows(spark):
+    cities = [f"{chr(97 + n % 20)}town{n % 3}" for n in range(400)] + ["b"] * 100 + [None, "", "it's"]
+    table = spark.createDataFrame([(c,) for c in cities], "city string")
+    src = database.SparkSqlSource(spark, {"t": table})
+    cuts = database.text_cut_points(src, "t", "city", 5)
+    assert len(cuts) == 4 and cuts == sorted(cuts)
+    preds = database.text_split_predicates("city", cuts)
+    sizes = [table.where(p).count() for p in preds]
+    assert sum(sizes) == len(cities) and max(sizes) < 0.4 * len(cities)
+    assert database.text_cut_points(src, "t", "city", 1) == database.text_cut_points(src, "(SELECT * FROM t WHERE 1 = 0) q", "city", 4) == []
+
+
 def test_numeric_predicates_partition_every_value(spark):
     preds = database.numeric_split_predicates("k", -5, 17, 6)
     values = spark.createDataFrame([(v,) for v in range(-20, 40)] + [(None,)], "k int")

@@ -96,22 +96,19 @@ def test_append_load_refuses_a_text_check_column(spark, small_dir, scratch_dir):
 
 
 def test_merge_job_rerun_after_stop_before_commit(spark, odd_dir, scratch_dir):
-    from tidewater.sinks.layout import publish_version, read_current
+    from tidewater.sinks.key_ranges import merge_into_snapshot, read_snapshot, start_snapshot
 
     src = im.lake_source(spark, odd_dir)
     base = scratch_dir
-    publish_version(im.base_snapshot(spark, odd_dir), f"{base}/snapshot")
+    start_snapshot(im.base_snapshot(spark, odd_dir), f"{base}/snapshot", "custid")
     im.run_lastmodified_merge(spark, src, "m", base, "2024-03-15 00:00:00")
     # The second run publishes its snapshot and stops before committing its mark.
     state = incremental.StateTable(spark, f"{base}/_state")
     plan = incremental.plan_run(state, "m", f"{base}/runs", None, lambda low: "2030-01-01 00:00:00")
     delta = incremental.lastmodified_rows(src, "cust_updates", "upddt", plan.low, plan.high)
     delta.write.mode("overwrite").parquet(plan.path)
-    merged = incremental.merge_by_key(
-        read_current(spark, f"{base}/snapshot"), spark.read.parquet(plan.path), ["custid"], ["upddt", "change_id"]
-    )
-    publish_version(merged, f"{base}/snapshot")
+    merge_into_snapshot(spark.read.parquet(plan.path), f"{base}/snapshot", ["upddt", "change_id"])
     # The rerun takes the pending bounds again and commits.
     im.run_lastmodified_merge(spark, src, "m", base, "2031-01-01 00:00:00")
     assert state.committed_mark("m", None) == "2030-01-01 00:00:00"
-    assert_same_rows(read_current(spark, f"{base}/snapshot"), odd_dir, im.CUSTOMER_LASTMODIFIED_MERGE_JOB_SQL)
+    assert_same_rows(read_snapshot(spark, f"{base}/snapshot"), odd_dir, im.CUSTOMER_LASTMODIFIED_MERGE_JOB_SQL)

@@ -245,3 +245,32 @@ def test_numbering_spreads_a_hot_group_over_partitions(spark):
     numbered = ranking.row_number_in_groups(df, ["g"], [F.col("s").desc_nulls_last(), F.col("id")], "rn")
     hot_numbers = sorted(r["rn"] for r in numbered.where("g = 1").select("rn").collect())
     assert hot_numbers == list(range(1, 3001))
+
+
+def test_a_crowded_key_is_split_over_tasks(spark):
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN 7 ELSE id END AS k")
+    totals = rows.groupBy("k").agg(F.count("*").alias("n"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = joins.join_per_key(rows, totals, ["k"])
+        tasks = [len(part) for part in joined.select("id").rdd.glom().collect()]
+        found = {r["id"]: (r["k"], r["n"]) for r in joined.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert joined.columns == ["id", "k", "n"]
+    assert found == {i: [(None, 1000), (7, 1000), (i, 1)][i % 3] for i in range(3000)}
+    assert sum(tasks) == 3000 and max(tasks) < 400
+    assert joins.join_per_key(rows.limit(0), totals, ["k"]).isEmpty()
+
+
+def test_a_long_chain_of_command_takes_few_rounds(spark, monkeypatch):
+    chain = spark.createDataFrame([(n, n - 1 if n else None) for n in range(41)], "employee_id long, manager_id long")
+    steps, checkpoint = [], type(chain).checkpoint
+    monkeypatch.setattr(type(chain), "checkpoint", lambda df, eager=True: steps.append(df) or checkpoint(df, eager))
+    found = {r["employee_id"]: tuple(r)[1:] for r in hierarchy.team_sizes(chain).collect()}
+    assert found == {n: (1, 40 - n) for n in range(40)}
+    assert len(steps) <= 2 + 6

@@ -93,3 +93,8 @@ def test_summary_of_no_records(spark, small_dir):
     assert [tuple(map(str, r)) for r in mms] == [("0.00", "1.00", "0.00")]
     sums = tx.sales_above_thresholds(spark, small_dir, state="No Such State").collect()
     assert [tuple(map(str, r)) for r in sums] == [("0.00", "0.00")]
+
+
+def test_customer_numbers_are_not_trimmed(spark):
+    lines = spark.createDataFrame([(f"{n},Ann,Kay,1,x",) for n in ("12", " 12", "12\t", "-3", "1.0", "9" * 30, "")], "value string")
+    assert [r["custno"] for r in tx.read_customer_file(lines).collect()] == [12, None, None, -3, None, None, None]

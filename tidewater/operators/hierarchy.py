@@ -1,10 +1,9 @@
 """Reporting hierarchies: chains to the top and sizes of the teams below.
 
-A hierarchy is an edge table ``(node, parent)``. Both operators are iterative Spark
-jobs whose loops are bounded by the logarithm of the node count (pointer jumping)
-or by the height of the hierarchy. Each iteration joins only the nodes that are still
-open and is checkpointed, so lineage stays short and a lost executor recomputes only
-the last step. Only counts reach the driver.
+A hierarchy is an edge table ``(node, parent)``. Both operators jump along doubled
+pointers, so the number of rounds grows with the logarithm of the hierarchy's height: a
+chain of 40 takes six. Each round is checkpointed, so lineage stays short and a lost
+executor recomputes only the last step. Only counts reach the driver.
 
 Cycles are allowed in the data: nodes whose chain runs into a cycle get no level
 and no top; team sizes of nodes on a cycle count every node reachable below them.
@@ -70,38 +69,35 @@ def chains_to_top(df: DataFrame, node: str = "employee_id", parent: str = "manag
 def team_sizes(df: DataFrame, node: str = "employee_id", parent: str = "manager_id") -> DataFrame:
     """Per node with at least one direct report: direct reports and all reports below.
 
-    Team sizes grow from the leaves upward: a node is settled once all its direct
-    reports are, and its size is one plus theirs. Each round passes the sizes of the
-    newly settled nodes to their parents, so settled teams are not read again. Nodes on a cycle never settle;
-    they are grouped by cycle (smallest node id on it, found by pointer jumping)
-    and every member's total is the rest of the cycle plus the settled teams that
-    hang off any member.
+    After ``r`` rounds a node knows how many nodes lie less than ``2**r`` levels below it,
+    itself included, and which one lies ``2**r`` levels above. It passes its count up there,
+    which adds the levels from ``2**r`` on. Counts meet as sums, so a manager of very many is no
+    bottleneck. Nodes that still have one above them after more levels than there are nodes run
+    into a cycle, and the nodes that they then point to are those on cycles. These are grouped by
+    cycle (smallest node id on it), and every member's total is the rest of the cycle plus the
+    teams that hang off any member.
     """
     shared_dir(df.sparkSession)
     edges = _edges(df, node, parent).checkpoint(eager=True)
     child = edges.where(F.col("p").isNotNull()).select(F.col("e").alias("c"), F.col("p").alias("par"))
     direct = child.groupBy("par").agg(F.count(F.lit(1)).alias("direct_reports"))
 
-    # size = nodes in the team including the node itself, for settled nodes.
-    nodes = edges.join(direct, edges["e"] == direct["par"], "left").select(
-        "e", "p", F.coalesce("direct_reports", F.lit(0)).alias("open_reports"), F.lit(0).cast("bigint").alias("below")
-    )
-    settled = []
-    while True:
-        nodes = nodes.checkpoint(eager=True)
-        fresh = nodes.where("open_reports = 0").select("e", "p", (F.col("below") + 1).alias("size"))
-        waiting = nodes.where("open_reports > 0")
-        if fresh.isEmpty():
+    state = edges.select("e", F.col("p").alias("anc"), F.lit(1).cast("bigint").alias("size")).checkpoint(eager=True)
+    for _ in range(_max_rounds(state.count())):
+        below = state.where("anc is not null")
+        if below.isEmpty():
             break
-        settled.append(fresh.select("e", "size"))
-        news = fresh.groupBy(F.col("p").alias("to")).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("more"))
-        nodes = waiting.join(news, waiting["e"] == news["to"], "left").select(
-            "e",
-            "p",
-            (F.col("open_reports") - F.coalesce("n", F.lit(0))).alias("open_reports"),
-            (F.col("below") + F.coalesce("more", F.lit(0))).alias("below"),
+        more = below.groupBy(F.col("anc").alias("to")).agg(F.sum("size").alias("more"))
+        ahead = below.select(F.col("e").alias("at"), F.col("anc").alias("next"))
+        state = (
+            state.join(more, state["e"] == more["to"], "left")
+            .join(ahead, state["anc"] == ahead["at"], "left")
+            .select("e", F.col("next").alias("anc"), (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"))
+            .checkpoint(eager=True)
         )
-    sizes = reduce(DataFrame.union, settled) if settled else edges.limit(0).select("e", F.lit(0).cast("bigint").alias("size"))
+    on_cycles = state.where("anc is not null").select(F.col("anc").alias("e")).distinct()
+    waiting = edges.join(on_cycles, "e", "left_semi")
+    sizes = state.join(on_cycles, "e", "left_anti").select("e", "size")
 
     settled_totals = direct.join(sizes, direct["par"] == sizes["e"], "inner").select(
         F.col("par").alias(node), "direct_reports", (F.col("size") - 1).alias("total_reports")

@@ -2,19 +2,53 @@
 
 All joins are equi-joins. Spark picks broadcast or sort-merge join from size
 statistics and adaptive execution revises the choice at run time from the real
-shuffle sizes; a hot join key on the large side is split by adaptive skew-join
-handling.
+shuffle sizes. Where rows meet figures of their own group, one group may hold a third
+of all rows: ``join_per_key`` finds such keys and splits them itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ON_MISSING = ("error", "null", "drop")
 
+#: Rows of one key that stay together in a join, as a share of all rows. Larger keys are split.
+SHARE_PER_TASK = 0.001
+
+
+def join_per_key(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of rows to a table with one row per key, where NULL keys match each other.
+
+    A key with more than ``SHARE_PER_TASK`` of all rows is dealt into shares by a hash of the whole
+    row, and its table row is repeated for each share. At most 1,000 keys are that large, and they
+    have at most 2,000 shares, so the table hardly grows. ``rows`` is read three times; rows that are
+    equal in every column stay together.
+    """
+    limit = max(1, int(rows.count() * SHARE_PER_TASK))
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / limit).cast("int").alias("_shares"))
+    named = [F.col(key).alias(f"_key{n}") for n, key in enumerate(keys)]
+    large = rows.sparkSession.createDataFrame(
+        counts.where("_shares > 1").select(*named, "_shares").collect(), counts.select(*named, "_shares").schema
+    )
+
+    def with_shares(side: DataFrame) -> DataFrame:
+        same = reduce(and_, [side[key].eqNullSafe(large[f"_key{n}"]) for n, key in enumerate(keys)])
+        return side.join(F.broadcast(large), same, "left").withColumn("_shares", F.coalesce("_shares", F.lit(1))).drop(*large.columns[:-1])
+
+    dealt = with_shares(rows).withColumn("_share", F.pmod(F.xxhash64(*rows.columns), F.col("_shares").cast("bigint"))).drop("_shares")
+    repeated = with_shares(table).select(
+        *[F.col(c).alias(f"_table_{c}") if c in keys else F.col(c) for c in table.columns],
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_shares").cast("bigint") - 1)).alias("_table_share"),
+    )
+    same = reduce(and_, [dealt[key].eqNullSafe(repeated[f"_table_{key}"]) for key in keys])
+    joined = dealt.join(repeated, same & (dealt["_share"] == repeated["_table_share"]))
+    return joined.drop("_share", "_table_share", *[f"_table_{key}" for key in keys])
+
 
 def lookup_literal_map(
     df: DataFrame, key: str, mapping: Mapping[str, float | int], out: str, on_missing: str = "error"

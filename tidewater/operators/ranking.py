@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import join_per_key
 from tidewater.session import shared_dir
 
 _POS = "_pos"
@@ -143,7 +144,7 @@ def row_number_in_groups(
     if with_group_size:
         aggs.append(F.count(F.lit(1)).alias("_gsize"))
     gstats = pos.groupBy(*group_cols).agg(*aggs)
-    joined = _null_safe_join(pos, gstats, group_cols)
+    joined = join_per_key(pos, gstats, group_cols)
     return joined.withColumn(out, (F.col(_POS) - F.col("_gfirst") + 1).cast("int")).drop(_POS, "_gfirst")
 
 

@@ -27,7 +27,8 @@ from tidewater.sinks.delimited import (
     write_csv,
     write_delimited,
 )
-from tidewater.sinks.layout import publish_version, read_current, read_partitioned
+from tidewater.sinks.key_ranges import merge_into_snapshot, read_snapshot, start_snapshot
+from tidewater.sinks.layout import read_partitioned
 from tidewater.sources import incremental
 from tidewater.sources.database import Source, SparkSqlSource, row_count, split_read, sql_literal
 from tidewater.sources.lake import read_table
@@ -402,16 +403,15 @@ def customer_merge_by_key(
 ) -> DataFrame:
     """Upsert the change rows of ``[low, cutoff)`` into the customer snapshot, one row per custid.
 
-    The merged snapshot is published as a new table version.
+    The key ranges with changes are published as a new version; the others stay as they are.
     """
     src = source or lake_source(spark, data_dir)
     root = table_root or new_run_dir(spark, "customer_snapshot")
     if table_root is None:
-        publish_version(base_snapshot(spark, data_dir), root)
+        start_snapshot(base_snapshot(spark, data_dir), root, "custid")
     delta = incremental.lastmodified_rows(src, "cust_updates", "upddt", low, cutoff)
-    merged = incremental.merge_by_key(read_current(spark, root), delta, ["custid"], ["upddt", "change_id"])
-    publish_version(merged, root)
-    return read_current(spark, root)
+    merge_into_snapshot(delta, root, ["upddt", "change_id"])
+    return read_snapshot(spark, root)
 
 
 def _merge_sql(where: str) -> str:
@@ -436,18 +436,18 @@ def run_lastmodified_merge(
     root: str,
     cutoff,
     initial=None,
-) -> str:
+) -> int:
     """One run of the saved last-modified merge load: read ``[mark, cutoff)`` of the change
-    table, merge it into the current snapshot by custid, publish a new version, commit."""
+    table, merge it into the current snapshot by custid, publish the changed key ranges, commit.
+    Returns how many ranges were rewritten."""
     state = incremental.StateTable(spark, f"{root}/_state")
     plan = incremental.plan_run(state, load, f"{root}/runs", initial, incremental.not_before_mark(cutoff, load))
     delta = incremental.lastmodified_rows(source, "cust_updates", "upddt", plan.low, plan.high)
     delta.write.mode("overwrite").parquet(plan.path)
     staged = spark.read.parquet(plan.path)
-    merged = incremental.merge_by_key(read_current(spark, f"{root}/snapshot"), staged, ["custid"], ["upddt", "change_id"])
-    version = publish_version(merged, f"{root}/snapshot")
+    rewritten = merge_into_snapshot(staged, f"{root}/snapshot", ["upddt", "change_id"])
     incremental.commit_run(state, plan, staged.count(), advance=True)
-    return version
+    return rewritten
 
 
 def customer_lastmodified_merge_job(
@@ -467,7 +467,7 @@ def customer_lastmodified_merge_job(
     base = root or new_run_dir(spark, "customer_merge_job")
     state = incremental.StateTable(spark, f"{base}/_state")
     if state.entries("customer_merge") == []:
-        publish_version(base_snapshot(spark, data_dir), f"{base}/snapshot")
+        start_snapshot(base_snapshot(spark, data_dir), f"{base}/snapshot", "custid")
     if cutoffs is None:
         last = src.small_query("SELECT MAX(upddt) AS hi FROM cust_updates").first()[0]
         cutoffs = ["2024-03-08 00:00:00", "2024-03-15 00:00:00", "2024-03-22 00:00:00"]
@@ -477,7 +477,7 @@ def customer_lastmodified_merge_job(
         mark = state.committed_mark("customer_merge", None)
         if mark is None or datetime.datetime.fromisoformat(c) >= datetime.datetime.fromisoformat(mark):
             run_lastmodified_merge(spark, src, "customer_merge", base, c)
-    return read_current(spark, f"{base}/snapshot")
+    return read_snapshot(spark, f"{base}/snapshot")
 
 
 CUSTOMER_LASTMODIFIED_MERGE_JOB_SQL = _merge_sql("true")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import hierarchy, joins, ranking
+from tidewater.operators.joins import join_per_key
 from tidewater.session import new_run_dir
 from tidewater.sinks.layout import publish_version, read_current
 from tidewater.sources.lake import read_table
@@ -156,9 +157,8 @@ def staff_dept_min_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's lowest salary attached to its employees; NULL departments drop out."""
     staff = _staff(spark, data_dir)
     mins = staff.groupBy("department_id").agg(F.min("salary").alias("min_sal"))
-    return staff.join(mins, "department_id", "inner").select(
-        "employee_id", "department_id", "last_name", "salary", "min_sal"
-    )
+    in_departments = staff.where(F.col("department_id").isNotNull()).select("employee_id", "department_id", "last_name", "salary")
+    return join_per_key(in_departments, mins, ["department_id"])
 
 
 STAFF_DEPT_MIN_SALARY_SQL = """
@@ -435,11 +435,8 @@ def staff_dept_and_job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = _staff(spark, data_dir)
     dept = staff.groupBy("department_id").agg(F.sum("salary").cast("bigint").alias("dept_salary"))
     job = staff.groupBy("job_id").agg(F.sum("salary").cast("bigint").alias("job_salary"))
-    d = dept.withColumnRenamed("department_id", "_d")
-    with_dept = staff.join(d, staff["department_id"].eqNullSafe(d["_d"]), "inner").drop("_d")
-    return with_dept.join(job, "job_id", "inner").select(
-        "employee_id", "department_id", "job_id", "salary", "dept_salary", "job_salary"
-    )
+    paid = staff.select("employee_id", "department_id", "job_id", "salary")
+    return join_per_key(join_per_key(paid, dept, ["department_id"]), job, ["job_id"])
 
 
 STAFF_DEPT_AND_JOB_TOTALS_SQL = """

@@ -491,8 +491,10 @@ def read_customer_file(lines: DataFrame) -> DataFrame:
     """
     text_schema = CUSTOMER_FILE_SCHEMA.replace("custno BIGINT", "custno STRING")
     parsed = lines.select(F.from_csv(F.col("value"), text_schema, _PLAIN_CSV).alias("r")).select("r.*")
+    # A cast would trim the field first, and " 12" is not a number in this file.
+    number = F.when(F.col("custno").rlike(r"^[+-]?[0-9]+\z"), F.col("custno").try_cast("bigint"))
     return parsed.select(
-        F.col("custno").try_cast("bigint").alias("custno"), "firstname", "lastname", "age", "profession"
+        number.alias("custno"), "firstname", "lastname", "age", "profession"
     )
 
 
@@ -508,7 +510,7 @@ def customer_file_sql_prefix(spark: SparkSession, data_dir: str, prefix: str = "
 
 
 CUSTOMER_FILE_SQL_PREFIX_SQL = """
-SELECT try_cast(nullif(f[1], '') AS BIGINT) AS custno, nullif(f[2], '') AS firstname, nullif(f[3], '') AS lastname,
+SELECT CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN try_cast(f[1] AS BIGINT) END AS custno, nullif(f[2], '') AS firstname, nullif(f[3], '') AS lastname,
        nullif(f[4], '') AS age, nullif(f[5], '') AS profession
 FROM (SELECT string_split(value, ',') AS f FROM cust_lines)
 WHERE starts_with(nullif(f[3], ''), 'Ka')"""

@@ -14,8 +14,10 @@ Split rules:
 - Numeric column: cut ``[lo, hi]`` into ``n`` ranges of near-equal width; the first
   range is open below and also takes NULL keys, the last is open above, so every
   row lands in exactly one split whatever the bounds.
-- Text column: the source returns ``n - 1`` cut points from its own ordering of the
-  distinct values; ranges are half-open, the first also takes NULL.
+- Text column: the source counts its rows by the first characters of the text and
+  returns ``n - 1`` cut points between them, in its own ordering; ranges are half-open,
+  the first also takes NULL. Nothing is sorted but those beginnings. Lake tables need
+  no cut points.
 - A free-form query is wrapped as ``(query) q`` and the ranges apply outside it,
   so no placeholder token is needed and OR filters inside it keep their meaning.
 
@@ -29,9 +31,6 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tidewater.operators.ranking import global_positions
 
 
 def sql_literal(value) -> str:
@@ -110,12 +109,6 @@ class JdbcSource:
         """A query whose result is a handful of rows (bounds, counts, cut points)."""
         return self.spark.read.jdbc(self.url, f"({sql}) small_q", properties=self._props())
 
-    def values_at(self, values: str, ranks: list[int]) -> list[str]:
-        """The values of ``v`` in a relation at the given places of the database's own ordering."""
-        wanted = ", ".join(map(str, ranks))
-        numbered = f"(SELECT v, ROW_NUMBER() OVER (ORDER BY v) AS rn FROM {values}) r"
-        return [row[0] for row in self.small_query(f"SELECT v FROM {numbered} WHERE rn IN ({wanted}) ORDER BY v").collect()]
-
     @staticmethod
     def timestamp_literal(value) -> str:
         """A timestamp literal in standard SQL."""
@@ -148,11 +141,6 @@ class SparkSqlSource:
     def small_query(self, sql: str) -> DataFrame:
         return self.spark.sql(self._sql(sql))
 
-    def values_at(self, values: str, ranks: list[int]) -> list[str]:
-        """The values of ``v`` in a relation at the given places of Spark's ordering, numbered by many tasks."""
-        numbered = global_positions(self.small_query(f"SELECT v FROM {values}"), [F.col("v")], "rn")
-        return sorted((row["v"] for row in numbered.where(F.col("rn").isin(ranks)).collect()), key=str.encode)
-
     @staticmethod
     def timestamp_literal(value) -> str:
         """A local timestamp literal without zone, so no session time zone shifts it."""
@@ -179,19 +167,20 @@ def row_count(source: Source, relation: str) -> int:
     return int(source.small_query(f"SELECT COUNT(*) AS n FROM {relation}").first()[0])
 
 
-def text_cut_points(source: Source, relation: str, column: str, n: int) -> list[str]:
-    """``n - 1`` cut points spread over the source's ordering of the distinct values."""
+def text_cut_points(source: Source, relation: str, column: str, n: int, prefix: int = 4) -> list[str]:
+    """At most ``n - 1`` cut points that divide the rows into near-equal shares.
+
+    Rows are counted by the first ``prefix`` characters, so values that begin alike stay in one
+    range. The source does the counting and the cutting; only the cut points come back.
+    """
     if n <= 1:
         return []
-    distinct = f"(SELECT DISTINCT {column} AS v FROM {relation} WHERE {column} IS NOT NULL) d"
-    total = int(source.small_query(f"SELECT COUNT(*) AS n FROM {distinct}").first()[0])
-    if total == 0:
-        return []
-    ranks = sorted({max(1, (total * i) // n + 1) for i in range(1, n)})
-    ranks = [r for r in ranks if 1 < r <= total]
-    if not ranks:
-        return []
-    return source.values_at(distinct, ranks)
+    start = f"SUBSTR({column}, 1, {prefix})"
+    counts = f"SELECT {start} AS v, COUNT(*) AS n FROM {relation} WHERE {column} IS NOT NULL GROUP BY {start}"
+    before = "(SUM(n) OVER (ORDER BY v) - n)"
+    shares = f"SELECT v, FLOOR({before} * {n} / SUM(n) OVER ()) AS share FROM ({counts}) counts"
+    firsts = source.small_query(f"SELECT MIN(v) AS v FROM ({shares}) shares GROUP BY share ORDER BY share").collect()
+    return [row[0] for row in firsts[1:]]
 
 
 def split_read(
@@ -212,7 +201,8 @@ def split_read(
         raise ValueError("more than one split needs a split column")
     if split_by is None or num_splits == 1:
         df = source.read(relation)
-        preds = None
+    elif text_column and isinstance(source, SparkSqlSource):
+        df = source.read(relation)  # its files are read in parallel anyway
     elif text_column:
         preds = text_split_predicates(split_by, text_cut_points(source, relation, split_by, num_splits))
         df = source.read(relation, preds)
