@@ -30,7 +30,7 @@ def test_split_read_sends_one_predicate_per_split():
     src.read("customer", preds)
     url, table, sent, props = spark.read.calls[0]
     assert (url, table, sent) == ("jdbc:example://db/retail", "customer", preds)
-    assert props == {"fetchsize": "3000", "user": "reader", "password": "not-a-secret"}
+    assert props == {"fetchsize": "3000", "preferTimestampNTZ": "true", "user": "reader", "password": "not-a-secret"}
 
 
 def test_small_queries_are_wrapped_as_subqueries():

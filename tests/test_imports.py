@@ -6,6 +6,7 @@ import pytest
 from helpers import assert_same_rows
 
 from tidewater.plans import imports as im
+from tidewater.sinks.layout import read_current
 from tidewater.sources import database, incremental
 
 CASES = [
@@ -16,6 +17,7 @@ CASES = [
     (im.customer_query_import, im.CUSTOMER_QUERY_IMPORT_SQL),
     (im.customer_full_import, im.CUSTOMER_TABLE_SQL),
     (im.import_count_reconcile, im.IMPORT_COUNT_RECONCILE_SQL),
+    (im.source_database_import, im.SOURCE_DATABASE_IMPORT_SQL),
     (im.customer_import_compressed, im.CUSTOMER_TABLE_SQL),
     (im.customer_import_custom_delimiters, im.CUSTOMER_IMPORT_CUSTOM_DELIMITERS_SQL),
     (im.customer_import_null_tokens, im.CUSTOMER_IMPORT_NULL_TOKENS_SQL),
@@ -112,3 +114,20 @@ def test_merge_job_rerun_after_stop_before_commit(spark, odd_dir, scratch_dir):
     im.run_lastmodified_merge(spark, src, "m", base, "2031-01-01 00:00:00")
     assert state.committed_mark("m", None) == "2030-01-01 00:00:00"
     assert_same_rows(read_snapshot(spark, f"{base}/snapshot"), odd_dir, im.CUSTOMER_LASTMODIFIED_MERGE_JOB_SQL)
+
+
+def test_a_database_is_copied_as_the_source_describes_it(spark, scratch_dir, monkeypatch):
+    tables = {"b": spark.createDataFrame([(1, "x"), (None, "y")], "k int, v string"), "empty": spark.createDataFrame([], "t timestamp_ntz")}
+
+    def copied() -> set[tuple]:
+        return {tuple(r) for r in im.source_database_import(spark, "", scratch_dir, database.SparkSqlSource(spark, tables)).collect()}
+
+    first = {("b", "k", 1, "int", 2, 2, 1), ("b", "v", 2, "string", 2, 2, 0), ("empty", "t", 1, "timestamp_ntz", 0, 0, 0)}
+    assert copied() == first
+    tables["b"] = spark.createDataFrame([(7, None, 1.5)], "k int, v string, w double")
+    tables["new"] = spark.createDataFrame([(1,)], "id long")
+    assert {row[:2] for row in copied()} == {("b", "k"), ("b", "v"), ("b", "w"), ("empty", "t"), ("new", "id")}
+    monkeypatch.setattr(im, "row_count", lambda *_: 5)
+    with pytest.raises(im.ImportCountMismatch):
+        copied()
+    assert [tuple(r) for r in read_current(spark, f"{scratch_dir}/b").collect()] == [(7, None, 1.5)]

@@ -16,7 +16,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType
 
 from tidewater.session import new_run_dir
 from tidewater.sinks.delimited import (
@@ -28,7 +28,7 @@ from tidewater.sinks.delimited import (
     write_delimited,
 )
 from tidewater.sinks.key_ranges import merge_into_snapshot, read_snapshot, start_snapshot
-from tidewater.sinks.layout import read_partitioned
+from tidewater.sinks.layout import publish_version, read_partitioned
 from tidewater.sources import incremental
 from tidewater.sources.database import Source, SparkSqlSource, row_count, split_read, sql_literal
 from tidewater.sources.lake import read_table
@@ -43,10 +43,6 @@ def lake_source(spark: SparkSession, data_dir: str, names: list[str] | None = No
     return SparkSqlSource(spark, {n: read_table(spark, data_dir, n) for n in (names or SOURCE_TABLES)})
 
 
-def _schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    return read_table(spark, data_dir, name).schema
-
-
 class ImportCountMismatch(RuntimeError):
     """The written import does not hold as many rows as the source."""
 
@@ -144,7 +140,7 @@ def customer_full_import(
     src = source or lake_source(spark, data_dir)
     out = target or new_run_dir(spark, "customer_full_import")
     write_csv(split_read(src, "cust_master", "custid", num_splits), out, mode="overwrite")
-    written = read_csv(spark, out, _schema(spark, data_dir, "cust_master"))
+    written = read_csv(spark, out, src.read("cust_master").schema)
     reconcile(src, "cust_master", written)
     return written
 
@@ -159,7 +155,7 @@ def import_count_reconcile(
     src = source or lake_source(spark, data_dir)
     out = target or new_run_dir(spark, "import_count_reconcile")
     write_csv(src.read("cust_master"), f"{out}/data", mode="overwrite")
-    written = read_csv(spark, f"{out}/data", _schema(spark, data_dir, "cust_master"))
+    written = read_csv(spark, f"{out}/data", src.read("cust_master").schema)
     src_rows, tgt_rows = row_count(src, "cust_master"), written.count()
     report = spark.createDataFrame(
         [(src_rows, tgt_rows, src_rows == tgt_rows)], "source_rows bigint, target_rows bigint, matched boolean"
@@ -170,6 +166,63 @@ def import_count_reconcile(
     return spark.read.schema(report.schema).json(f"{out}/reconcile")
 
 
+def copy_table(source: Source, table: str, target: str, num_splits: int = 8) -> list[tuple]:
+    """Copy one source table into the lake as the table's new version; returns a row for each column.
+
+    The source tells the columns and their types. It is read in ranges of its first integer column,
+    if it has one. The new version only takes the place of the earlier one once it has as many rows
+    as the source.
+    """
+    schema = source.read(table).schema
+    split_by = next((field.name for field in schema if isinstance(field.dataType, IntegralType)), None)
+    source_rows = row_count(source, table)
+    figures = {}
+
+    def check(written: DataFrame) -> None:
+        nulls = [F.count_if(F.col(f"`{field.name}`").isNull()) for field in schema]
+        target_rows, *figures["nulls"] = written.agg(F.count(F.lit(1)), *nulls).first()
+        if target_rows != source_rows:
+            raise ImportCountMismatch(f"{table}: source has {source_rows} rows, target has {target_rows}")
+
+    publish_version(split_read(source, table, split_by, num_splits if split_by else 1), target, check=check)
+    return [
+        (table, field.name, n + 1, field.dataType.simpleString(), source_rows, source_rows, figures["nulls"][n])
+        for n, field in enumerate(schema)
+    ]
+
+
+def source_database_import(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Source | None = None
+) -> DataFrame:
+    """Copy every table of the source database into the lake and report each column of each copy.
+
+    Tables, columns and types are learned from the source at run time, so a new table or column is
+    part of the next run. Copies lie in ``target`` under the table's name (``read_current``).
+    """
+    src = source or lake_source(spark, data_dir, [*SOURCE_TABLES, "staff", "depts"])
+    out = target or new_run_dir(spark, "source_database")
+    columns = [row for table in src.table_names() for row in copy_table(src, table, f"{out}/{table}")]
+    return spark.createDataFrame(
+        columns,
+        "table_name string, column_name string, position int, column_type string, "
+        "source_rows bigint, target_rows bigint, target_nulls bigint",
+    )
+
+
+def _column_report_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, c.column_name, c.ordinal_position AS position,
+       CASE c.data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+            ELSE lower(c.data_type) END AS column_type,
+       (SELECT count(*) FROM {table}) AS source_rows, (SELECT count(*) FROM {table}) AS target_rows,
+       (SELECT count(*) FROM {table}) - n.filled AS target_nulls
+FROM (SELECT column_name, ordinal_position, data_type FROM information_schema.columns WHERE table_name = '{table}') c
+JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE filled) n USING (column_name)"""
+
+
+SOURCE_DATABASE_IMPORT_SQL = " UNION ALL ".join(map(_column_report_sql, [*SOURCE_TABLES, "staff", "depts"]))
+
+
 IMPORT_COUNT_RECONCILE_SQL = """
 SELECT count(*) AS source_rows, count(*) AS target_rows, true AS matched FROM cust_master"""
 
@@ -181,7 +234,7 @@ def customer_import_compressed(
     src = source or lake_source(spark, data_dir)
     out = target or new_run_dir(spark, "customer_import_gzip")
     write_csv(src.read("cust_master"), out, mode="overwrite", compression="gzip")
-    return read_csv(spark, out, _schema(spark, data_dir, "cust_master"))
+    return read_csv(spark, out, src.read("cust_master").schema)
 
 
 DELIMITED_COLUMNS = ["custid", "firstname", "city", "age", "transactamt"]
@@ -287,7 +340,7 @@ def customer_hourly_slice_import(
         rows = src.read("cust_txns", [f"createdt = DATE {sql_literal(day)} AND hr = {int(h)}"])
         # Written to the hour's own folder, so an hour that has become empty is emptied there too.
         rows.drop("createdt", "hr").write.mode("overwrite").parquet(f"{out}/createdt={day}/hr={int(h)}")
-    schema = _schema(spark, data_dir, "cust_txns")
+    schema = src.read("cust_txns").schema
     return read_partitioned(spark, out, schema).select(*schema.fieldNames())
 
 
@@ -360,7 +413,7 @@ def customer_append_increment(
     incremental.run_append_load(
         spark, src, "cust_master", "custid", "customer_append", f"{base}/_state", f"{base}/data", initial=last_value
     )
-    return incremental.read_committed(spark, f"{base}/_state", "customer_append", _schema(spark, data_dir, "cust_master"))
+    return incremental.read_committed(spark, f"{base}/_state", "customer_append", src.read("cust_master").schema)
 
 
 CUSTOMER_APPEND_INCREMENT_SQL = "SELECT * FROM cust_master WHERE custid > 100"
@@ -381,7 +434,7 @@ def customer_changes_since(
         spark, src, "cust_updates", "upddt", "customer_changes", f"{base}/_state", f"{base}/data", cutoff, initial=last_value
     )
     return incremental.read_committed(
-        spark, f"{base}/_state", "customer_changes", _schema(spark, data_dir, "cust_updates")
+        spark, f"{base}/_state", "customer_changes", src.read("cust_updates").schema
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,12 +112,19 @@ def current_version_path(spark: SparkSession, table_root: str) -> str | None:
     return row["path"] if row else None
 
 
-def publish_version(df: DataFrame, table_root: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version of the table, then switch the table to it."""
+def publish_version(
+    df: DataFrame, table_root: str, fmt: str = "parquet", check: Callable[[DataFrame], None] | None = None
+) -> str:
+    """Write ``df`` as a new version of the table, then switch the table to it.
+
+    ``check`` gets the written rows before the switch; when it raises, the table stays as it was.
+    """
     spark = df.sparkSession
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{table_root}/version={version}"
     df.write.mode("errorifexists").format(fmt).save(path)
+    if check:
+        check(spark.read.schema(df.schema).format(fmt).load(path))
     entry = spark.createDataFrame([(version, path, time.strftime("%Y-%m-%dT%H:%M:%S"))], _log_schema())
     entry.coalesce(1).write.mode("append").json(f"{table_root}/{_LOG}")
     return path

@@ -89,9 +89,17 @@ class JdbcSource:
     driver: str | None = None
     fetchsize: int = 10_000
     extra: dict = field(default_factory=dict)
+    #: Lists the database's own tables. The default suits MySQL; other databases name the schema in another way.
+    catalog_query: str = (
+        "SELECT table_name FROM information_schema.tables WHERE table_type = 'BASE TABLE' AND table_schema = DATABASE()"
+    )
+
+    def table_names(self) -> list[str]:
+        return sorted(row[0] for row in self.small_query(self.catalog_query).collect())
 
     def _props(self) -> dict:
-        props = {"fetchsize": str(self.fetchsize), **self.extra}
+        # Times in the source have no zone, and none is made up for them.
+        props = {"fetchsize": str(self.fetchsize), "preferTimestampNTZ": "true", **self.extra}
         if self.user is not None:
             props["user"] = self.user
         if self.password is not None:
@@ -127,6 +135,9 @@ class SparkSqlSource:
         for name, df in self.tables.items():
             df.createOrReplaceTempView(self._prefix + name)
 
+    def table_names(self) -> list[str]:
+        return sorted(self.tables)
+
     def _sql(self, text: str) -> str:
         out = text
         for name in sorted(self.tables, key=len, reverse=True):
