@@ -83,3 +83,9 @@ def test_repaired_conversations(spark):
     assert sums[4] == hashlib.sha256(b"user:One.\nassistant:Two.").hexdigest()
     assert sums[3] == sums[5] == hashlib.sha256(b"").hexdigest()
     assert chats.repair_conversations(table.limit(0)).count() == 0
+
+
+def test_no_conversations():
+    nothing = np.array([], np.int64)
+    edits = chats.cheapest_edits(nothing, nothing, nothing, chats._arcs(chats.GRAMMAR))
+    assert not any(map(len, edits))

@@ -142,7 +142,7 @@ def cheapest_edits(
         following = np.where(to_state, rank[to_layer], _UNREACHED)
         least = following.min(axis=2)
         best = to_state & (following == least[:, :, None])
-        _, ranked = np.unique(rank * (rank.max() + 1) + least, return_inverse=True)
+        _, ranked = np.unique(rank * (rank.max(initial=0) + 1) + least, return_inverse=True)
         rank = ranked.reshape(rank.shape)
         to_state = np.any(best[:, :, :, None] & to_state[to_layer], axis=2)
         to_layer = to_layer[to_layer, best.argmax(axis=2)]
@@ -152,7 +152,7 @@ def cheapest_edits(
     lowest = np.full(rank.shape, np.iinfo(np.int64).max)
     pointer = np.arange(rank.size).reshape(rank.shape)
     for number, arc in enumerate(arcs):
-        behind = letters[arc.letter] * (rank.max() + 1) + rank[step[arc], arc.after]
+        behind = letters[arc.letter] * (rank.max(initial=0) + 1) + rank[step[arc], arc.after]
         better = is_open[arc] & (behind < lowest[:, arc.state])
         lowest[better, arc.state] = behind[better]
         chosen[better, arc.state] = number
