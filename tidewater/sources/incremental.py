@@ -74,7 +74,7 @@ class StateTable:
         if df is None:
             return []
         # One load's log has one or two rows per run: small and bounded by runs.
-        return df.where(F.col("load") == load).orderBy("run", "status").collect()
+        return sorted(df.where(F.col("load") == load).collect(), key=lambda entry: (entry["run"], entry["status"]))
 
     def record(self, load: str, run: int, status: str, low, high, rows: int | None, path: str) -> None:
         row = (load, run, status, low, high, rows, path, dt.datetime.now().isoformat(timespec="seconds"))
