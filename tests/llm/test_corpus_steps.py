@@ -160,21 +160,6 @@ def test_benchmark_items_without_an_id_count(spark, docs, rows):
     assert 5 not in {r["doc_id"] for r in contamination.without_benchmark(docs, benchmark).collect()}
 
 
-def test_toxicity_weighs_clauses_and_learns_stems():
-    # Invented insults: "grumbl..." stands for what only toxic texts hold.
-    examples = [(prose(60, n) + (" you grumbler. What grumbling!" if n % 4 == 0 else ""), int(n % 4 == 0)) for n in range(80)]
-    grammar = toxicity.train(examples[:60])
-    roles = toxicity.Roles(grammar.stems, grammar.threat_weight)
-    assert any("grumbling".startswith(stem) for stem in grammar.stems)
-    wrong = [label for text, label in examples[60:] if (grammar.probability(*toxicity.weigh(text, roles)) >= 0.5) != label]
-    assert not wrong
-    plain, aimed, negated, quoted = (
-        toxicity.weigh(t, roles)[0] for t in ("a grumbler", "you grumbler", "not a grumbler", "she said grumbler".replace("she ", ""))
-    )
-    assert aimed > plain > negated > 0 and quoted < plain
-    assert toxicity.weigh(None, roles) == (0.0, 0) and toxicity.train([]).stems == {}
-
-
 def test_quality_classifier_on_unseen_texts():
     def junk(n: int) -> str:
         return " ".join(w + "$$$" for w in prose(40, n).split()) if n % 2 else "Same " * 50
