@@ -67,23 +67,22 @@ def test_fingerprint_groups_match_all_pairs(docs, rows):
     assert found[15]["fingerprint"] == "0" * 16
 
 
-@pytest.mark.parametrize("max_bits", [0, 1, 2])
-def test_links_find_every_close_fingerprint(spark, max_bits):
+@pytest.mark.parametrize("crowded", [near_duplicates.CROWDED, 12, 1])
+@pytest.mark.parametrize("max_bits", [1, 2])
+def test_links_find_every_close_fingerprint(spark, monkeypatch, max_bits, crowded):
+    monkeypatch.setattr(near_duplicates, "CROWDED", crowded)
     draw = random.Random(5)
     centre = draw.getrandbits(63)
     prints = {centre} | {centre ^ (1 << a) ^ (1 << b) for a, b in (draw.sample(range(63), 2) for _ in range(60))}
     prints |= {draw.getrandbits(63) for _ in range(60)}
-    points = spark.createDataFrame([(p, n) for n, p in enumerate(sorted(prints))], "fp long, node long")
-    near = {r["fp"] for r in near_duplicates._meeting_on_the_grid(points.select("fp")).collect()}
-    close = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 2]
-    assert {p for pair in close for p in pair} <= near
-    if max_bits:
-        links = near_duplicates._links(points, max_bits)
-        groups = {r["node"]: r["component"] for r in connected_components(links).collect()}
-        nodes = {p: n for n, p in enumerate(sorted(prints))}
-        linked = [(nodes[a], nodes[b]) for a, b in close if (a ^ b).bit_count() <= max_bits]
-        assert set(groups) == {n for pair in linked for n in pair}
-        assert all(groups[a] == groups[b] for a, b in linked)
+    nodes = {p: n for n, p in enumerate(sorted(prints))}
+    points = spark.createDataFrame([*nodes.items()], "fp long, node long")
+    close = [(nodes[a], nodes[b]) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= max_bits]
+    links = near_duplicates._links(points, max_bits)
+    assert {tuple(sorted(r)) for r in links.collect()} <= {tuple(sorted(pair)) for pair in close}
+    groups = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert set(groups) == {n for pair in close for n in pair}
+    assert all(groups[a] == groups[b] for a, b in close)
 
 
 def test_components_of_a_long_chain(spark):

@@ -7,10 +7,11 @@ group is everything that links reach.
 Links are found without comparing fingerprints pairwise. The fingerprint is cut into 32 segments
 of two bits, and the number of set bits per segment is a point on a grid. The Manhattan distance of
 two points never exceeds the number of differing bits, so fingerprints that link are at most two
-steps apart and meet in a cell at most one step from each. Fingerprints that are alone in all their
-cells have no link. For the others the same meeting is repeated with exact bits: two fingerprints
-that differ from a common value in at most one bit each differ in at most two. At most 65
-fingerprints can meet at a value, so no meeting grows with the corpus.
+steps apart and meet in a cell at most one step from each. Those that meet are compared bit by bit.
+
+Few fingerprints share a cell by chance, but nothing bounds how many can. Where a cell is crowded, its
+fingerprints meet at exact values instead: two that differ from a common value in at most one bit
+each differ in at most two, and no more than 65 can meet at one.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from tidewater.sources.lake import read_table
 
 _BLOCK = 65_536
 _EVEN_BITS = 0x5555555555555555
+#: A grid cell with more fingerprints is crowded.
+CROWDED = 64
 
 
 def simhash(text: bytes | None, shingle_words: int = 3) -> int:
@@ -64,8 +67,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(scan, schema)
 
 
-def _meeting_on_the_grid(fps: DataFrame) -> DataFrame:
-    """Fingerprints that share a grid cell, at one step or none, with another fingerprint.
+def _grid_meetings(fps: DataFrame) -> DataFrame:
+    """Return ``(cell, fp, n)`` for all cells, at one step or none from their fingerprints, that ``n`` > 1 share.
 
     ``home`` packs the number of set bits (0, 1 or 2) of the 32 segments into fields of two bits.
     A step changes one field by one: between 0 and 1 it flips the field's lower bit, between 1
@@ -92,30 +95,45 @@ def _meeting_on_the_grid(fps: DataFrame) -> DataFrame:
         )
         .where("cell is not null")
     )
-    shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cell")
-    return cells.join(shared, "cell", "left_semi").select("fp").distinct()
+    shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return cells.join(shared, "cell")
 
 
-def _links(points: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``(a, b)`` between the nodes of ``points(fp, node)`` whose fingerprints meet.
+def _links_in_cells(met: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``(a, b)`` between fingerprints of the same cell, each compared with the others there."""
+    members = met.groupBy("cell").agg(F.collect_list("fp").alias("members"))
+    return members.select("members", F.explode("members").alias("a")).select(
+        "a", F.explode(F.expr(f"filter(members, b -> b > a and bit_count(a ^ b) <= {max_bits})")).alias("b")
+    )
+
+
+def _links_at_values(fps: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``(a, b)`` between fingerprints that meet at a value.
 
     Every fingerprint goes to its own value and to the 64 values that differ from it in one bit.
     All that meet at a value link to one of them, so no pair within the meeting is written out.
     """
-    values = points.select(
-        "node", "fp", F.explode(F.expr("transform(sequence(-1, 63), b -> if(b < 0, fp, fp ^ shiftleft(1L, b)))")).alias("value")
+    values = fps.select(
+        "fp", F.explode(F.expr("transform(sequence(-1, 63), b -> if(b < 0, fp, fp ^ shiftleft(1L, b)))")).alias("value")
     )
-    met = values.groupBy("value").agg(F.collect_list(F.struct("node", "fp")).alias("members")).where("size(members) > 1")
+    met = values.groupBy("value").agg(F.collect_list("fp").alias("members")).where("size(members) > 1")
     # With one bit allowed, only the fingerprint that equals the value is that close to all others.
-    hub = "array_min(members)" if max_bits == 2 else "get(filter(members, m -> m.fp = value), 0)"
-    return (
-        met.select(F.expr(hub).alias("hub"), F.explode("members").alias("m"))
-        .where(F.expr(f"bit_count(hub.fp ^ m.fp) between 1 and {max_bits}"))
-        .select(F.col("hub.node").alias("a"), F.col("m.node").alias("b"))
-        .distinct()
+    hub = "array_min(members)" if max_bits == 2 else "get(filter(members, m -> m = value), 0)"
+    return met.select(F.expr(hub).alias("a"), F.explode("members").alias("b")).where(
+        f"bit_count(a ^ b) between 1 and {max_bits}"
     )
 
 
+def _links(points: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``(a, b)`` between the nodes of ``points(fp, node)``, enough to connect all within ``max_bits``."""
+    met = stored(_grid_meetings(points.select("fp")), "grid-meetings")
+    crowded = met.where(F.col("n") > CROWDED).select("fp").distinct()
+    links = _links_in_cells(met.where(F.col("n") <= CROWDED), max_bits).union(_links_at_values(crowded, max_bits)).distinct()
+    for end in ("a", "b"):
+        links = links.join(points.select(F.col("fp").alias(end), F.col("node").alias(f"node_{end}")), end)
+    return links.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -132,8 +150,7 @@ def near_duplicate_groups(
     points = stored(found.groupBy("fp").agg(F.min("id").alias("node")), "fingerprint-nodes")
     groups = points.select(F.col("fp").alias("group_fp"), F.col("node").alias("component_id"))
     if max_bits:
-        near = _meeting_on_the_grid(points.where("node is not null").select("fp"))
-        components = connected_components(_links(points.join(near, "fp"), max_bits))
+        components = connected_components(_links(points.where("node is not null"), max_bits))
         groups = (
             points.join(components, "node", "left")
             .select(F.col("fp").alias("group_fp"), F.coalesce("component", "node").alias("component_id"))
