@@ -182,10 +182,14 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = 6000, id_col: str = "doc_id") -> list[Rule]:
-    """Learn rules from the statistics of up to ``rows`` labelled documents; none without bad ones."""
+    """Learn rules from the statistics of up to ``rows`` labelled documents; none without bad ones.
+
+    Of rows that repeat an id, the one with the smallest statistics counts.
+    """
     chosen = docs.join(F.broadcast(labelled_ids(labels, "quality", rows, id_col)), id_col).select(id_col, "text", "_label")
     figures = [F.expr(value).alias(name) for name, value in FIGURES.items()]
-    found = text_counts(chosen).where("n_words > 0").select(id_col, "_label", *figures).collect()
+    counted = text_counts(chosen).where("n_words > 0").select(id_col, F.struct("_label", *figures).alias("_row"))
+    found = counted.groupBy(id_col).agg(F.min("_row").alias("_row")).select(id_col, "_row.*").collect()
     found.sort(key=lambda row: row[id_col])
     table = {name: np.array([row[name] for row in found], dtype=float) for name in FIGURES}
     return learn_rules(table, np.array([row["_label"] == 0 for row in found], dtype=bool))

@@ -23,9 +23,10 @@ def labelled_texts(
     """Up to ``rows`` texts with their 0/1 label, none of them held out, in a repeatable order.
 
     The sample is bounded so that the driver can learn from it whatever the corpus holds; texts
-    over ``max_chars`` characters only train nothing, they are scored like all others.
+    over ``max_chars`` characters only train nothing, they are scored like all others. Of rows that
+    repeat an id, the text that sorts first counts.
     """
     chosen = labelled_ids(labels, label, rows, id_col)
     texts = docs.select(F.col(id_col), F.col("text").alias("_text")).where(F.length("_text") <= max_chars)
-    found = texts.join(F.broadcast(chosen), id_col).select(id_col, "_text", "_label").collect()
-    return [(row["_text"], row["_label"]) for row in sorted(found, key=lambda row: (row[id_col], row["_text"]))]
+    known = texts.join(F.broadcast(chosen), id_col).groupBy(id_col).agg(F.min("_text").alias("_text"), F.max("_label").alias("_label"))
+    return [(row["_text"], row["_label"]) for row in sorted(known.collect(), key=lambda row: row[id_col])]
