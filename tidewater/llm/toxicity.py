@@ -93,7 +93,7 @@ def clauses(text: str) -> Iterator[list[str]]:
 
 def _stems(word: str) -> list[str]:
     """The beginnings of a word that may be the stem of an insult."""
-    shortest = _MIN_UNSPACED if _UNSPACED_RUN.match(word) else _MIN_STEM
+    shortest = _MIN_STEM if word.isascii() or not _UNSPACED_RUN.match(word) else _MIN_UNSPACED
     return [word[:size] for size in range(shortest, min(len(word), _MAX_STEM) + 1)]
 
 
@@ -107,14 +107,24 @@ class Roles(dict):
         super().__init__()
         self.stems = grammar.stems
         self.lengths = sorted({len(s) for s in self.stems}, reverse=True)
-        self.inner = re.compile("|".join(map(re.escape, sorted(grammar.inner)))) if grammar.inner else None
+        self.inner = grammar.inner
+        self.inner_lengths = sorted({len(s) for s in self.inner}, reverse=True)
+        self.inner_starts = {s[:_MIN_INNER] for s in self.inner}
+
+    def within(self, word: str) -> str | None:
+        """The first stem that stands within a word, after its beginning."""
+        places = range(1, len(word) - _MIN_INNER + 1)
+        if self.inner_starts.isdisjoint([word[at : at + _MIN_INNER] for at in places]):
+            return None
+        parts = (word[at : at + n] for at in places for n in self.inner_lengths)
+        return next((part for part in parts if part in self.inner), None)
 
     def __missing__(self, word: str) -> tuple[str, float] | None:
         role = None
         if stem := next((word[:n] for n in self.lengths if word[:n] in self.stems), None):
             role = ("insult", self.stems[stem])
-        elif self.inner and (found := self.inner.search(word)):
-            role = ("insult", self.stems[found.group()])
+        elif stem := self.within(word):
+            role = ("insult", self.stems[stem])
         else:
             starts = (word[:2], word[:1]) if _UNSPACED_RUN.match(word) else (word,)
             if name := next((_ROLE_OF[start] for start in starts if start in _ROLE_OF), None):
@@ -189,13 +199,14 @@ def learn_stems(examples: list[tuple[str, int]]) -> tuple[dict[str, float], set[
         return a * math.log(a / (a + b) / share) + (b * math.log(b / (a + b) / (1 - share)) if b else 0.0)
 
     # One text that repeats a word is no evidence: a stem needs several toxic texts.
-    wanted = [s for s in toxic if documents[s] >= 3 and evidence(s) >= _MIN_EVIDENCE]
+    wanted = {s: found for s in toxic if documents[s] >= 3 and (found := evidence(s)) >= _MIN_EVIDENCE}
     vocabulary = [sorted(c) for c in counts]
-    clean_words = " ".join(vocabulary[0])
+    within_clean = " ".join([word[1:] for word in vocabulary[0]])
     stems: dict[str, float] = {}
     while wanted:
-        best = max(wanted, key=lambda s: (evidence(s), len(s), s))
+        best = max(wanted, key=lambda s: (wanted[s], len(s), s))
         stems[best] = weight(best)
+        changed = {best}
         for label, into in ((0, clean), (1, toxic)):
             for at in range(bisect_left(vocabulary[label], best), len(vocabulary[label])):
                 word = vocabulary[label][at]
@@ -204,8 +215,12 @@ def learn_stems(examples: list[tuple[str, int]]) -> tuple[dict[str, float], set[
                 n = counts[label].pop(word, 0)
                 for stem in _stems(word):
                     into[stem] -= n
-        wanted = [s for s in wanted if evidence(s) >= _MIN_EVIDENCE]
-    inner = {s for s in stems if len(s) >= _MIN_INNER and not re.search(rf"(?<=\S){re.escape(s)}", clean_words)}
+                    changed.add(stem)
+        for stem in changed & wanted.keys():
+            wanted[stem] = evidence(stem)
+            if wanted[stem] < _MIN_EVIDENCE:
+                del wanted[stem]
+    inner = {s for s in stems if len(s) >= _MIN_INNER and s not in within_clean}
     return stems, inner
 
 
