@@ -23,6 +23,7 @@ from tidewater.llm import (
     url_filters,
 )
 from tidewater.llm.components import connected_components
+from tidewater.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = "ba ke li mo nu ra se ti vo zu den gar hol pim tor".split()
@@ -85,6 +86,13 @@ def test_links_find_every_close_fingerprint(spark, monkeypatch, max_bits, crowde
     assert all(groups[a] == groups[b] for a, b in close)
 
 
+def test_exploded_fingerprints_are_never_broadcast(spark):
+    points = stored(spark.range(100).selectExpr("xxhash64(id) as fp", "id as node"), "points")
+    plan = near_duplicates._grid_meetings(points.select("fp"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(150))
     random.Random(3).shuffle(order)

@@ -96,7 +96,8 @@ def _grid_meetings(fps: DataFrame) -> DataFrame:
         .where("cell is not null")
     )
     shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return cells.join(shared, "cell")
+    # Spark takes exploded rows to be as few as those they came from, and would broadcast them all.
+    return cells.join(shared.hint("merge"), "cell")
 
 
 def _links_in_cells(met: DataFrame, max_bits: int) -> DataFrame:
