@@ -88,9 +88,10 @@ def test_links_find_every_close_fingerprint(spark, monkeypatch, max_bits, crowde
 
 def test_exploded_fingerprints_are_never_broadcast(spark):
     points = stored(spark.range(100).selectExpr("xxhash64(id) as fp", "id as node"), "points")
-    plan = near_duplicates._grid_meetings(points.select("fp"))._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan
-    assert "Broadcast" not in plan
+    for joined in (near_duplicates._grid_meetings(points.select("fp")), near_duplicates._links(points, 2)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert "Broadcast" not in plan
 
 
 def test_components_of_a_long_chain(spark):

@@ -131,7 +131,8 @@ def _links(points: DataFrame, max_bits: int) -> DataFrame:
     crowded = met.where(F.col("n") > CROWDED).select("fp").distinct()
     links = _links_in_cells(met.where(F.col("n") <= CROWDED), max_bits).union(_links_at_values(crowded, max_bits)).distinct()
     for end in ("a", "b"):
-        links = links.join(points.select(F.col("fp").alias(end), F.col("node").alias(f"node_{end}")), end)
+        nodes = points.select(F.col("fp").alias(end), F.col("node").alias(f"node_{end}"))
+        links = links.join(nodes.hint("merge"), end)
     return links.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
