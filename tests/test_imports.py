@@ -131,3 +131,19 @@ def test_a_database_is_copied_as_the_source_describes_it(spark, scratch_dir, mon
     with pytest.raises(im.ImportCountMismatch):
         copied()
     assert [tuple(r) for r in read_current(spark, f"{scratch_dir}/b").collect()] == [(7, None, 1.5)]
+
+
+def test_later_runs_read_only_days_that_can_hold_new_rows(spark, scratch_dir):
+    rows = spark.range(96).selectExpr("id", "timestamp_ntz'2024-03-01 00:00:00' + make_dt_interval(0, int(id)) AS at")
+    rows.selectExpr("*", "to_date(at) AS day").write.partitionBy("day").parquet(f"{scratch_dir}/source")
+    kept = spark.read.schema("id long, at timestamp_ntz, day date").parquet(f"{scratch_dir}/source")
+    state, target = f"{scratch_dir}/state", f"{scratch_dir}/data"
+    for hours, new in ((30, 30), (30, 0), (80, 50)):
+        source = database.SparkSqlSource(spark, {"t": kept.where(f"id < {hours}")})
+        plan = incremental.run_append_load(spark, source, "t", "at", "l", state, target, day_column="day")
+        assert new == 0 or spark.read.parquet(plan.path).count() == new
+    later = incremental.append_rows(source, "t", "at", "2024-03-02 05:00:00", "2024-03-04 07:00:00", True, day_column="day")
+    assert later.columns == ["id", "at"]
+    scan = later._jdf.queryExecution().executedPlan().toString()
+    assert "day" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(r[0] for r in incremental.read_committed(spark, state, "l", rows.schema).select("id").collect()) == [*range(80)]

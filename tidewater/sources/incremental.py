@@ -78,7 +78,9 @@ class StateTable:
 
     def record(self, load: str, run: int, status: str, low, high, rows: int | None, path: str) -> None:
         row = (load, run, status, low, high, rows, path, dt.datetime.now().isoformat(timespec="seconds"))
-        self.spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("append").json(self.root)
+        # Literals, since rows handed over from Python would start a Python worker for every entry.
+        entry = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, STATE_SCHEMA, strict=True)]
+        self.spark.range(0, 1, 1, 1).select(*entry).write.mode("append").json(self.root)
 
     def committed_mark(self, load: str, initial) -> str | None:
         return _mark(self.entries(load), initial)
@@ -126,13 +128,23 @@ def commit_run(state: StateTable, plan: RunPlan, rows: int, advance: bool | None
     state.record(plan.load, plan.run, status, plan.low, plan.high if move else plan.low, rows, plan.path)
 
 
-def append_rows(source: Source, relation: str, check: str, low, high, is_time: bool = False) -> DataFrame:
-    """Source rows with ``low < check <= high`` (``low`` NULL means no lower bound)."""
-    literal = source.timestamp_literal if is_time else str
-    cond = [f"{check} <= {literal(high)}"]
+def _above(source: Source, check: str, low, is_time: bool, day_column: str | None) -> str:
+    """The condition ``check > low``, which on a time also names the days that can meet it."""
+    if not is_time:
+        return f"{check} > {low}"
+    days = f" AND {day_column} >= DATE '{dt.datetime.fromisoformat(str(low)).date()}'" if day_column else ""
+    return f"{check} > {source.timestamp_literal(low)}{days}"
+
+
+def append_rows(
+    source: Source, relation: str, check: str, low, high, is_time: bool = False, day_column: str | None = None
+) -> DataFrame:
+    """Source rows with ``low < check <= high`` (``low`` NULL means no lower bound), without the ``day_column``."""
+    cond = [f"{check} <= {source.timestamp_literal(high) if is_time else high}"]
     if low is not None:
-        cond.append(f"{check} > {literal(low)}")
-    return source.read(relation, [" AND ".join(cond)])
+        cond.append(_above(source, check, low, is_time, day_column))
+    rows = source.read(relation, [" AND ".join(cond)])
+    return rows.drop(day_column) if day_column else rows
 
 
 def lastmodified_rows(source: Source, relation: str, check: str, low, cutoff) -> DataFrame:
@@ -144,22 +156,38 @@ def lastmodified_rows(source: Source, relation: str, check: str, low, cutoff) ->
 
 
 def run_append_load(
-    spark: SparkSession, source: Source, relation: str, check: str, load: str, state_root: str, target: str, initial=None
+    spark: SparkSession,
+    source: Source,
+    relation: str,
+    check: str,
+    load: str,
+    state_root: str,
+    target: str,
+    initial=None,
+    day_column: str | None = None,
 ) -> RunPlan:
     """One run of an append load on an integer or timestamp check column; returns the run's plan.
 
     ``initial`` is the mark before the first run; without it the first run takes every row
-    that has a check value.
+    that has a check value. ``day_column`` names a source column that holds the day of a timestamp
+    check column and isn't loaded itself. Where the source is partitioned by it, a run reads
+    the days from the mark's on, not the whole source.
     """
     state = StateTable(spark, state_root)
     highest, is_time = _highest(source, relation, check)
     value = dt.datetime.fromisoformat if is_time else int
 
-    plan = plan_run(state, load, target, initial, lambda low: highest.first()[0])
+    def high(low):
+        if low is None:
+            return highest.first()[0]
+        newer = f"{relation} WHERE {_above(source, check, low, is_time, day_column)}"
+        return _highest(source, newer, check)[0].first()[0] or low
+
+    plan = plan_run(state, load, target, initial, high)
     if plan.high is None or (plan.low is not None and value(plan.high) <= value(plan.low)):
         commit_run(state, plan, 0)
         return plan
-    rows = append_rows(source, relation, check, plan.low, plan.high, is_time)
+    rows = append_rows(source, relation, check, plan.low, plan.high, is_time, day_column)
     commit_run(state, plan, _write_run(rows, plan))
     return plan
 
