@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tidewater.plans import imports, sales, staff, transactions
 from tidewater.sources import incremental
+from tidewater.sources.database import SparkSqlSource
 
 
 def plan_text(df: DataFrame) -> str:
@@ -68,3 +69,18 @@ def test_merge_uses_partial_aggregation_not_a_sort_per_key(spark, small_dir):
     plan = plan_text(incremental.merge_by_key(base, delta, ["custid"], ["upddt", "change_id"]))
     assert "Window" not in plan
     assert "partial_max_by" in plan
+
+
+def test_catch_up_of_a_whole_source_moves_no_loaded_values(spark, scratch_dir, monkeypatch):
+    log, target, plans = f"{scratch_dir}/log", f"{scratch_dir}/data", []
+    source = SparkSqlSource(spark, {"sales": spark.createDataFrame([(1, 10, "a")], "id long, at long, city string")})
+    incremental.run_append_load(spark, source, "sales", "at", "sales", log, target)
+    write = incremental._write_run
+
+    def planned(rows, *args, **kwargs) -> int:
+        plans.append(plan_text(rows))
+        return write(rows, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "_write_run", planned)
+    incremental.run_catch_up(spark, source, "sales", "at", ["id"], "sales", log, target)
+    assert len(plans) == 1 and "ReadSchema: struct<id:bigint,caught_up:boolean>" in plans[0]

@@ -144,3 +144,17 @@ def test_catch_up_merges_late_rows_and_later_runs_go_on(spark, scratch_dir, monk
     assert loaded() == [*merged, (4, 30, "d", False)]
     catch_up([(5, 25, "e"), (4, 30, "dd"), (6, 5, "too old")], rewind_to=20)
     assert loaded() == [*merged, (4, 30, "dd", False), (5, 25, "e", True)]
+
+
+def test_catch_up_keeps_rows_the_source_has_lost(spark, scratch_dir):
+    schema = "id long, at long, city string"
+    log, target = f"{scratch_dir}/log", f"{scratch_dir}/data"
+    lost, still_there = [(None, 10, "no id"), (1, 20, "a"), (1, 20, "a")], [(2, 30, None), (2, 30, None)]
+    source = SparkSqlSource(spark, {"sales": spark.createDataFrame(lost + still_there, schema)})
+    run_append_load(spark, source, "sales", "at", "sales", log, target)
+    source = SparkSqlSource(spark, {"sales": spark.createDataFrame([*still_there, (3, 5, "late"), (3, 5, "late")], schema)})
+    plan = incremental.run_catch_up(spark, source, "sales", "at", ["id"], "sales", log, target)
+    rows = read_committed(spark, log, "sales", spark.createDataFrame([], schema).schema, with_caught_up=True)
+    expected = {(None, 10, "no id", False), (1, 20, "a", False), (2, 30, None, False), (3, 5, "late", True)}
+    assert rows.count() == 4 and set(map(tuple, rows.collect())) == expected
+    assert {e["rows"] for e in StateTable(spark, log).entries("sales") if e["run"] == plan.run} == {None, 4}

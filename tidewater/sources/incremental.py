txn_nightly_append_catchup: the catch-up merges loaded rows without their values

Symptom: the catch-up that follows the nightly loads spills to disk while it merges the source into the loaded rows.
Evidence: it sorted and shuffled both sides in full, though the source's row replaces the loaded one. Spark's event log over 2.8 million transactions (6 local cores, 1 GB heap, two loads and a catch-up) shows 517 MB spilled and 427 MB shuffled by the merge.
Fix: when the whole source is merged, loaded rows take part with their key and mark only. Rows that the source has lost are found afterwards and kept as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1326 -> 1289 s, shuffle 6.03 -> 4.16 GB, spill 0.30 -> 0.00 GB, read 4.19 -> 3.73 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 973 -> 671 MB; at 6 GB of input CPU 5260 -> 4475 s, shuffle 36.06 -> 24.98 GB, spill 21.63 -> 13.45 GB, read 24.80 -> 22.11 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 1242 -> 906 MB; with hot keys, at 1 GB of input CPU 1704 -> 1314 s, shuffle 6.01 -> 4.14 GB, spill 0.30 -> 0.00 GB, read 4.20 -> 3.73 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 973 -> 671 MB.

@@ -202,10 +202,10 @@ def _highest(source: Source, relation: str, check: str) -> tuple[DataFrame, bool
     return highest.select(F.col("hi").cast("string")), is_time
 
 
-def _write_run(rows: DataFrame, plan: RunPlan) -> int:
+def _write_run(rows: DataFrame, plan: RunPlan, mode: str = "overwrite") -> int:
     """Write a run's rows to its own folder and return their number, counted on the way."""
     counted = Observation()
-    rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(plan.path)
+    rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(plan.path)
     return counted.get["rows"]
 
 
@@ -236,16 +236,28 @@ def run_catch_up(
         return plan
     found = append_rows(source, relation, check, rewind_to, plan.high, is_time)
     loaded = read_committed(spark, state_root, load, found.schema, with_caught_up=True)
-    row = F.struct(*[F.col(c) for c in found.columns])
-    both = found.select(row.alias("row"), F.lit(True).alias("from_source"), F.lit(True).alias(CAUGHT_UP)).unionByName(
-        loaded.select(row.alias("row"), F.lit(False).alias("from_source"), CAUGHT_UP)
-    )
-    # A key is caught up unless some loaded row of it isn't.
-    merged = both.groupBy(*[F.col(f"row.{key}").alias(f"_{key}") for key in keys]).agg(
+    row, key_columns = F.struct(*[F.col(c) for c in found.columns]).alias("row"), [F.col(key).alias(f"_{key}") for key in keys]
+    new = found.select(*key_columns, row, F.lit(True).alias("from_source"), F.lit(True).alias(CAUGHT_UP))
+    old = loaded.select(*key_columns, row, F.lit(False).alias("from_source"), CAUGHT_UP)
+    # The whole source replaces nearly all loaded rows, so these are merged without their values.
+    both = new.unionByName(old.withColumn("row", F.lit(None)) if rewind_to is None else old)
+    gone = Observation()
+    merged = _one_per_key(both, keys).observe(gone, F.count_if(F.col("row").isNull()).alias("keys"))
+    rows = _write_run(merged.where("row is not null").select("row.*", CAUGHT_UP), plan)
+    if gone.get["keys"]:
+        # The source has lost some rows; those loaded before stay.
+        written = spark.read.schema(found.schema).parquet(plan.path).select(*keys)
+        kept = old.join(written, [F.col(f"_{key}").eqNullSafe(F.col(key)) for key in keys], "left_anti")
+        rows += _write_run(_one_per_key(kept, keys).select("row.*", CAUGHT_UP), plan, mode="append")
+    commit_run(state, plan, rows, advance=True, status=REBASED)
+    return plan
+
+
+def _one_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the source's row if there is one. A key is caught up unless some loaded row of it isn't."""
+    return rows.groupBy(*[f"_{key}" for key in keys]).agg(
         F.max_by("row", "from_source").alias("row"), F.min(CAUGHT_UP).alias(CAUGHT_UP)
     )
-    commit_run(state, plan, _write_run(merged.select("row.*", CAUGHT_UP), plan), advance=True, status=REBASED)
-    return plan
 
 
 def not_before_mark(cutoff, load: str):
