@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from tidewater.plans import feeds
 from tidewater.sources.text_files import read_lines
+from tidewater.streaming import feed_stream
 
 
 def test_line_numbers_across_splits(spark, scratch_dir):
@@ -39,3 +41,23 @@ def test_byte_order_marks_stay(spark, scratch_dir):
     for name, text in texts.items():
         lines = [r["value"] for r in sorted(rows, key=lambda r: r["line_no"]) if r["src_file"] == name]
         assert lines == text.removesuffix("\n").split("\n")
+
+
+def test_a_micro_batch_has_its_lines_counted_once(spark, scratch_dir, monkeypatch):
+    landing, leaves = f"{scratch_dir}/landing", []
+    os.makedirs(landing)
+    # A made-up feed file with a byte-order mark, a carriage return and a blank line.
+    with open(f"{landing}/insure_2024030100.txt", "wb") as landed:
+        landed.write("\ufeffa\r\n\n b \nTRL|4\n".encode())
+    load = feed_stream.load_feed_batch
+
+    def watched(lines, *args, **kwargs):
+        paths = load(lines, *args, **kwargs)
+        leaves.extend(lines.select("*")._jdf.queryExecution().withCachedData().collectLeaves().mkString("|||").split("|||"))
+        return paths
+
+    monkeypatch.setattr(feed_stream, "load_feed_batch", watched)
+    feed_stream.start_text_feed_stream(spark, landing, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert sum("_first_line" in leaf.splitlines()[0] for leaf in leaves) == 1
+    rows = feeds.read_published(spark, feeds.feed_paths(f"{scratch_dir}/out")).orderBy("line_no")
+    assert [(row.line_no, row.value) for row in rows.collect()] == [(1, "\ufeffa\r"), (2, ""), (3, " b ")]

@@ -29,14 +29,8 @@ def _origin() -> list[Column]:
     return [F.col(f"_metadata.{field}").alias(name) for name, field in _ORIGIN.items()]
 
 
-def number_lines(scanned: DataFrame, name_only: bool = True, file_col: str = "src_file", restore_marks: bool = False) -> DataFrame:
-    """Give scanned lines their file and 1-based line number, instead of the ``_ORIGIN`` columns.
-
-    Spark's reader drops a byte-order mark at the start of a file. ``restore_marks`` puts it back:
-    the file is then three bytes longer than its lines. Sizes of compressed files tell nothing
-    about their lines, so it only suits uncompressed ones.
-    """
-    extra = [c for c in scanned.columns if c != "value" and c not in _ORIGIN]
+def split_starts(scanned: DataFrame) -> DataFrame:
+    """Per file split, the id and number of its first line, and whether its file began with a byte-order mark."""
     tagged = scanned.withColumn("_id", F.monotonically_increasing_id())
     blocks = tagged.groupBy("_path", "_block", "_size").agg(
         F.min("_id").alias("_first_id"),
@@ -47,9 +41,28 @@ def number_lines(scanned: DataFrame, name_only: bool = True, file_col: str = "sr
     before = per_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     # The last line may lack its line feed.
     has_mark = (F.col("_size") - F.sum("_bytes").over(per_file)).isin(2, 3)
-    starts = blocks.select(
+    return blocks.select(
         "_path", "_block", "_first_id", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).alias("_first_line"), has_mark.alias("_mark")
     )
+
+
+def number_lines(
+    scanned: DataFrame,
+    name_only: bool = True,
+    file_col: str = "src_file",
+    restore_marks: bool = False,
+    starts: DataFrame | None = None,
+) -> DataFrame:
+    """Give scanned lines their file and 1-based line number, instead of the ``_ORIGIN`` columns.
+
+    Spark's reader drops a byte-order mark at the start of a file. ``restore_marks`` puts it back:
+    the file is then three bytes longer than its lines. Sizes of compressed files tell nothing
+    about their lines, so it only suits uncompressed ones. A caller that reads the numbered lines
+    several times can persist their ``split_starts`` and pass them, so lines are counted once.
+    """
+    extra = [c for c in scanned.columns if c != "value" and c not in _ORIGIN]
+    tagged = scanned.withColumn("_id", F.monotonically_increasing_id())
+    starts = split_starts(scanned) if starts is None else starts
     line_no = (F.col("_first_line") + F.col("_id") - F.col("_first_id")).cast("bigint")
     value = F.when(F.col("_mark") & (line_no == 1), F.concat(F.lit("\ufeff"), F.col("value"))).otherwise(F.col("value"))
     # One row per file split: bounded by the number of splits, not by the data.
