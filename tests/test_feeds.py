@@ -139,3 +139,12 @@ def test_stream_of_many_small_files_lists_them_with_few_tasks_and_reads_them_onc
     assert sum(progress["numInputRows"] for progress in query.recentProgress) == 400
     published = feeds.read_published(spark, feeds.feed_paths(f"{tmp_path}/out"))
     assert sorted(row["value"] for row in published.collect()) == sorted(f"P{n}" for n in range(200))
+
+
+def test_a_load_that_expects_no_hours_reads_no_earlier_audit(spark, scratch_dir, monkeypatch):
+    feeds.load_feed_batch(_file(spark, "2024030107", 4), scratch_dir, expected_hours=0)
+    with monkeypatch.context() as unread:
+        unread.setattr(feeds, "_audit_log", lambda *_: 1 / 0)
+        paths = feeds.load_feed_batch(_file(spark, "2024030108", 9), scratch_dir, expected_hours=0)
+    audit = feeds.read_audit(spark, paths).select("datadt", "status").collect()
+    assert sorted(map(tuple, audit)) == [("2024030107", feeds.STATUS_LOADED), ("2024030108", feeds.STATUS_BAD_DATA)]
